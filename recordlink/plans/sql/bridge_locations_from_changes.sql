@@ -1,7 +1,9 @@
 -- Bridge locations set from the winners of the document state folded from the change feed (DuckDB).
-WITH ev AS (SELECT resume_token, min(op) AS op, min(doc_id) AS doc_id, min(userName) AS userName,
-                 min(location) AS location, min(cluster_time) AS cluster_time, min(received_at) AS first_received_at
-          FROM profile_changes GROUP BY resume_token),
+WITH ev AS (SELECT resume_token, op, doc_id, userName, location, cluster_time, received_at AS first_received_at
+       FROM profile_changes
+       QUALIFY row_number() OVER (PARTITION BY resume_token
+                                  ORDER BY received_at, cluster_time, op, doc_id, userName NULLS FIRST,
+                                           location NULLS FIRST) = 1),
 last AS (SELECT doc_id, op AS last_op, cluster_time AS last_change FROM ev
           QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY cluster_time DESC, resume_token DESC) = 1),
 u AS (SELECT doc_id, CASE WHEN op <> 'delete' THEN userName END AS userName FROM ev

@@ -1,7 +1,9 @@
 -- Location elements of every distinct change event (DuckDB).
-WITH ev AS (SELECT resume_token, min(op) AS op, min(doc_id) AS doc_id, min(userName) AS userName,
-                 min(location) AS location, min(cluster_time) AS cluster_time, min(received_at) AS first_received_at
-          FROM profile_changes GROUP BY resume_token),
+WITH ev AS (SELECT resume_token, op, doc_id, userName, location, cluster_time, received_at AS first_received_at
+       FROM profile_changes
+       QUALIFY row_number() OVER (PARTITION BY resume_token
+                                  ORDER BY received_at, cluster_time, op, doc_id, userName NULLS FIRST,
+                                           location NULLS FIRST) = 1),
 d AS (
   SELECT resume_token, doc_id, cluster_time, CASE WHEN starts_with(location, '[') AND json_valid(location) AND json_type(location) = 'ARRAY' AND coalesce(list_bool_and(list_transform(json_extract(location, '$[*]'), lambda x: json_type(x) IN ('OBJECT', 'NULL'))), true) THEN json_extract(location, '$[*]') END AS items
   FROM ev),

@@ -1,5 +1,7 @@
 -- Each change event once, with its earliest arrival (DuckDB).
-WITH ev AS (SELECT resume_token, min(op) AS op, min(doc_id) AS doc_id, min(userName) AS userName,
-                 min(location) AS location, min(cluster_time) AS cluster_time, min(received_at) AS first_received_at
-          FROM profile_changes GROUP BY resume_token)
+WITH ev AS (SELECT resume_token, op, doc_id, userName, location, cluster_time, received_at AS first_received_at
+       FROM profile_changes
+       QUALIFY row_number() OVER (PARTITION BY resume_token
+                                  ORDER BY received_at, cluster_time, op, doc_id, userName NULLS FIRST,
+                                           location NULLS FIRST) = 1)
 SELECT resume_token, op, doc_id, userName, location, cluster_time, first_received_at FROM ev

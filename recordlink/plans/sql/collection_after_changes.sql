@@ -3,9 +3,11 @@ WITH snap AS (
   SELECT _id, id, userName, location, updatedAt FROM contact_profiles
   QUALIFY row_number() OVER (PARTITION BY _id ORDER BY updatedAt DESC NULLS LAST, location ASC NULLS FIRST,
                                                       userName ASC NULLS FIRST, id ASC NULLS FIRST) = 1),
-ev AS (SELECT resume_token, min(op) AS op, min(doc_id) AS doc_id, min(userName) AS userName,
-                 min(location) AS location, min(cluster_time) AS cluster_time, min(received_at) AS first_received_at
-          FROM profile_changes GROUP BY resume_token),
+ev AS (SELECT resume_token, op, doc_id, userName, location, cluster_time, received_at AS first_received_at
+       FROM profile_changes
+       QUALIFY row_number() OVER (PARTITION BY resume_token
+                                  ORDER BY received_at, cluster_time, op, doc_id, userName NULLS FIRST,
+                                           location NULLS FIRST) = 1),
 applied AS (SELECT ev.* FROM ev LEFT JOIN snap ON ev.doc_id = snap._id
             WHERE snap._id IS NULL OR ev.cluster_time > snap.updatedAt),
 last AS (SELECT doc_id, op AS last_op, cluster_time AS last_change FROM applied

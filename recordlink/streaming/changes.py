@@ -79,12 +79,16 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
     exactly for tokens first seen in that batch.
     """
     tagged = feed.withColumn("_batch", F.current_timestamp())
+    # The earliest delivery wins; the other columns only break exact ties so
+    # that a token reused for different events still resolves the same way.
+    first = F.min(F.struct(F.col("received_at").alias("first_received_at"),
+                           *[F.col(c) for c in ["cluster_time", "op", "doc_id", "userName", "location"]]))
     return tagged.groupBy("resume_token").agg(
-        *[F.min_by(c, "received_at").alias(c) for c in EVENT_COLUMNS[1:]],
-        F.min("received_at").alias("first_received_at"),
+        first.alias("_first"),
         F.min("_batch").alias("_first_batch"),
         F.max("_batch").alias("_last_batch"),
-    )
+    ).select("resume_token", *[F.col(f"_first.{c}").alias(c) for c in EVENT_COLUMNS[1:]],
+             F.col("_first.first_received_at").alias("first_received_at"), "_first_batch", "_last_batch")
 
 
 def new_in_batch(updates: DataFrame) -> DataFrame:
@@ -94,7 +98,10 @@ def new_in_batch(updates: DataFrame) -> DataFrame:
 
 
 def distinct_events(feed: DataFrame) -> DataFrame:
-    """One row per token for jobs that do not need the earliest arrival."""
+    """One row per token for jobs that do not need the earliest arrival.
+
+    Deliveries of one token repeat the same event, so any of them will do.
+    """
     return feed.dropDuplicates(["resume_token"])
 
 
