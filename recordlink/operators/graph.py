@@ -7,17 +7,21 @@ the largest group, and a generic handle can hold a third of all rows. Instead
 every member of a group is linked to the group's smallest member (a star),
 which costs one edge per member and keeps the same components.
 
-Components are then found by minimum-label propagation with pointer jumping:
-each round every node takes the smallest label among itself and its
-neighbours, then the label of its label. Labels only decrease, so a round
-that leaves the sum of labels unchanged has converged; the number of rounds
-grows with the logarithm of the component diameter, not with the data size.
-Every round is checkpointed to the shared checkpoint folder, so lineage stays
+Components are then found with the alternating large-star / small-star
+algorithm (Kiveris et al., "Connected Components in MapReduce and Beyond",
+SoCC 2014). Large-star links every neighbour larger than a node to the
+smallest node of its neighbourhood; small-star links a node and its smaller
+neighbours to the smallest of them. Each step is a grouped minimum and a
+join, neither step adds edges beyond one per existing edge, and the graph
+turns into one star per component, centred on its smallest node, in a
+number of rounds that grows with the logarithm of the graph size. Every
+round is checkpointed to the shared checkpoint folder, so lineage stays
 short and a lost executor recomputes at most one round.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,8 +43,45 @@ def star_edges(df: DataFrame, node: str, group: str) -> DataFrame:
     return members.join(smallest, "_g").where(F.col("src") != F.col("dst")).select("src", "dst")
 
 
-def _label_sum(labels: DataFrame):
-    return labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.select("src", "dst").unionByName(
+        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link each neighbour above a node to the minimum of the node's neighbourhood."""
+    sym = _both_ways(edges)
+    low = sym.groupBy("src").agg(F.min("dst").alias("_m"))
+    return sym.join(low, "src").where(F.col("dst") > F.col("src")) \
+        .select(F.col("dst").alias("src"), F.least("src", "_m").alias("dst")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    down = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+    low = down.groupBy("src").agg(F.min("dst").alias("_m"))
+    j = down.join(low, "src")
+    members = j.select(F.col("dst").alias("src"), F.col("_m").alias("dst")) \
+        .unionByName(low.select("src", F.col("_m").alias("dst")))
+    return members.where(F.col("src") != F.col("dst")).distinct()
+
+
+def _saved(df: DataFrame) -> DataFrame:
+    """Checkpoint a round; persisting first lets the checkpoint reuse the computed rows."""
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = kept.checkpoint()
+    kept.unpersist()
+    return out.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _is_forest_of_stars(edges: DataFrame) -> bool:
+    """True when every node has at most one smaller neighbour, and that one has none."""
+    down = edges.select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo"))
+    centres = down.groupBy("hi").agg(F.min("lo").alias("_a"), F.max("lo").alias("_b"))
+    if centres.where(F.col("_a") != F.col("_b")).limit(1).count():
+        return False
+    lows = down.select(F.col("lo").alias("hi")).distinct()
+    return down.join(lows, "hi", "left_semi").limit(1).count() == 0
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
@@ -51,35 +92,20 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
     ``src`` and ``dst`` and is taken as undirected. Returns ``node, component``
     with one row per distinct node.
     """
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-
-    labels = nodes.select(F.col(node).alias("node")).where(F.col("node").isNotNull()).distinct()
-    labels = labels.join(both.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("m")),
-                         "node", "left") \
-        .select("node", F.least("node", F.coalesce("m", "node")).alias("label")).checkpoint()
-    previous = _label_sum(labels)
-
+    checkpoint_root(nodes.sparkSession)
+    current = _saved(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
     for _ in range(max_rounds):
-        # Propagate: every node takes the smallest label of its neighbours.
-        pushed = both.join(labels.withColumnRenamed("node", "src"), "src") \
-            .select(F.col("dst").alias("node"), "label")
-        merged = labels.unionByName(pushed).groupBy("node").agg(F.min("label").alias("label"))
-        # Pointer jumping: take the label of the label.
-        parent = merged.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = merged.join(parent, "label", "left") \
-            .select("node", F.least("label", F.coalesce("grand", "label")).alias("label"))
-        labels = jumped.checkpoint()
-        current = _label_sum(labels)
-        if current == previous:
+        previous, current = current, _saved(_small_star(_large_star(current)))
+        previous.unpersist()
+        if _is_forest_of_stars(current):
             break
-        previous = current
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    return labels.select("node", F.col("label").alias("component"))
+    centre = current.select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("c")) \
+        .groupBy("node").agg(F.min("c").alias("c"))
+    distinct_nodes = nodes.select(F.col(node).alias("node")).where(F.col("node").isNotNull()).distinct()
+    return distinct_nodes.join(centre, "node", "left") \
+        .select("node", F.coalesce("c", "node").alias("component"))
 
 
 def with_component_size(components: DataFrame) -> DataFrame:

@@ -44,14 +44,22 @@ def enrich_locations(bridge: DataFrame, docs: DataFrame, ignore_case: bool = Fal
 
     A bridge row without a match keeps one row of NULL locations; repeated
     document rows multiply matches.
+
+    Written as an inner join plus an anti join rather than one left join: a
+    generic handle can hold a large share of all elements, and adaptive
+    execution can split a skewed partition on either side of an inner join
+    but only on the preserved side of an outer one. The anti join meets one
+    row per distinct name, so it has no skew of its own.
     """
     elements = flatten_locations(docs).select("userName", *LOCATION_COLUMNS)
     b = bridge.select("id", "social_profile_user_name")
-    if ignore_case:
-        cond = name_key(b["social_profile_user_name"]) == name_key(elements["userName"])
-    else:
-        cond = b["social_profile_user_name"] == elements["userName"]
-    return b.join(elements, cond, "left").select("id", *LOCATION_COLUMNS)
+    key = name_key if ignore_case else (lambda c: c)
+    matched = b.join(elements, key(b["social_profile_user_name"]) == key(elements["userName"]), "inner") \
+        .select("id", *LOCATION_COLUMNS)
+    names = elements.select(key(F.col("userName")).alias("_name")).distinct()
+    unmatched = b.join(names, key(b["social_profile_user_name"]) == names["_name"], "left_anti") \
+        .select("id", *_location_nulls())
+    return matched.unionByName(unmatched)
 
 
 def enrich_all_locations_job(spark: SparkSession, root: str) -> DataFrame:
