@@ -14,6 +14,8 @@ smallest location text.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,8 @@ from .documents import flatten_locations
 
 Target = ParquetTarget | JdbcTarget
 
+log = logging.getLogger(__name__)
+
 
 def _tables(spark: SparkSession, root: str):
     cat = Catalog(spark, root)
@@ -358,7 +362,7 @@ def enrich_one_user(target: Target, docs: DataFrame, user_name: str, run_folder:
     bridge = target.read(spark)
     chosen = user_name_lookup(bridge, user_name)
     shown = profile(chosen).first()
-    print(f"selected rows: {shown.row_count}; columns ({shown.column_count}): {shown.column_names}")
+    log.info("selected rows: %d; columns (%d): %s", shown.row_count, shown.column_count, shown.column_names)
     user_docs = docs.where(F.col("userName") == F.lit(user_name))
     elements = location_elements(user_docs, ["userName", "_id", "updatedAt", "location"])
     rows = chosen.select("id", "social_profile_user_name") \

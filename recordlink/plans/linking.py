@@ -15,6 +15,8 @@ returning them is its purpose.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ from ..operators.link import bridge_rows, prefix_columns
 from ..operators.profile import inventory
 from ..sources.tables import Catalog
 
+log = logging.getLogger(__name__)
+
 
 def _catalog_tables(spark: SparkSession, root: str):
     cat = Catalog(spark, root)
@@ -69,7 +73,7 @@ def linked_profile_count_job(spark: SparkSession, root: str, show_profiles: bool
     mapping, bridge, profiles, docs = _catalog_tables(spark, root)
     if show_profiles:
         for r in link_profiles(mapping, bridge, profiles, docs).collect():
-            print(f"{r.source}: {r.row_count} rows, {r.column_count} columns: {r.column_names}")
+            log.info("%s: %d rows, %d columns: %s", r.source, r.row_count, r.column_count, r.column_names)
     return linked_profile_count(mapping, bridge, profiles, docs)
 
 

@@ -134,3 +134,28 @@ def test_fold_rules_on_literal_events(spark, tmp_path):
     src = changes.read_change_feed(spark, str(tmp_path / "in" / "*"), max_files_per_trigger=1)
     dedup = {r.resume_token: r.first_received_at for r in changes.stream_change_dedup(src, str(tmp_path / "x")).collect()}
     assert len(dedup) == 6 and dedup["t2"] == _ts(3, 1)
+
+
+def test_watermark_counts_close_hours_and_drop_late_events(spark, tmp_path):
+    # Made-up change events for the test; each list is one arriving file.
+    def ins(tok, h, m, arrive):
+        return (tok, "insert", f"d{tok}", "u", None, _ts(h, m), arrive)
+
+    files = [
+        [ins("a", 0, 10, _ts(6)), ins("b", 0, 20, _ts(6)), ins("c", 1, 10, _ts(6))],
+        [ins("a", 0, 10, _ts(7)),                       # redelivery within the watermark
+         ins("d", 5, 30, _ts(7))],                      # moves the watermark to 03:30
+        [ins("e", 0, 50, _ts(8)),                       # hour 00 is still open: counted,
+         ins("f", 5, 40, _ts(8))],                      # then hours 00 and 01 are written
+        [ins("g", 1, 30, _ts(9))],                      # hour 01 was written: dropped
+    ]
+    schema = "resume_token string, op string, doc_id string, userName string, location string, " \
+             "cluster_time timestamp, received_at timestamp"
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(tmp_path / "in" / f"s{i}"))
+        time.sleep(0.05)
+    src = changes.read_change_feed(spark, str(tmp_path / "in" / "*"), max_files_per_trigger=1)
+    got = {(r.window_start, r.window_end): r.events
+           for r in changes.stream_watermark_hourly_counts(src, str(tmp_path / "w")).collect()}
+    # Hour 05 is still open at the end of the input, so it is not written.
+    assert got == {(_ts(0), _ts(1)): 3, (_ts(1), _ts(2)): 1}
