@@ -75,13 +75,19 @@ def _saved(df: DataFrame) -> DataFrame:
 
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:
-    """True when every node has at most one smaller neighbour, and that one has none."""
+    """True when every node has at most one smaller neighbour, and that one has none.
+
+    One grouped pass over both ends of every edge: per node, the smallest
+    and largest smaller neighbour and whether it is some edge's smaller end.
+    """
     down = edges.select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo"))
-    centres = down.groupBy("hi").agg(F.min("lo").alias("_a"), F.max("lo").alias("_b"))
-    if centres.where(F.col("_a") != F.col("_b")).limit(1).count():
-        return False
-    lows = down.select(F.col("lo").alias("hi")).distinct()
-    return down.join(lows, "hi", "left_semi").limit(1).count() == 0
+    ends = down.select(F.col("hi").alias("node"), F.col("lo").alias("below"), F.lit(False).alias("is_lo")) \
+        .unionByName(down.select(F.col("lo").alias("node"), F.lit(None).cast(down.schema["lo"].dataType)
+                                 .alias("below"), F.lit(True).alias("is_lo")))
+    per_node = ends.groupBy("node").agg(F.min("below").alias("_a"), F.max("below").alias("_b"),
+                                        F.max("is_lo").alias("_lo"))
+    bad = (F.col("_a") != F.col("_b")) | (F.col("_a").isNotNull() & F.col("_lo"))
+    return per_node.where(bad).limit(1).count() == 0
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",

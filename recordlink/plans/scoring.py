@@ -38,6 +38,7 @@ from pyspark.sql import functions as F
 from ..functions.location import element_count
 from ..functions.names import name_key, trimmed_name_key
 from ..sources.tables import Catalog
+from ..workspace import checkpoint_root
 
 FEATURES = ["exact", "same_case_folded", "same_trimmed", "edit_ratio", "length_gap",
             "log_block_docs", "has_locations", "full_name_ratio", "email_name_ratio"]
@@ -108,7 +109,15 @@ class ScoringResult:
 
 
 def train_and_score(pairs: DataFrame) -> ScoringResult:
-    """Fit on labelled training pairs, measure on held-out pairs, score every pair."""
+    """Fit on labelled training pairs, measure on held-out pairs, score every pair.
+
+    The pairs are written once to the shared checkpoint folder: fitting,
+    measuring and scoring each pass over them, and reading the written copy
+    avoids computing the name join again for every pass while keeping the
+    lineage short if an executor is lost.
+    """
+    checkpoint_root(pairs.sparkSession)
+    pairs = pairs.checkpoint()
     labelled = pairs.where("labelled")
     # Matches far outnumber non-matches; weight each class to half the total.
     positive_share = labelled.agg(F.avg("label")).first()[0] or 0.5

@@ -11,7 +11,8 @@ they are designed for on a large cluster:
   no side is broadcast on a guess.
 * Time zone UTC, so dates and hours derived from timestamps mean UTC.
 * Streaming state in RocksDB, so de-duplication and fold state can outgrow
-  executor memory.
+  executor memory; with changelog checkpointing each micro-batch uploads
+  only the changes to its state instead of a full snapshot.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

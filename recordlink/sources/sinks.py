@@ -92,9 +92,12 @@ def publish(df: DataFrame, target: ParquetTarget | JdbcTarget, staging: str) ->
 def write_partitioned(df: DataFrame, path: str, column: str) -> DataFrame:
     """Overwrite a Parquet folder partitioned by ``column`` and read it back.
 
-    Rows with a NULL partition value land in Spark's default partition and
-    read back as NULL.
+    Rows are first rebalanced on ``column``: adaptive execution groups each
+    value's rows into few tasks, merging small values and splitting a value
+    that holds a large share of the rows, so every folder gets a few files
+    of reasonable size instead of one small file per task. Rows with a NULL
+    partition value land in Spark's default partition and read back as NULL.
     """
-    df.write.mode("overwrite").partitionBy(column).parquet(path)
+    df.hint("rebalance", column).write.mode("overwrite").partitionBy(column).parquet(path)
     back = df.sparkSession.read.schema(df.schema).parquet(path)
     return back.select(*df.columns)
