@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.sinks import JdbcTarget, ParquetTarget, publish, write_partitioned
-from ..sources.tables import Catalog
+from ..sources.tables import Catalog, read_table
 from ..workspace import new_run_folder
 from .documents import flatten_locations
 
@@ -52,14 +52,15 @@ def export_locations_by_country_job(spark: SparkSession, root: str, out_dir: str
     return export_locations_by_country(Catalog(spark, root).contact_profiles(), f"{out}/locations")
 
 
-def relational_table_scan_job(spark: SparkSession, root: str, table: str = "contact_mapping") -> DataFrame:
-    """Read a whole table with its declared schema.
+def relational_table_scan_job(spark: SparkSession, root: str, table: str = "contact_mapping",
+                              **slicing) -> DataFrame:
+    """Read a whole table with its declared schema, split across parallel tasks.
 
-    A Parquet table is split into parallel tasks by Spark's file splits
-    (``spark.sql.files.maxPartitionBytes``); a database table is sliced by a
-    numeric column with ``read_jdbc_table``.
+    ``root`` is a folder of Parquet datasets or a JDBC URL; ``slicing`` takes
+    the options of ``read_table`` (properties, partition column, bounds,
+    slice count, fetch size).
     """
-    return Catalog(spark, root).read(table)
+    return read_table(spark, root, table, **slicing)
 
 
 def document_collection_scan_job(spark: SparkSession, root: str) -> DataFrame:

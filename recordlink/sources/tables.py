@@ -3,8 +3,9 @@
 ``Catalog`` names a folder (local, HDFS or object store) that holds one
 Parquet dataset per table, ``<root>/<table>.parquet``; its readers apply the
 declared schemas. ``read_jdbc_table`` reads the same tables straight from a
-database in parallel slices, and ``read_documents`` reads an exported or live
-document collection with a declared schema.
+database in parallel slices, ``read_table`` picks between the two by the
+source's form, and ``read_documents`` reads an exported or live document
+collection with a declared schema.
 """
 
 from __future__ import annotations
@@ -130,3 +131,39 @@ def read_documents(
     if fmt == "json":
         reader = reader.option("mode", "PERMISSIVE")
     return reader.load(path) if path is not None else reader.load()
+
+
+def ddl(schema: T.StructType) -> str:
+    """``name type, ...`` text of a flat schema, as the JDBC ``customSchema`` option takes it."""
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+
+
+def read_table(
+    spark: SparkSession,
+    source: str,
+    table: str,
+    *,
+    properties: dict[str, str] | None = None,
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int | None = None,
+    fetch_size: int | None = None,
+) -> DataFrame:
+    """Read a whole relational table with its declared schema, in parallel.
+
+    ``source`` is a JDBC URL (``jdbc:...``) or a folder of Parquet datasets.
+    A database table is read in slices of ``partition_column`` (exact for
+    NULLs and out-of-bound values) with the declared column types passed as
+    ``customSchema``; without a partition column one task reads it. A
+    Parquet table is split by Spark's file splits
+    (``spark.sql.files.maxPartitionBytes``), so the slicing options do not
+    apply to it.
+    """
+    declared = schemas.ALL_SCHEMAS.get(table)
+    if source.startswith("jdbc:"):
+        return read_jdbc_table(
+            spark, source, table, properties=properties, partition_column=partition_column,
+            lower_bound=lower_bound, upper_bound=upper_bound, num_partitions=num_partitions,
+            fetch_size=fetch_size, custom_schema=ddl(declared) if declared is not None else None)
+    return Catalog(spark, source).read(table)

@@ -102,3 +102,26 @@ def test_partitioned_export_round_trip_keeps_null_partition(spark, tmp_path):
     assert Counter(map(tuple, back.collect())) == Counter(map(tuple, df.collect()))
     again = write_partitioned(df.limit(1), str(tmp_path / "out"), "country")
     assert again.count() == 1
+
+
+def test_read_table_applies_declared_schema(spark, sf001):
+    from recordlink.sources.tables import ddl, read_table
+    df = read_table(spark, sf001, "contact_mapping")
+    assert df.schema == schemas.CONTACT_MAPPING
+    assert ddl(schemas.CONTACT_MAPPING) == \
+        "`id` bigint, `contact_id` bigint, `enriched_contact_id` bigint, `created_at` timestamp"
+
+
+def test_read_table_routes_jdbc_urls_to_sliced_reads(spark, monkeypatch):
+    from recordlink.sources import tables
+    seen = {}
+
+    def fake(spark_, url, table, **kw):
+        seen.update(url=url, table=table, **kw)
+        return "frame"
+
+    monkeypatch.setattr(tables, "read_jdbc_table", fake)
+    out = tables.read_table(spark, "jdbc:postgresql://db/contacts", "social_profile",
+                            partition_column="id", lower_bound=1, upper_bound=100, num_partitions=4)
+    assert out == "frame" and seen["partition_column"] == "id" and seen["num_partitions"] == 4
+    assert seen["custom_schema"].startswith("`id` bigint, `network` string")

@@ -21,7 +21,7 @@ def land(spark, folder, tmp_path, slices=5):
     """Write the feed as arrival-ordered files, one after another; return the glob."""
     feed = Catalog(spark, folder).profile_changes()
     micros = F.unix_micros("received_at")
-    cuts = feed.select(micros.alias("t")).approxQuantile("t", [i / slices for i in range(1, slices)], 0.0)
+    cuts = feed.select(micros.alias("t")).approxQuantile("t", [i / slices for i in range(1, slices)], 0.001)
     edges = [None, *cuts, None]
     for i in range(slices):
         part = feed
