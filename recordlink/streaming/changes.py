@@ -13,6 +13,12 @@ Building blocks:
   micro-batch's timestamp (``current_timestamp()`` is fixed per batch and
   replayed unchanged after a restart), so a batch can tell tokens it sees
   for the first time from redeliveries of older ones.
+* ``deduplicated_events`` runs that de-duplication as a first stream that
+  writes one row per event, taken from its earliest delivery, to an events
+  table, and returns the table as a stream for the second stage. Spark
+  allows no further stateful aggregation after an update-mode one in the
+  same query, and ``dropDuplicates`` would keep an arbitrary delivery when
+  several arrive in one micro-batch; the two stages keep the choice exact.
 * ``document_fold`` folds a document's events into its current state with
   order-independent aggregates (the latest event by ``cluster_time`` then
   token, the latest event that set each field), so late events take their
@@ -20,7 +26,9 @@ Building blocks:
 * Sinks written from ``foreachBatch`` put each micro-batch in its own
   ``batch_id=N`` folder with overwrite, so a batch replayed after a failure
   replaces its own output and is never applied twice. Readers take the
-  latest row per key across batches.
+  latest row per key across batches. The events table is written once per
+  batch instead: a replayed batch whose folder is already committed leaves
+  it alone, so the second stage never reads an event twice.
 
 State for de-duplication and folds is kept per token and per document for as
 long as late events are accepted; on a cluster use the RocksDB state store
@@ -97,12 +105,6 @@ def new_in_batch(updates: DataFrame) -> DataFrame:
         .select(*EVENT_COLUMNS, "first_received_at")
 
 
-def distinct_events(feed: DataFrame) -> DataFrame:
-    """One row per token for jobs that do not need the earliest arrival.
-
-    Deliveries of one token repeat the same event, so any of them will do.
-    """
-    return feed.dropDuplicates(["resume_token"])
 
 
 def _latest_setting(condition: Column, value: Column) -> Column:
@@ -153,6 +155,24 @@ def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
 
+def committed(spark: SparkSession, folder: str) -> bool:
+    """True when a write to ``folder`` completed (its ``_SUCCESS`` marker exists)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
+def write_batch_once(df: DataFrame, sink: str, batch_id: int) -> None:
+    """Write one micro-batch to its own folder unless an earlier attempt committed it.
+
+    A replayed batch has the same input and state, so its committed output
+    stands; an attempt that stopped before committing is overwritten.
+    """
+    folder = f"{sink}/batch_id={batch_id}"
+    if not committed(df.sparkSession, folder):
+        df.write.mode("overwrite").parquet(folder)
+
+
 def read_batches(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
     """All batches of a sink with their ``batch_id``; empty when none was written."""
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
@@ -198,7 +218,7 @@ DEDUP_SCHEMA = T.StructType([
 def dedup_stream(feed: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Emit every change event once, with its earliest arrival, into ``sink``."""
     def emit(batch: DataFrame, batch_id: int) -> None:
-        write_batch(new_in_batch(batch), sink, batch_id)
+        write_batch_once(new_in_batch(batch), sink, batch_id)
     return run_stream(first_deliveries(feed), checkpoint, output_mode="update",
                       foreach_batch=emit, available_now=available_now)
 
@@ -207,6 +227,22 @@ def read_dedup_sink(spark: SparkSession, sink: str) -> DataFrame:
     return read_batches(spark, sink, DEDUP_SCHEMA).drop("batch_id")
 
 
+def read_event_stream(spark: SparkSession, sink: str) -> DataFrame:
+    """The events table written by ``dedup_stream``, read as a stream."""
+    return spark.readStream.schema(DEDUP_SCHEMA).parquet(f"{sink}/batch_id=*")
+
+
+def deduplicated_events(feed: DataFrame, work: str, available_now: bool = True) -> DataFrame:
+    """First stage: de-duplicate ``feed`` into ``work/events``; return it as a stream.
+
+    With ``available_now`` the first stage drains the feed before the second
+    starts; otherwise it keeps running and the second stage picks up each
+    batch of events as it is committed.
+    """
+    dedup_stream(feed, f"{work}/events", f"{work}/events_checkpoint", available_now=available_now)
+    return read_event_stream(feed.sparkSession, f"{work}/events")
+
+
 def stream_change_dedup(feed: DataFrame, work: str) -> DataFrame:
     dedup_stream(feed, f"{work}/events", f"{work}/checkpoint")
     return read_dedup_sink(feed.sparkSession, f"{work}/events")
@@ -248,7 +284,7 @@ def stream_location_flatten(feed: DataFrame, work: str) -> DataFrame:
     The file sink commits each batch in its own metadata log, so output is
     exactly once across restarts.
     """
-    events = distinct_events(feed)
+    events = deduplicated_events(feed, work)
     elements = location_elements(events, ["resume_token", "doc_id", "cluster_time"])
     run_stream(elements, f"{work}/checkpoint", path=f"{work}/elements")
     return feed.sparkSession.read.parquet(f"{work}/elements").select(
@@ -261,7 +297,7 @@ def stream_location_flatten_job(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_enrich_with_bridge(feed: DataFrame, bridge: DataFrame, work: str) -> DataFrame:
     """Each distinct non-delete event joined to the bridge rows carrying its user name."""
-    events = distinct_events(feed).where((F.col("op") != "delete") & F.col("userName").isNotNull())
+    events = deduplicated_events(feed, work).where((F.col("op") != "delete") & F.col("userName").isNotNull())
     b = bridge.where(F.col("social_profile_user_name").isNotNull()).select(
         F.col("id").alias("bridge_id"), "enriched_contact_id", F.col("social_profile_user_name").alias("_name"))
     joined = events.join(b, events["userName"] == b["_name"], "inner") \
@@ -290,7 +326,7 @@ def stream_changes_per_hour(feed: DataFrame, work: str) -> DataFrame:
     however late. Each batch writes the counts it changed; the latest count
     per (hour, operation) is the current one.
     """
-    counts = distinct_events(feed).groupBy(hour_start("cluster_time").alias("window_start"), "op") \
+    counts = deduplicated_events(feed, work).groupBy(hour_start("cluster_time").alias("window_start"), "op") \
         .agg(F.count(F.lit(1)).alias("events"))
     sink = f"{work}/counts"
     run_stream(counts, f"{work}/checkpoint", output_mode="update",
@@ -349,7 +385,7 @@ def current_documents(spark: SparkSession, sink: str) -> DataFrame:
 def stream_document_latest_state(feed: DataFrame, work: str) -> DataFrame:
     """Current ``userName`` and ``location`` of every present document, from the feed alone."""
     sink = f"{work}/documents"
-    document_state_stream(distinct_events(feed), sink, f"{work}/checkpoint")
+    document_state_stream(deduplicated_events(feed, work), sink, f"{work}/checkpoint")
     return current_documents(feed.sparkSession, sink).where("present") \
         .select("doc_id", "userName", "location", "last_change", "events")
 
@@ -394,11 +430,13 @@ def apply_changes_to_collection(feed: DataFrame, snapshot: DataFrame, work: str)
     """
     spark = feed.sparkSession
     snap = snapshot.select("_id", "id", "userName", "location", "updatedAt")
-    times = snap.select(F.col("_id").alias("_snap_id"), F.col("updatedAt").alias("_snap_time"))
-    events = distinct_events(feed)
+    # A snapshot document with an unknown updatedAt takes no events: no time is later than it.
+    times = snap.select(F.col("_id").alias("_snap_id"), F.col("updatedAt").alias("_snap_time"),
+                        F.lit(True).alias("_in_snap"))
+    events = deduplicated_events(feed, work)
     events = events.join(times, events["doc_id"] == times["_snap_id"], "left") \
-        .where(F.col("_snap_time").isNull() | (F.col("cluster_time") > F.col("_snap_time"))) \
-        .drop("_snap_id", "_snap_time")
+        .where(F.col("_in_snap").isNull() | F.coalesce(F.col("cluster_time") > F.col("_snap_time"), F.lit(False))) \
+        .drop("_snap_id", "_snap_time", "_in_snap")
     op = F.col("op")
     resets = op.isin("insert", "replace", "delete")
     folds = events.groupBy("doc_id").agg(
@@ -463,7 +501,7 @@ def stream_location_upsert(feed: DataFrame, bridge: DataFrame, target: ParquetTa
                                LOCATION_COLUMNS, check_unique=False)
         publish(updated, target, f"{work}/staging/batch_id={batch_id}")
 
-    document_state_stream(distinct_events(feed), sink, f"{work}/checkpoint", on_batch=republish)
+    document_state_stream(deduplicated_events(feed, work), sink, f"{work}/checkpoint", on_batch=republish)
     try:
         return target.read(spark)
     except Exception:  # no batch ran: the target is the bridge as it was

@@ -91,6 +91,29 @@ def test_bridge_upsert_over_batches(spark, sf01, landed01, tmp_path):
     check(spark, sf01, "bridge_locations_from_changes", out)
 
 
+def test_jobs_take_each_event_from_its_earliest_delivery(spark, odd, landed, tmp_path):
+    """The odd feed reuses tokens for different events; each token stands for its first delivery."""
+    check(spark, odd, "document_state_from_changes",
+          changes.stream_document_latest_state(feed(spark, landed), str(tmp_path / "state")))
+    check(spark, odd, "hourly_change_counts",
+          changes.stream_changes_per_hour(feed(spark, landed), str(tmp_path / "hours")))
+    check(spark, odd, "change_event_location_elements",
+          changes.stream_location_flatten(feed(spark, landed), str(tmp_path / "flat")))
+    bridge = Catalog(spark, odd).contact_social_profile()
+    check(spark, odd, "change_event_bridge_pairs",
+          changes.stream_enrich_with_bridge(feed(spark, landed), bridge, str(tmp_path / "pairs")))
+    check(spark, odd, "bridge_locations_from_changes",
+          changes.stream_location_upsert(feed(spark, landed), bridge, ParquetTarget(str(tmp_path / "t")),
+                                         str(tmp_path / "upsert")))
+
+
+def test_collection_upsert_keeps_documents_with_unknown_time(spark, odd, landed, tmp_path):
+    """A stored document whose updatedAt is NULL takes no events."""
+    snapshot = document_latest_version(Catalog(spark, odd).contact_profiles())
+    check(spark, odd, "collection_after_changes",
+          changes.apply_changes_to_collection(feed(spark, landed), snapshot, str(tmp_path)))
+
+
 def test_restart_from_checkpoint_emits_each_event_once(spark, odd, landed, tmp_path):
     sink, cp = str(tmp_path / "events"), str(tmp_path / "cp")
     for stop_after in (1, 2):
