@@ -50,17 +50,36 @@ def looks_like_json_array(location: str | Column = "location") -> Column:
     return F.coalesce(F.substring(_col(location), 1, 1) == F.lit("["), F.lit(False))
 
 
+# The location text is parsed as the value of field "v" in a wrapper object
+# that ends with a sentinel field. Spark's JSON parser stops after the first
+# complete value, so text after the closing bracket ("[..][..]", "[..]]")
+# would otherwise be ignored; inside the wrapper the parser must read past the
+# whole text to reach the sentinel, and any trailing text makes it invalid.
+_SENTINEL = "\u0001end"
+_WRAPPED = T.StructType([T.StructField("v", LOCATION_ARRAY), T.StructField(_SENTINEL, T.IntegerType())])
+_WRAP_OPEN = '{"v":'
+_WRAP_CLOSE = ',"\\u0001end":1}'
+
+
+def wrapped_parse(location: str | Column = "location") -> Column:
+    """The location text parsed inside the wrapper object: a struct of ``v`` and the sentinel."""
+    return F.from_json(F.concat(F.lit(_WRAP_OPEN), _col(location), F.lit(_WRAP_CLOSE)), _WRAPPED, STRICT_JSON)
+
+
+def array_from_wrapped(wrapped: Column, starts_with_bracket: Column) -> Column:
+    """The array of a ``wrapped_parse`` result; NULL unless the text starts with ``[``
+    and was one whole array."""
+    whole = wrapped.getField(_SENTINEL) == F.lit(1)
+    return F.when(starts_with_bracket & whole, wrapped.getField("v"))
+
+
 def parse_location_array(location: str | Column = "location") -> Column:
     """Typed ``array<struct<city,country,state,default>>`` or NULL.
 
     NULL when the text is NULL, does not start with ``[``, or is not exactly
-    one valid JSON array of objects or nulls. Spark's JSON parser stops after
-    the first complete value, so text after the closing bracket is rejected
-    by requiring the last non-blank character to be ``]``.
+    one valid JSON array of objects or nulls (white space may follow it).
     """
-    loc = _col(location)
-    whole_array = looks_like_json_array(loc) & loc.rlike(r"\][ \t\r\n]*$")
-    return F.when(whole_array, F.from_json(loc, LOCATION_ARRAY, STRICT_JSON))
+    return array_from_wrapped(wrapped_parse(location), looks_like_json_array(location))
 
 
 def element_count(location: str | Column = "location") -> Column:
@@ -72,12 +91,14 @@ def location_elements(df: DataFrame, keep: list[str], location: str = "location"
                       pos: str | None = "pos") -> DataFrame:
     """One row per location element of each input row, with ``keep`` columns.
 
-    The array is exploded straight from the parse expression so the JSON is
-    parsed once per row; rows that yield no elements produce no output.
+    The text is parsed once per row into a column, and the array is exploded
+    from that column; rows that yield no elements produce no output.
     """
-    elem = "_location_element"
-    gen = F.posexplode(parse_location_array(location)).alias(pos or "_pos", elem)
-    exploded = df.select(*keep, gen)
+    elem, parsed, is_array = "_location_element", "_location_parsed", "_location_is_array"
+    staged = df.select(*keep, wrapped_parse(location).alias(parsed),
+                       looks_like_json_array(location).alias(is_array))
+    gen = F.posexplode(array_from_wrapped(F.col(parsed), F.col(is_array))).alias(pos or "_pos", elem)
+    exploded = staged.select(*keep, gen)
     fields = [F.col(elem).getField(key).alias(name) for name, key in ELEMENT_FIELDS]
     out = [*keep] + ([pos] if pos else []) + fields
     return exploded.select(*[F.col(c) if isinstance(c, str) else c for c in out])

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from recordlink.functions import location as loc
@@ -37,6 +39,11 @@ CASES = [
     ('[\n  {\n    "city": "\\u00d1o"\n  }\n]', [("Ño", None, None, None)]),
     ('[{"city":NaN}]', None),
     ('[{"city":"A"} , null]', [("A", None, None, None), None]),
+    ('[{"city":"A"}][{"city":"B"}]', None),
+    ('[{"city":"A"}]]', None),
+    ('[{"city":"A"}]}]', None),
+    ('[{"city":"A"}],[{"city":"B"}]', None),
+    ('[{"city":"A"}] x]', None),
 ]
 
 
@@ -95,3 +102,34 @@ def test_flatten_parses_json_once(spark):
     df = spark.createDataFrame([("a", 1, "u", "[]")], "_id string, id bigint, userName string, location string")
     plan = flatten_locations(df)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json") == 1
+
+
+def _python_elements(text):
+    """Brute-force reading of the rules with Python's json module."""
+    import json
+
+    def reject(constant):
+        raise ValueError(constant)
+
+    if text is None or not text.startswith("["):
+        return None
+    try:
+        value = json.loads(text, parse_constant=reject)
+    except ValueError:
+        return None
+    if not isinstance(value, list) or any(x is not None and not isinstance(x, dict) for x in value):
+        return None
+    return len(value)
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.sampled_from(['{"city":"A"}', "null", "{}", "1", '"x"', "[]", '{"state":{"a":[1]}}']),
+                max_size=4),
+       st.sampled_from(["", " ", "\n", "]", "}]", "[]", ",[]", " x]", "][", "\u00a0"]),
+       st.sampled_from(["[", " [", "{"]))
+def test_element_count_matches_python_json(spark, items, tail, head):
+    text = head + ", ".join(items) + "]" + tail
+    got = spark.createDataFrame([(text,)], "location string") \
+        .select(F.size(loc.parse_location_array("location")).alias("n")).first().n
+    want = _python_elements(text)
+    assert (None if got == -1 or got is None else got) == want, text
