@@ -327,7 +327,8 @@ def incremental_location_refresh(target: Target, docs: DataFrame, state_folder:
     Without ``since`` the high-water mark of the previous run is read from
     ``state_folder``; on the first run all documents count as changed. The
     largest ``updatedAt`` seen is appended to the state as the next mark.
-    Winners still come from all documents.
+    Winners come from all documents of the changed names, and only those
+    documents are parsed.
     """
     spark = docs.sparkSession
     if since is None:
@@ -340,8 +341,9 @@ def incremental_location_refresh(target: Target, docs: DataFrame, state_folder:
     if since is not None:
         changed = changed.where(F.col("updatedAt") > F.lit(since))
     changed_names = changed.select(F.col("userName").alias("_changed")).distinct()
-    winners = location_winners(docs)
-    winners = winners.join(changed_names, winners["userName"] == changed_names["_changed"], "left_semi")
+    # A name's winner depends only on that name's documents, so only those are parsed.
+    affected = docs.join(changed_names, docs["userName"] == changed_names["_changed"], "left_semi")
+    winners = location_winners(affected)
     bridge = target.read(spark)
     out = publish(apply_winners(bridge, winners), target, f"{run_folder}/publish")
     docs.agg(F.max("updatedAt").alias("high_water_mark")).where(F.col("high_water_mark").isNotNull()) \

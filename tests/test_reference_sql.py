@@ -139,3 +139,22 @@ def test_incremental_refresh_touches_only_changed_names(spark, sf01, tmp_path):
     second = enrich.incremental_location_refresh(target, docs, state, str(tmp_path / "r2"))
     assert bag(second.collect()) == first_rows
     assert spark.read.parquet(state).count() == 2 and mark is not None
+
+
+def test_incremental_refresh_from_a_mark_updates_only_changed_names(spark, odd, tmp_path):
+    from pyspark.sql import functions as F
+    cat = Catalog(spark, odd)
+    target = ParquetTarget(str(tmp_path / "bridge"))
+    cat.contact_social_profile().write.parquet(target.path)
+    docs = cat.contact_profiles()
+    since = docs.select(F.percentile_approx(F.unix_micros("updatedAt"), 0.5)).first()[0]
+    since_ts = spark.range(1).select(F.timestamp_micros(F.lit(since))).first()[0]
+    out = enrich.incremental_location_refresh(target, docs, str(tmp_path / "state"), str(tmp_path / "r"),
+                                              since=since_ts)
+    # Direct formula: winners over all documents, kept for names with a document after the mark.
+    changed = docs.where(F.col("updatedAt") > F.lit(since_ts)).select(F.col("userName").alias("_n")).distinct()
+    winners = enrich.location_winners(docs)
+    winners = winners.join(changed, winners["userName"] == changed["_n"], "left_semi")
+    want = enrich.apply_winners(cat.contact_social_profile(), winners)
+    assert bag(out.collect()) == bag(want.collect())
+    assert bag(out.collect()) != bag(cat.contact_social_profile().collect())
