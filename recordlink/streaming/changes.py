@@ -48,7 +48,7 @@ from ..functions.location import LOCATION_COLUMNS, location_elements
 from ..operators.update import descending, first_per_key, keyed_update
 from ..sources import schemas
 from ..sources.sinks import ParquetTarget, publish
-from ..workspace import new_run_folder
+from ..workspace import new_run_folder, remove_own_folder
 
 HOUR_MICROS = 3_600_000_000
 FEED_FILE = "profile_changes.parquet"
@@ -483,29 +483,64 @@ def document_winners(documents: DataFrame) -> DataFrame:
     return first_per_key(elements, ["userName"], order, LOCATION_COLUMNS)
 
 
+def affected_names(log: DataFrame, batch_id: int) -> DataFrame:
+    """User names whose winner batch ``batch_id`` of a fold log can change.
+
+    These are the names the batch's documents carry now and the names the
+    same documents carried before the batch (a rename or delete takes a
+    document away from its old name). One column, ``_name``.
+    """
+    changed = log.where(F.col("batch_id") == batch_id).select("doc_id", "userName")
+    ids = changed.select(F.col("doc_id").alias("_changed_id"))
+    earlier = log.where(F.col("batch_id") < batch_id)
+    before = latest_per_key(earlier.join(ids, earlier["doc_id"] == ids["_changed_id"], "left_semi"), ["doc_id"])
+    names = changed.select("userName").unionByName(before.select("userName"))
+    return names.where(F.col("userName").isNotNull()).distinct().select(F.col("userName").alias("_name"))
+
+
+def refresh_names(previous: DataFrame, base: DataFrame, documents: DataFrame, names: DataFrame) -> DataFrame:
+    """``previous`` with the rows of ``names`` recomputed from ``base`` and the current documents.
+
+    Only the documents that now carry one of ``names`` are parsed. A named
+    row takes its name's winner, NULLs included, or its ``base`` values when
+    the name has no winner any more; rows of other names are kept as they are.
+    """
+    def with_name(df: DataFrame, how: str) -> DataFrame:
+        return df.join(names, df["social_profile_user_name"] == names["_name"], how)
+
+    current = documents.join(names, documents["userName"] == names["_name"], "left_semi")
+    recomputed = keyed_update(with_name(base, "left_semi"), document_winners(current),
+                              "social_profile_user_name", "userName", LOCATION_COLUMNS, check_unique=False)
+    return with_name(previous, "left_anti").unionByName(recomputed)
+
+
 def stream_location_upsert(feed: DataFrame, bridge: DataFrame, target: ParquetTarget, work: str) -> DataFrame:
     """Keep the bridge table's locations current from the change feed.
 
-    After every micro-batch the target is republished as the original bridge
-    rows with the winners of the current document state applied, so rows
-    whose name lost its winner (document deleted or renamed) return to their
-    original values and the target is consistent after each batch.
+    The target starts as the original bridge rows. After every micro-batch
+    only the user names the batch touched are recomputed (``refresh_names``),
+    so the location text of unchanged documents is never parsed again, and
+    the target is republished through a staging copy, consistent after each
+    batch. Rows whose name lost its winner (document deleted or renamed)
+    return to their original values.
     """
     spark = feed.sparkSession
     sink = f"{work}/documents"
     base = bridge.select("id", "social_profile_user_name", *LOCATION_COLUMNS)
+    if not committed(spark, target.path):
+        # A new target is not read by its own result, so no staging copy is needed.
+        target.replace(base)
 
     def republish(batch_id: int) -> None:
-        winners = document_winners(current_documents(spark, sink))
-        updated = keyed_update(base, winners, "social_profile_user_name", "userName",
-                               LOCATION_COLUMNS, check_unique=False)
-        publish(updated, target, f"{work}/staging/batch_id={batch_id}")
+        log = read_batches(spark, sink, STATE_SCHEMA)
+        updated = refresh_names(target.read(spark), base, latest_per_key(log, ["doc_id"]),
+                                affected_names(log, batch_id))
+        staging = f"{work}/staging/batch_id={batch_id}"
+        publish(updated, target, staging)
+        remove_own_folder(spark, staging)
 
     document_state_stream(deduplicated_events(feed, work), sink, f"{work}/checkpoint", on_batch=republish)
-    try:
-        return target.read(spark)
-    except Exception:  # no batch ran: the target is the bridge as it was
-        return publish(base, target, f"{work}/staging/initial")
+    return target.read(spark)
 
 
 def stream_location_upsert_job(spark: SparkSession, root: str) -> DataFrame:
