@@ -9,6 +9,10 @@ they are designed for on a large cluster:
   rows), and coalesces small shuffle partitions.
 * Broadcasts chosen from estimated sizes before running are switched off, so
   no side is broadcast on a guess.
+* Shuffle partitions are sized from the bytes of the largest shuffle input
+  (``shuffle_partitions_for``): adaptive execution starts from that many
+  partitions and coalesces them towards the advisory size, so a partition
+  fits in executor memory without spilling at any scale.
 * Time zone UTC, so dates and hours derived from timestamps mean UTC.
 * Streaming state in RocksDB, so de-duplication and fold state can outgrow
   executor memory; with changelog checkpointing each micro-batch uploads
@@ -24,6 +28,7 @@ RECOMMENDED = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256MB",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass":
@@ -32,10 +37,28 @@ RECOMMENDED = {
 }
 
 
-def recommended(builder: SparkSession.Builder, shuffle_partitions: int | None = None) -> SparkSession.Builder:
-    """Apply the recommended settings to a session builder."""
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def shuffle_partitions_for(shuffle_bytes: int, partition_bytes: int = PARTITION_BYTES,
+                           minimum: int = 200) -> int:
+    """Shuffle partitions that hold about ``partition_bytes`` each of ``shuffle_bytes``."""
+    return max(minimum, -(-shuffle_bytes // partition_bytes))
+
+
+def recommended(builder: SparkSession.Builder, shuffle_partitions: int | None = None,
+                shuffle_bytes: int | None = None) -> SparkSession.Builder:
+    """Apply the recommended settings to a session builder.
+
+    Give ``shuffle_partitions`` directly, or ``shuffle_bytes`` (the size of
+    the largest shuffle input, about the largest table read) to derive it.
+    """
     for key, value in RECOMMENDED.items():
         builder = builder.config(key, value)
+    if shuffle_partitions is None and shuffle_bytes is not None:
+        shuffle_partitions = shuffle_partitions_for(shuffle_bytes)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        builder = builder.config("spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+                                 str(shuffle_partitions))
     return builder

@@ -125,3 +125,10 @@ def test_read_table_routes_jdbc_urls_to_sliced_reads(spark, monkeypatch):
                             partition_column="id", lower_bound=1, upper_bound=100, num_partitions=4)
     assert out == "frame" and seen["partition_column"] == "id" and seen["num_partitions"] == 4
     assert seen["custom_schema"].startswith("`id` bigint, `network` string")
+
+
+def test_shuffle_partitions_follow_input_size():
+    from recordlink.session import shuffle_partitions_for
+    assert shuffle_partitions_for(0) == 200
+    assert shuffle_partitions_for(100 * 2**40) == 409600
+    assert shuffle_partitions_for(10 * 2**30, partition_bytes=2**30, minimum=1) == 10
