@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.location import looks_like_json_array
-from ..functions.names import name_key, trimmed_name_key
+from ..functions.names import name_key, trimmed_name_key, unicode_trim
 from ..operators.link import bridge_rows, prefix_columns
 from ..operators.profile import inventory
 from ..sources.tables import Catalog
@@ -229,3 +229,29 @@ def auxiliary_contact_links(aux: DataFrame, profiles: DataFrame, bridge: DataFra
 def auxiliary_contact_links_job(spark: SparkSession, root: str) -> DataFrame:
     cat = Catalog(spark, root)
     return auxiliary_contact_links(cat.auxiliary_profile(), cat.social_profile(), cat.contact_social_profile())
+
+
+def bridge_name_normalisation_candidates(bridge: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Bridge rows whose copied user name differs from the linked profile's handle only cosmetically.
+
+    The bridge keeps a copy of the social profile's handle, and the exact
+    name rule fails when the copy drifts. A row is a candidate for cleanup
+    when the two names differ exactly but agree after trimming surrounding
+    white space and ignoring case. ``difference`` says what differs:
+    ``case``, ``space`` or ``case_and_space``. The profile side holds one
+    row per id, so the join adds no rows.
+    """
+    b = bridge.select("id", "social_profile_id", "social_profile_user_name")
+    p = profiles.select(F.col("id").alias("_sp"), F.col("username").alias("_handle"))
+    j = b.join(p, b["social_profile_id"] == p["_sp"], "inner")
+    copy, handle = F.col("social_profile_user_name"), F.col("_handle")
+    difference = F.when(name_key(copy) == name_key(handle), "case") \
+        .when(unicode_trim(copy) == unicode_trim(handle), "space").otherwise("case_and_space")
+    return j.where((copy != handle) & (trimmed_name_key(copy) == trimmed_name_key(handle))) \
+        .select("id", "social_profile_id", "social_profile_user_name", handle.alias("username"),
+                difference.alias("difference"))
+
+
+def bridge_name_normalisation_candidates_job(spark: SparkSession, root: str) -> DataFrame:
+    cat = Catalog(spark, root)
+    return bridge_name_normalisation_candidates(cat.contact_social_profile(), cat.social_profile())
