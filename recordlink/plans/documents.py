@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.location import (
+    LOCATION_COLUMNS,
     element_count,
     location_elements,
     location_shape,
@@ -135,6 +136,28 @@ def conflicting_user_countries_job(spark: SparkSession, root: str) -> DataFrame:
     return conflicting_user_countries(_docs(spark, root))
 
 
+def duplicate_location_elements(docs: DataFrame) -> DataFrame:
+    """Location elements that repeat across different documents of one user name.
+
+    One row per user name and element value (city, country, state,
+    original_location; NULL equal to NULL) found in two or more distinct
+    documents: ``elements`` counts the element rows, repeats included, and
+    ``documents`` the distinct documents. These are the copies a keyed
+    update collapses into one value. Counted per document first, then per
+    element value, so a hot user name is pre-aggregated in every task.
+    """
+    keys = ["userName", *LOCATION_COLUMNS]
+    elements = flatten_locations(docs.where(F.col("userName").isNotNull()))
+    per_doc = elements.groupBy(*keys, "_id").agg(F.count(F.lit(1)).alias("_n"))
+    per_value = per_doc.groupBy(*keys).agg(F.sum("_n").cast("bigint").alias("elements"),
+                                           F.count(F.lit(1)).cast("bigint").alias("documents"))
+    return per_value.where(F.col("documents") >= 2)
+
+
+def duplicate_location_elements_job(spark: SparkSession, root: str) -> DataFrame:
+    return duplicate_location_elements(_docs(spark, root))
+
+
 # --- versions and copies --------------------------------------------------------
 
 def document_latest_version(docs: DataFrame) -> DataFrame:

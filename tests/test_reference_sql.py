@@ -54,6 +54,7 @@ JOBS = {
     "cross_network_handles": linking.cross_network_handles_job,
     "auxiliary_contact_links": linking.auxiliary_contact_links_job,
     "cosmetic_name_drift": linking.bridge_name_normalisation_candidates_job,
+    "repeated_location_values": documents.duplicate_location_elements_job,
     "orphan_mapping_rows": quality.orphan_mapping_rows_job,
     "dangling_social_profile_refs": quality.dangling_social_profile_refs_job,
     "link_fanout": quality.link_fanout_by_contact_job,
