@@ -514,7 +514,8 @@ def refresh_names(previous: DataFrame, base: DataFrame, documents: DataFrame, na
     return with_name(previous, "left_anti").unionByName(recomputed)
 
 
-def stream_location_upsert(feed: DataFrame, bridge: DataFrame, target: ParquetTarget, work: str) -> DataFrame:
+def stream_location_upsert(feed: DataFrame, bridge: DataFrame, target: ParquetTarget, work: str,
+                           after_batch: Callable[[int], None] | None = None) -> DataFrame:
     """Keep the bridge table's locations current from the change feed.
 
     The target starts as the original bridge rows. After every micro-batch
@@ -522,7 +523,8 @@ def stream_location_upsert(feed: DataFrame, bridge: DataFrame, target: ParquetTa
     so the location text of unchanged documents is never parsed again, and
     the target is republished through a staging copy, consistent after each
     batch. Rows whose name lost its winner (document deleted or renamed)
-    return to their original values.
+    return to their original values. ``after_batch`` is called with the
+    batch id once the target of that batch is published.
     """
     spark = feed.sparkSession
     sink = f"{work}/documents"
@@ -538,11 +540,63 @@ def stream_location_upsert(feed: DataFrame, bridge: DataFrame, target: ParquetTa
         staging = f"{work}/staging/batch_id={batch_id}"
         publish(updated, target, staging)
         remove_own_folder(spark, staging)
+        if after_batch is not None:
+            after_batch(batch_id)
 
     document_state_stream(deduplicated_events(feed, work), sink, f"{work}/checkpoint", on_batch=republish)
     return target.read(spark)
 
 
+def full_recompute(base: DataFrame, documents: DataFrame) -> DataFrame:
+    """The bridge rows with the winners of every current document applied."""
+    return keyed_update(base, document_winners(documents), "social_profile_user_name", "userName",
+                        LOCATION_COLUMNS, check_unique=False)
+
+
+def row_differences(got: DataFrame, want: DataFrame) -> DataFrame:
+    """Rows of ``got`` and ``want`` that the other lacks, as bags, with ``side`` saying whose."""
+    return got.exceptAll(want).select(F.lit("target_only").alias("side"), "*") \
+        .unionByName(want.exceptAll(got).select(F.lit("recompute_only").alias("side"), "*"))
+
+
+CONSISTENCY_SCHEMA = T.StructType([
+    T.StructField("side", T.StringType()), T.StructField("id", T.LongType()),
+    T.StructField("social_profile_user_name", T.StringType()),
+    *[T.StructField(c, T.StringType()) for c in LOCATION_COLUMNS],
+])
+
+
+def stream_bridge_consistency_check(feed: DataFrame, bridge: DataFrame, target: ParquetTarget,
+                                    work: str) -> DataFrame:
+    """Keep the bridge locations current and check every batch against a full recompute.
+
+    After each micro-batch of ``stream_location_upsert`` the published target
+    is compared, row for row, with the bridge rows recomputed from the whole
+    current document state. Differences of each batch are written to
+    ``work/consistency``; the result holds them all with their ``batch_id``
+    and is empty when the incremental updates are right.
+    """
+    spark = feed.sparkSession
+    base = bridge.select("id", "social_profile_user_name", *LOCATION_COLUMNS)
+    sink = f"{work}/consistency"
+
+    def compare(batch_id: int) -> None:
+        documents = latest_per_key(read_batches(spark, f"{work}/documents", STATE_SCHEMA), ["doc_id"])
+        diff = row_differences(target.read(spark), full_recompute(base, documents))
+        write_batch(diff, sink, batch_id)
+
+    stream_location_upsert(feed, bridge, target, work, after_batch=compare)
+    return read_batches(spark, sink, CONSISTENCY_SCHEMA)
+
+
+def stream_bridge_consistency_check_job(spark: SparkSession, root: str) -> DataFrame:
+    from ..sources.tables import Catalog
+    work = new_run_folder(spark, "stream_bridge_consistency_check")
+    bridge = Catalog(spark, root).contact_social_profile()
+    return stream_bridge_consistency_check(feed_of_tables(spark, root), bridge,
+                                           ParquetTarget(f"{work}/target"), work)
+
+
 def stream_location_upsert_job(spark: SparkSession, root: str) -> DataFrame:
     from ..sources.tables import Catalog
     work = new_run_folder(spark, "stream_location_upsert")

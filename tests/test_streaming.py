@@ -182,3 +182,34 @@ def test_watermark_counts_close_hours_and_drop_late_events(spark, tmp_path):
            for r in changes.stream_watermark_hourly_counts(src, str(tmp_path / "w")).collect()}
     # Hour 05 is still open at the end of the input, so it is not written.
     assert got == {(_ts(0), _ts(1)): 3, (_ts(1), _ts(2)): 1}
+
+
+def test_incremental_bridge_upsert_equals_full_recompute_after_every_batch(spark, odd, tmp_path):
+    """Each run picks up one newly landed slice and continues from the same checkpoints."""
+    full = Catalog(spark, odd).profile_changes()
+    micros = F.unix_micros("received_at")
+    cuts = full.select(micros.alias("t")).approxQuantile("t", [0.25, 0.5, 0.75], 0.001)
+    edges = [None, *cuts, None]
+    bridge = Catalog(spark, odd).contact_social_profile()
+    target, work = ParquetTarget(str(tmp_path / "t")), str(tmp_path / "w")
+    for i in range(4):
+        part = full
+        if edges[i] is not None:
+            part = part.where(micros > F.lit(int(edges[i])))
+        if edges[i + 1] is not None:
+            part = part.where(micros <= F.lit(int(edges[i + 1])))
+        part.write.parquet(str(tmp_path / "landing" / f"slice-{i}"))
+        src = changes.read_change_feed(spark, str(tmp_path / "landing" / "*"))
+        diff = changes.stream_bridge_consistency_check(src, bridge, target, work)
+        assert diff.count() == 0, i
+    checked = [f for f in (tmp_path / "w" / "consistency").iterdir() if f.name.startswith("batch_id=")]
+    assert len(checked) == 4
+    check(spark, odd, "bridge_locations_from_changes", target.read(spark))
+
+
+def test_row_differences_are_bag_differences(spark):
+    # Made-up rows for the test.
+    got = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "id bigint, v string")
+    want = spark.createDataFrame([(1, "a"), (2, "c")], "id bigint, v string")
+    rows = sorted(tuple(r) for r in changes.row_differences(got, want).collect())
+    assert rows == [("recompute_only", 2, "c"), ("target_only", 1, "a"), ("target_only", 2, "b")]
