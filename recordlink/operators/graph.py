@@ -15,17 +15,17 @@ neighbours to the smallest of them. Each step is a grouped minimum and a
 join, neither step adds edges beyond one per existing edge, and the graph
 turns into one star per component, centred on its smallest node, in a
 number of rounds that grows with the logarithm of the graph size. Every
-round is checkpointed to the shared checkpoint folder, so lineage stays
-short and a lost executor recomputes at most one round.
+round is written to the shared checkpoint folder and read back, so lineage
+stays short and a lost executor recomputes at most one round; a round's
+files are removed once the next round is written.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..workspace import checkpoint_root
+from ..workspace import new_run_folder, remove_own_folder
 
 MAX_ROUNDS = 64
 
@@ -52,8 +52,10 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Link each neighbour above a node to the minimum of the node's neighbourhood."""
     sym = _both_ways(edges)
     low = sym.groupBy("src").agg(F.min("dst").alias("_m"))
+    # Each input edge gives at most one output edge, so repeats cannot grow the
+    # data; the small-star step that follows removes them.
     return sym.join(low, "src").where(F.col("dst") > F.col("src")) \
-        .select(F.col("dst").alias("src"), F.least("src", "_m").alias("dst")).distinct()
+        .select(F.col("dst").alias("src"), F.least("src", "_m").alias("dst"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -66,12 +68,14 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return members.where(F.col("src") != F.col("dst")).distinct()
 
 
-def _saved(df: DataFrame) -> DataFrame:
-    """Checkpoint a round; persisting first lets the checkpoint reuse the computed rows."""
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = kept.checkpoint()
-    kept.unpersist()
-    return out.persist(StorageLevel.MEMORY_AND_DISK)
+def _saved(df: DataFrame, folder: str) -> DataFrame:
+    """Write a round to ``folder`` in the shared checkpoint folder and read it back.
+
+    The written table cuts the lineage: a lost executor recomputes at most the
+    current round, from the previous round's files.
+    """
+    df.write.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:
@@ -98,11 +102,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
     ``src`` and ``dst`` and is taken as undirected. Returns ``node, component``
     with one row per distinct node.
     """
-    checkpoint_root(nodes.sparkSession)
-    current = _saved(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
-    for _ in range(max_rounds):
-        previous, current = current, _saved(_small_star(_large_star(current)))
-        previous.unpersist()
+    spark = nodes.sparkSession
+    run = new_run_folder(spark, "connected_components")
+    current = _saved(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct(), f"{run}/round-0")
+    for i in range(1, max_rounds + 1):
+        current = _saved(_small_star(_large_star(current)), f"{run}/round-{i}")
+        remove_own_folder(spark, f"{run}/round-{i - 1}")
         if _is_forest_of_stars(current):
             break
     else:
