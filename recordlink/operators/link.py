@@ -11,7 +11,6 @@ when ``spark.sql.adaptive.skewJoin.enabled`` is on.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from ..functions.names import name_key
 

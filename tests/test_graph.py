@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from recordlink.operators.graph import connected_components, star_edges
 from recordlink.plans.graphs import contact_identity_clusters, contact_merge_components

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from recordlink.plans import documents, enrich, graphs, linking, quality
+from recordlink.plans import documents, enrich, linking, quality
 
 
 def physical(df) -> str:

@@ -8,7 +8,6 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from recordlink.plans import sql as reference
 from recordlink.plans.documents import document_latest_version
 from recordlink.sources.sinks import ParquetTarget
 from recordlink.sources.tables import Catalog
