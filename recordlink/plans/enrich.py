@@ -114,6 +114,14 @@ def keyed_location_update_job(spark: SparkSession, root: str) -> DataFrame:
     return keyed_location_update(bridge, docs)
 
 
+def _with_winner(bridge: DataFrame, docs: DataFrame) -> DataFrame:
+    """Bridge rows with their name's winner as ``_w_<column>``; ``_w`` is NULL without one."""
+    w = location_winners(docs).select(
+        F.col("userName").alias("_w_name"), *[F.col(c).alias(f"_w_{c}") for c in LOCATION_COLUMNS],
+        F.lit(True).alias("_w"))
+    return bridge.join(w, bridge["social_profile_user_name"] == w["_w_name"], "left")
+
+
 def location_update_diff(bridge: DataFrame, docs: DataFrame) -> DataFrame:
     """Dry run: what the update would do to each bridge row.
 
@@ -121,10 +129,7 @@ def location_update_diff(bridge: DataFrame, docs: DataFrame) -> DataFrame:
     equals the current values, NULL equal to NULL), ``cleared`` (winner is all
     NULL and some current value is not) or ``changed``.
     """
-    w = location_winners(docs).select(
-        F.col("userName").alias("_w_name"), *[F.col(c).alias(f"_w_{c}") for c in LOCATION_COLUMNS],
-        F.lit(True).alias("_w"))
-    j = bridge.join(w, bridge["social_profile_user_name"] == w["_w_name"], "left")
+    j = _with_winner(bridge, docs)
     same = None
     for c in LOCATION_COLUMNS:
         eq = F.col(c).eqNullSafe(F.col(f"_w_{c}"))
@@ -145,14 +150,16 @@ def location_update_diff_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def update_audit_log(bridge: DataFrame, docs: DataFrame) -> DataFrame:
-    """One row per bridge row and location column the update changes: old and new values."""
-    updated = keyed_location_update(bridge, docs).select(
-        "id", *[F.col(c).alias(f"_new_{c}") for c in LOCATION_COLUMNS])
-    old = bridge.select("id", *LOCATION_COLUMNS)
-    j = old.join(updated, "id")
+    """One row per bridge row and location column the update changes: old and new values.
+
+    Old and new values come from the update's own join of the bridge to the
+    winners, so the bridge is joined once.
+    """
+    j = _with_winner(bridge.select("id", "social_profile_user_name", *LOCATION_COLUMNS), docs)
+    matched = F.col("_w").isNotNull()
     pairs = F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("old_value"),
-                 F.col(f"_new_{c}").alias("new_value"))
+                 F.when(matched, F.col(f"_w_{c}")).otherwise(F.col(c)).alias("new_value"))
         for c in LOCATION_COLUMNS])).alias("_p")
     return j.select("id", pairs).select("id", "_p.*") \
         .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
@@ -227,11 +234,20 @@ def enrichment_coverage_by_network_job(spark: SparkSession, root: str) -> DataFr
 
 # --- staged updates with a durable copy -------------------------------------------
 
-def staging_rows(bridge: DataFrame, docs: DataFrame) -> DataFrame:
-    """Candidate rows for staging: each bridge row with each exactly matching element."""
+def staging_rows(bridge: DataFrame, docs: DataFrame, per_name: bool = False) -> DataFrame:
+    """Candidate rows for staging: each exactly matching location element.
+
+    By default one row per bridge row and element, as a staging table of
+    candidate rows per bridge row holds them. With ``per_name`` the bridge
+    side is first reduced to its distinct user names, so each element is
+    staged once per name: enough to choose a name's winner, and linear in the
+    elements even when one name sits on a large share of the bridge rows.
+    """
     elements = location_elements(docs.where(F.col("userName").isNotNull()),
                                  ["userName", "_id", "updatedAt", "location"])
     b = bridge.select("social_profile_user_name").where(F.col("social_profile_user_name").isNotNull())
+    if per_name:
+        b = b.distinct()
     j = b.join(elements, b["social_profile_user_name"] == elements["userName"], "inner")
     return j.select("social_profile_user_name", "pos", F.col("_id").alias("doc_id"), "updatedAt",
                     *LOCATION_COLUMNS)
@@ -249,9 +265,9 @@ def staged_winners(staged: DataFrame) -> DataFrame:
     return w.withColumnRenamed("social_profile_user_name", "userName")
 
 
-def append_staging(bridge: DataFrame, docs: DataFrame, staging: Target) -> None:
+def append_staging(bridge: DataFrame, docs: DataFrame, staging: Target, per_name: bool = False) -> None:
     """Append this run's candidate rows to ``staging``, creating it when absent."""
-    append_rows(staging_rows(bridge, docs), staging)
+    append_rows(staging_rows(bridge, docs, per_name=per_name), staging)
 
 
 def staging_append_job(spark: SparkSession, root: str, staging_path: str | None = None) -> DataFrame:
@@ -273,7 +289,7 @@ def staged_location_update(target: Target, docs: DataFrame, run_folder: str,
     spark = docs.sparkSession
     bridge = target.read(spark)
     staging = ParquetTarget(f"{run_folder}/staging")
-    append_staging(bridge, docs, staging)
+    append_staging(bridge, docs, staging, per_name=True)
     updated = apply_winners(bridge, staged_winners(staging.read(spark)), clear_missing=clear_missing)
     return publish(updated, target, f"{run_folder}/publish")
 
@@ -311,7 +327,7 @@ def resumable_location_update(target: Target, docs: DataFrame, run_folder: str)
         return target.read(spark)
     staging_path = f"{run_folder}/staging"
     if "staged" not in phases:
-        stage(staging_rows(target.read(spark), docs), staging_path)
+        stage(staging_rows(target.read(spark), docs, per_name=True), staging_path)
         _record_phase(spark, run_folder, "staged")
     bridge = target.read(spark)
     updated = apply_winners(bridge, staged_winners(spark.read.parquet(staging_path)))
