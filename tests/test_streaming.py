@@ -212,3 +212,25 @@ def test_row_differences_are_bag_differences(spark):
     want = spark.createDataFrame([(1, "a"), (2, "c")], "id bigint, v string")
     rows = sorted(tuple(r) for r in changes.row_differences(got, want).collect())
     assert rows == [("recompute_only", 2, "c"), ("target_only", 1, "a"), ("target_only", 2, "b")]
+
+
+def test_rename_refreshes_old_and_new_names_only(spark):
+    # Made-up document folds for the test: d1 is renamed from ann to carl in batch 1.
+    log = spark.createDataFrame([
+        ("d1", True, "ann", '[{"city":"A"}]', _ts(1), 1, 0),
+        ("d2", True, "bob", '[{"city":"B"}]', _ts(1), 1, 0),
+        ("d1", True, "carl", '[{"city":"A"}]', _ts(2), 2, 1),
+    ], "doc_id string, present boolean, userName string, location string, last_change timestamp, "
+       "events bigint, batch_id bigint")
+    names = {r._name for r in changes.affected_names(log, 1).collect()}
+    assert names == {"ann", "carl"}
+    cols = "id bigint, social_profile_user_name string, city string, country string, state string, " \
+           "original_location string"
+    base = spark.createDataFrame([(1, "ann", "a0", None, None, None), (2, "bob", "b0", None, None, None),
+                                  (3, "carl", "c0", None, None, None)], cols)
+    previous = spark.createDataFrame([(1, "ann", "A", None, None, None), (2, "bob", "B", None, None, None),
+                                      (3, "carl", "c0", None, None, None)], cols)
+    documents = changes.latest_per_key(log, ["doc_id"])
+    out = changes.refresh_names(previous, base, documents, changes.affected_names(log, 1))
+    got = {r.id: r.city for r in out.collect()}
+    assert got == {1: "a0", 2: "B", 3: "A"}
