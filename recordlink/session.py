@@ -10,9 +10,11 @@ they are designed for on a large cluster:
 * Broadcasts chosen from estimated sizes before running are switched off, so
   no side is broadcast on a guess.
 * Shuffle partitions are sized from the bytes of the largest shuffle input
-  (``shuffle_partitions_for``): adaptive execution starts from that many
-  partitions and coalesces them towards the advisory size, so a partition
-  fits in executor memory without spilling at any scale.
+  (``shuffle_partitions_for``), so a partition fits in executor memory
+  without spilling at any scale; adaptive execution starts from that many
+  partitions and coalesces small ones. With
+  ``spark.sql.adaptive.coalescePartitions.parallelismFirst=false`` (advised
+  on a busy cluster) coalescing aims at the advisory size.
 * Time zone UTC, so dates and hours derived from timestamps mean UTC.
 * Streaming state in RocksDB, so de-duplication and fold state can outgrow
   executor memory; with changelog checkpointing each micro-batch uploads
