@@ -12,9 +12,9 @@ they are designed for on a large cluster:
 * Shuffle partitions are sized from the bytes of the largest shuffle input
   (``shuffle_partitions_for``), so a partition fits in executor memory
   without spilling at any scale; adaptive execution starts from that many
-  partitions and coalesces small ones. With
-  ``spark.sql.adaptive.coalescePartitions.parallelismFirst=false`` (advised
-  on a busy cluster) coalescing aims at the advisory size.
+  partitions and coalesces small ones towards the advisory size rather than
+  towards the most parallel layout, so a busy cluster does not run many
+  tiny tasks.
 * Time zone UTC, so dates and hours derived from timestamps mean UTC.
 * Streaming state in RocksDB, so de-duplication and fold state can outgrow
   executor memory; with changelog checkpointing each micro-batch uploads
@@ -31,6 +31,7 @@ RECOMMENDED = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256MB",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass":
