@@ -22,6 +22,7 @@ import re
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -50,7 +51,7 @@ class TokenIds(dict):
     turn. Splitting there lets most words of a text be looked up.
     """
 
-    limit = 300_000
+    limit = 500_000
     _plain = re.compile(r"[a-z]+")
 
     def __init__(self, path: str):
@@ -78,12 +79,18 @@ class TokenIds(dict):
         return b"".join(map(self.__getitem__, (text or "").split()))
 
 
+@lru_cache(maxsize=1)
+def token_ids(path: str) -> TokenIds:
+    """One table of known words per Python worker, which outlasts a task."""
+    return TokenIds(path)
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
     """Tokenise each whole text, end it with ``end_id`` and cut it where it exceeds ``capacity``."""
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = TokenIds(tokenizer_file)
+        ids_of = token_ids(tokenizer_file)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
