@@ -19,6 +19,7 @@ from .tables import Run, read
 
 WEIGHTS = (1, 2, 3)
 MOST_REPEATS = 3
+BROADCAST_SOURCES = 100_000
 _BITS = 12
 _LEVELS = 5
 #: How often what a crossing document leaves open is filled from shorter ones.
@@ -49,6 +50,12 @@ def budgets(sizes: dict[str | None, int], weights: dict[str | None, float], most
     return found
 
 
+def _per_source(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A table with a row per source. It came from the driver, so its size is known when it is broadcast."""
+    df = spark.createDataFrame(rows, schema)
+    return F.broadcast(df) if len(rows) <= BROADCAST_SOURCES else df
+
+
 def _crossings(rest: DataFrame, goals: dict[str | None, float]) -> dict[str | None, tuple[int, int, float]]:
     """Per source, the hash whose words cross its goal, those words, and what the hashes before it leave open.
 
@@ -57,7 +64,7 @@ def _crossings(rest: DataFrame, goals: dict[str | None, float]) -> dict[str | No
     spark, found = rest.sparkSession, {}
     for level in range(_LEVELS):
         shift = _BITS * (_LEVELS - 1 - level)
-        wanted = spark.createDataFrame([(s, float(g)) for s, g in goals.items()], "goal_source string, goal double")
+        wanted = _per_source(spark, [(s, float(g)) for s, g in goals.items()], "goal_source string, goal double")
         sums = rest.groupBy("source", F.shiftright("hash", shift).alias("bucket")) \
             .agg(F.sum("size").alias("words"), F.min("hash").alias("low"), F.max("hash").alias("high"))
         before = F.coalesce(F.sum("words").over(Window.partitionBy("source").orderBy("bucket").rowsBetween(
@@ -75,7 +82,7 @@ def _crossings(rest: DataFrame, goals: dict[str | None, float]) -> dict[str | No
                 divided.append((row["source"], row["bucket"]))
         if not divided:
             break
-        inside = spark.createDataFrame(divided, "in_source string, in_bucket long")
+        inside = _per_source(spark, divided, "in_source string, in_bucket long")
         rest = rest.join(inside, F.col("source").eqNullSafe(F.col("in_source"))
                          & (F.shiftright("hash", shift) == F.col("in_bucket")), "left_semi")
     return found
@@ -104,7 +111,7 @@ def _planned(docs: DataFrame, weights: tuple[float, ...], most: int) -> tuple[Da
         goals = {s: g for s, g in goals.items() if g >= 1}
         if not goals:
             break
-        bounds = spark.createDataFrame([(s, *after[s]) for s in goals], "of string, after long, most long")
+        bounds = _per_source(spark, [(s, *after[s]) for s in goals], "of string, after long, most long")
         rest = sized.join(bounds, F.col("source").eqNullSafe(F.col("of"))) \
             .where("size > 0 AND hash > after AND size <= most").select("source", "hash", "size")
         crossings = _crossings(rest, goals)
@@ -118,8 +125,8 @@ def _planned(docs: DataFrame, weights: tuple[float, ...], most: int) -> tuple[Da
             spans[s].append((start, at if last and 2 * left > words else at - 1, longest))
             goals[s], after[s] = left, (at, int(left))
 
-    return sized, spark.createDataFrame(
-        [(s, sizes[s], target[s], copies[s], spans[s]) for s in names],
+    return sized, _per_source(
+        spark, [(s, sizes[s], target[s], copies[s], spans[s]) for s in names],
         "of string, source_size long, target double, whole long, spans array<struct<after:long,upto:long,most:long>>")
 
 
