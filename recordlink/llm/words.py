@@ -16,7 +16,7 @@ _HALF = np.uint64(32)
 class WordHashes(dict):
     """64-bit hash of each word seen lately; starts afresh at ``limit`` words, so memory is bounded."""
 
-    limit = 300_000
+    limit = 150_000
     longest = 64
 
     def __missing__(self, word: bytes) -> int:
