@@ -50,27 +50,28 @@ def looks_like_json_array(location: str | Column = "location") -> Column:
     return F.coalesce(F.substring(_col(location), 1, 1) == F.lit("["), F.lit(False))
 
 
-# The location text is parsed as the value of field "v" in a wrapper object
-# that ends with a sentinel field. Spark's JSON parser stops after the first
-# complete value, so text after the closing bracket ("[..][..]", "[..]]")
-# would otherwise be ignored; inside the wrapper the parser must read past the
-# whole text to reach the sentinel, and any trailing text makes it invalid.
+# The location text is parsed as the first item of an outer array whose second
+# item is a sentinel. Spark's JSON parser stops after the first complete value,
+# so text after the closing bracket ("[..][..]", "[..]]") would otherwise be
+# ignored; here the parser must read past the whole text to reach the sentinel.
+# Text that is more than one array adds items or is no valid array content, such
+# as the fields of an object.
 _SENTINEL = "\u0001end"
-_WRAPPED = T.StructType([T.StructField("v", LOCATION_ARRAY), T.StructField(_SENTINEL, T.IntegerType())])
-_WRAP_OPEN = '{"v":'
-_WRAP_CLOSE = ',"\\u0001end":1}'
+_WRAPPED = T.ArrayType(LOCATION_ARRAY)
+_WRAP_OPEN = "["
+_WRAP_CLOSE = ',[{"city":"\\u0001end"}]]'
 
 
 def wrapped_parse(location: str | Column = "location") -> Column:
-    """The location text parsed inside the wrapper object: a struct of ``v`` and the sentinel."""
+    """The location text parsed inside the outer array: its own array, then the sentinel."""
     return F.from_json(F.concat(F.lit(_WRAP_OPEN), _col(location), F.lit(_WRAP_CLOSE)), _WRAPPED, STRICT_JSON)
 
 
 def array_from_wrapped(wrapped: Column, starts_with_bracket: Column) -> Column:
     """The array of a ``wrapped_parse`` result; NULL unless the text starts with ``[``
     and was one whole array."""
-    whole = wrapped.getField(_SENTINEL) == F.lit(1)
-    return F.when(starts_with_bracket & whole, wrapped.getField("v"))
+    last = F.get(F.get(wrapped, F.lit(1)), F.lit(0)).getField("city")
+    return F.when(starts_with_bracket & (F.size(wrapped) == 2) & (last == F.lit(_SENTINEL)), F.get(wrapped, F.lit(0)))
 
 
 def parse_location_array(location: str | Column = "location") -> Column:

@@ -44,6 +44,9 @@ CASES = [
     ('[{"city":"A"}]}]', None),
     ('[{"city":"A"}],[{"city":"B"}]', None),
     ('[{"city":"A"}] x]', None),
+    ('[{"city":"A"}],"note":1', None),
+    ('[{"city":"A"}],"v":[{"city":"B"}]', None),
+    ('[{"city":"A"}],"v":[{"city":"B"}],"w":[]', None),
 ]
 
 
