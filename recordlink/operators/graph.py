@@ -30,6 +30,15 @@ from ..workspace import new_run_folder, remove_own_folder
 MAX_ROUNDS = 64
 
 
+def _own_table(df: DataFrame) -> DataFrame:
+    """Write an aggregate before it is joined on the key it was grouped by.
+
+    Straight from the aggregation it would arrive without an exchange of its
+    own, and adaptive execution could not split a key that holds many rows.
+    """
+    return _saved(df, new_run_folder(df.sparkSession, "smallest_member"))
+
+
 def star_edges(df: DataFrame, node: str, group: str) -> DataFrame:
     """Edges ``(src, dst)`` from each node of a group to the group's smallest node.
 
@@ -39,7 +48,7 @@ def star_edges(df: DataFrame, node: str, group: str) -> DataFrame:
     """
     members = df.where(F.col(node).isNotNull() & F.col(group).isNotNull()) \
         .select(F.col(group).alias("_g"), F.col(node).alias("src"))
-    smallest = members.groupBy("_g").agg(F.min("src").alias("dst"))
+    smallest = _own_table(members.groupBy("_g").agg(F.min("src").alias("dst")))
     return members.join(smallest, "_g").where(F.col("src") != F.col("dst")).select("src", "dst")
 
 
@@ -51,7 +60,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each neighbour above a node to the minimum of the node's neighbourhood."""
     sym = _both_ways(edges)
-    low = sym.groupBy("src").agg(F.min("dst").alias("_m"))
+    low = _own_table(sym.groupBy("src").agg(F.min("dst").alias("_m")))
     # Each input edge gives at most one output edge, so repeats cannot grow the
     # data; the small-star step that follows removes them.
     return sym.join(low, "src").where(F.col("dst") > F.col("src")) \
@@ -61,7 +70,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
     down = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
-    low = down.groupBy("src").agg(F.min("dst").alias("_m"))
+    low = _own_table(down.groupBy("src").agg(F.min("dst").alias("_m")))
     j = down.join(low, "src")
     members = j.select(F.col("dst").alias("src"), F.col("_m").alias("dst")) \
         .unionByName(low.select("src", F.col("_m").alias("dst")))
@@ -121,5 +130,5 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
 
 def with_component_size(components: DataFrame) -> DataFrame:
     """Add ``size``, the number of nodes sharing each component."""
-    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    sizes = _own_table(components.groupBy("component").agg(F.count(F.lit(1)).alias("size")))
     return components.join(sizes, "component").select("node", "component", "size")

@@ -40,7 +40,7 @@ def column_null_profile_job(spark: SparkSession, root: str) -> DataFrame:
 def orphan_mapping_rows(mapping: DataFrame, bridge: DataFrame) -> DataFrame:
     """Mapping rows that reach no bridge row: NULL key or unknown enriched contact."""
     known = bridge.where(F.col("enriched_contact_id").isNotNull()) \
-        .select(F.col("enriched_contact_id").alias("_ec")).distinct()
+        .select(F.col("enriched_contact_id").alias("_ec"))
     m = mapping.select("id", "enriched_contact_id")
     null_key = m.where(F.col("enriched_contact_id").isNull()).withColumn("reason", F.lit("null_key"))
     no_bridge = m.where(F.col("enriched_contact_id").isNotNull()) \
