@@ -23,8 +23,9 @@ from ..functions.location import LOCATION_COLUMNS, location_elements
 from ..functions.names import name_key
 from ..operators.profile import profile
 from ..operators.update import descending, first_per_key, keyed_update
-from ..sources.sinks import JdbcTarget, ParquetTarget, append_rows, publish, stage
+from ..sources.sinks import JdbcTarget, ParquetTarget, append_rows, finish_publish, publish, stage
 from ..sources.tables import Catalog
+from ..workspace import exists
 from .documents import flatten_locations
 
 Target = ParquetTarget | JdbcTarget
@@ -285,8 +286,12 @@ def staged_location_update(target: Target, docs: DataFrame, run_folder: str,
 
     The staging table lives in ``run_folder/staging``; the published result
     passes through ``run_folder/publish``. Returns the target as read back.
+    Called again with the folder of a run that stopped while it replaced the
+    target, it completes that run.
     """
     spark = docs.sparkSession
+    if finish_publish(spark, target, f"{run_folder}/publish"):
+        return target.read(spark)
     bridge = target.read(spark)
     staging = ParquetTarget(f"{run_folder}/staging")
     append_staging(bridge, docs, staging, per_name=True)
@@ -299,11 +304,9 @@ def _state_path(run_folder: str) -> str:
 
 
 def _phases(spark: SparkSession, run_folder: str) -> set[str]:
-    try:
-        rows = spark.read.schema("phase string").json(_state_path(run_folder)).collect()
-    except Exception:  # no state written yet: a fresh run
+    if not exists(spark, _state_path(run_folder)):  # a fresh run
         return set()
-    return {r.phase for r in rows}
+    return {r.phase for r in spark.read.schema("phase string").json(_state_path(run_folder)).collect()}
 
 
 def _record_phase(spark: SparkSession, run_folder: str, phase: str) -> None:
@@ -318,13 +321,17 @@ def resumable_location_update(target: Target, docs: DataFrame, run_folder: str)
     phases ``staged`` and ``published``. A staging area without the
     ``staged`` record is incomplete and is rebuilt from scratch (overwritten,
     never appended to); a complete one is reused. A published run is not
-    published again. The update itself is a keyed set of values, so repeating
-    it gives the same table and no staged row is applied twice.
+    published again, and one that stopped while it replaced the target is
+    completed from its full copy. The update itself is a keyed set of values, so
+    repeating it gives the same table and no staged row is applied twice.
     """
     spark = docs.sparkSession
     phases = _phases(spark, run_folder)
     if "published" in phases:
         return target.read(spark)
+    if finish_publish(spark, target, f"{run_folder}/publish"):
+        _record_phase(spark, run_folder, "published")
+        return target.read(spark)
     staging_path = f"{run_folder}/staging"
     if "staged" not in phases:
         stage(staging_rows(target.read(spark), docs, per_name=True), staging_path)
@@ -342,17 +349,19 @@ def incremental_location_refresh(target: Target, docs: DataFrame, state_folder:
 
     Without ``since`` the high-water mark of the previous run is read from
     ``state_folder``; on the first run all documents count as changed. The
-    largest ``updatedAt`` seen is appended to the state as the next mark.
+    largest ``updatedAt`` is read first and, after the update, appended to the
+    state as the next mark; documents that arrive meanwhile wait for the next run.
     Winners come from all documents of the changed names, and only those
     documents are parsed.
     """
     spark = docs.sparkSession
-    if since is None:
-        try:
-            since = spark.read.schema("high_water_mark timestamp").parquet(state_folder) \
-                .agg(F.max("high_water_mark")).first()[0]
-        except Exception:  # no previous run recorded
-            since = None
+    finish_publish(spark, target, f"{run_folder}/publish")
+    if since is None and exists(spark, state_folder):
+        since = spark.read.schema("high_water_mark timestamp").parquet(state_folder) \
+            .agg(F.max("high_water_mark")).first()[0]
+    mark = docs.agg(F.max("updatedAt")).first()[0]
+    if mark is not None:
+        docs = docs.where(F.col("updatedAt").isNull() | (F.col("updatedAt") <= F.lit(mark)))
     changed = docs.where(F.col("userName").isNotNull())
     if since is not None:
         changed = changed.where(F.col("updatedAt") > F.lit(since))
@@ -362,8 +371,8 @@ def incremental_location_refresh(target: Target, docs: DataFrame, state_folder:
     winners = location_winners(affected)
     bridge = target.read(spark)
     out = publish(apply_winners(bridge, winners), target, f"{run_folder}/publish")
-    docs.agg(F.max("updatedAt").alias("high_water_mark")).where(F.col("high_water_mark").isNotNull()) \
-        .write.mode("append").parquet(state_folder)
+    if mark is not None:
+        spark.createDataFrame([(mark,)], "high_water_mark timestamp").write.mode("append").parquet(state_folder)
     return out
 
 
@@ -374,9 +383,12 @@ def enrich_one_user(target: Target, docs: DataFrame, user_name: str, run_folder:
     (one row of NULLs when there is none, no rows when the name is unknown).
     The rows are saved before the target is replaced, so the result stays
     readable after the write. Only the chosen row changes, and only when an
-    element exists.
+    element exists. Called again with the folder of a run that stopped while it
+    replaced the target, it completes that run.
     """
     spark = docs.sparkSession
+    if finish_publish(spark, target, f"{run_folder}/publish"):
+        return spark.read.parquet(f"{run_folder}/rows")
     bridge = target.read(spark)
     chosen = user_name_lookup(bridge, user_name)
     shown = profile(chosen).first()

@@ -5,7 +5,9 @@ directly: the overwrite deletes the input before the lazy plan has read it.
 ``publish`` therefore writes the whole result to a staging copy first, then
 replaces the target from that copy. The staging copy is kept (and named in
 the error) if the final write fails, so nothing is lost; the final replace is
-not atomic, and concurrent writers to one target are not supported.
+not atomic, and concurrent writers to one target are not supported. After a
+stop at any point, ``finish_publish`` replaces the target from a complete copy,
+and an incomplete copy means that the target was not touched yet.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..workspace import committed, exists, mark
+
 
 class PublishError(RuntimeError):
     """The final write failed; ``staging`` names the intact staging copy."""
@@ -74,6 +78,23 @@ def stage(df: DataFrame, staging: str) -> DataFrame:
     return df.sparkSession.read.parquet(staging)
 
 
+_PUBLISHED = "_published"
+
+
+def finish_publish(spark: SparkSession, target: ParquetTarget | JdbcTarget, staging: str) -> bool:
+    """Complete a publish that stopped while it replaced ``target``.
+
+    Returns False, without touching the target, when ``staging`` holds no
+    complete copy or its copy was published. Call it before reading a target
+    that an earlier attempt may have left damaged.
+    """
+    if not committed(spark, staging) or exists(spark, f"{staging}/{_PUBLISHED}"):
+        return False
+    target.replace(spark.read.parquet(staging))
+    mark(spark, f"{staging}/{_PUBLISHED}")
+    return True
+
+
 def publish(df: DataFrame, target: ParquetTarget | JdbcTarget, staging: str) -> DataFrame:
     """Replace ``target`` with ``df`` through the staging folder ``staging``.
 
@@ -86,6 +107,7 @@ def publish(df: DataFrame, target: ParquetTarget | JdbcTarget, staging: str) ->
         target.replace(staged)
     except Exception as exc:  # the staged copy stays for a retry or a manual load
         raise PublishError(f"replacing {target} failed: {exc}", staging) from exc
+    mark(df.sparkSession, f"{staging}/{_PUBLISHED}")
     return target.read(df.sparkSession)
 
 

@@ -48,10 +48,11 @@ from ..functions.location import LOCATION_COLUMNS, location_elements
 from ..operators.update import descending, first_per_key, keyed_update
 from ..sources import schemas
 from ..sources.sinks import ParquetTarget, publish
-from ..workspace import new_run_folder, remove_own_folder
+from ..workspace import committed, exists, new_run_folder, remove_own_folder
 
 HOUR_MICROS = 3_600_000_000
-FEED_FILE = "profile_changes.parquet"
+#: A pattern, so that a stream takes both one file and a folder of part files under this name.
+FEED = "profile_changes.parque[t]"
 
 
 # --- sources ----------------------------------------------------------------------
@@ -70,8 +71,8 @@ def read_change_feed(spark: SparkSession, folder: str, pattern: str = "*.parquet
 
 
 def feed_of_tables(spark: SparkSession, root: str) -> DataFrame:
-    """The change feed stored as ``profile_changes.parquet`` in a table folder."""
-    return read_change_feed(spark, root, FEED_FILE)
+    """The change feed stored as ``profile_changes.parquet``, a file or a dataset folder, in a table folder."""
+    return read_change_feed(spark, f"{root.rstrip('/')}/{FEED}")
 
 
 # --- building blocks ------------------------------------------------------------
@@ -82,29 +83,32 @@ EVENT_COLUMNS = ["resume_token", "op", "doc_id", "userName", "location", "cluste
 def first_deliveries(feed: DataFrame) -> DataFrame:
     """One row per token with its earliest ``received_at`` (update-mode aggregation).
 
-    ``_first_batch`` and ``_last_batch`` are the batch timestamps of the first
-    and latest delivery; in a micro-batch's update output they are equal
-    exactly for tokens first seen in that batch.
+    ``_first_batch``, ``_best_batch`` and ``_last_batch`` are the batch timestamps
+    of the delivery read first, of the earliest one and of the one read last.
     """
     tagged = feed.withColumn("_batch", F.current_timestamp())
     # The earliest delivery wins; the other columns only break exact ties so
     # that a token reused for different events still resolves the same way.
     first = F.min(F.struct(F.col("received_at").alias("first_received_at"),
-                           *[F.col(c) for c in ["cluster_time", "op", "doc_id", "userName", "location"]]))
+                           *[F.col(c) for c in ["cluster_time", "op", "doc_id", "userName", "location"]], "_batch"))
     return tagged.groupBy("resume_token").agg(
         first.alias("_first"),
         F.min("_batch").alias("_first_batch"),
         F.max("_batch").alias("_last_batch"),
     ).select("resume_token", *[F.col(f"_first.{c}").alias(c) for c in EVENT_COLUMNS[1:]],
-             F.col("_first.first_received_at").alias("first_received_at"), "_first_batch", "_last_batch")
+             F.col("_first.first_received_at").alias("first_received_at"),
+             "_first_batch", F.col("_first._batch").alias("_best_batch"), "_last_batch")
 
 
-def new_in_batch(updates: DataFrame) -> DataFrame:
-    """Rows of a ``first_deliveries`` batch output whose token is new in the batch."""
-    return updates.where(F.col("_first_batch") == F.col("_last_batch")) \
-        .select(*EVENT_COLUMNS, "first_received_at")
-
+def news_of_batch(updates: DataFrame) -> DataFrame:
+    """Rows of a ``first_deliveries`` batch output that the batch brought.
 
+    These are tokens seen for the first time and, with ``correction`` set,
+    tokens of which an earlier delivery than the known one turned up.
+    """
+    return updates.where(F.col("_best_batch") == F.col("_last_batch")) \
+        .select(*EVENT_COLUMNS, "first_received_at",
+                (F.col("_first_batch") < F.col("_last_batch")).alias("correction"))
 
 
 def _latest_setting(condition: Column, value: Column) -> Column:
@@ -155,13 +159,6 @@ def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
 
-def committed(spark: SparkSession, folder: str) -> bool:
-    """True when a write to ``folder`` completed (its ``_SUCCESS`` marker exists)."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
-
-
 def write_batch_once(df: DataFrame, sink: str, batch_id: int) -> None:
     """Write one micro-batch to its own folder unless an earlier attempt committed it.
 
@@ -176,10 +173,14 @@ def write_batch_once(df: DataFrame, sink: str, batch_id: int) -> None:
 def read_batches(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
     """All batches of a sink with their ``batch_id``; empty when none was written."""
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    try:
-        return spark.read.schema(full).parquet(sink)
-    except Exception:  # the sink folder does not exist before the first batch
+    if not exists(spark, sink):  # before the first batch
         return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(sink)
+
+
+def read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows that a file sink has committed; none if the stream had no input."""
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
@@ -211,25 +212,27 @@ DEDUP_SCHEMA = T.StructType([
     schemas.PROFILE_CHANGES["resume_token"], schemas.PROFILE_CHANGES["op"],
     schemas.PROFILE_CHANGES["doc_id"], schemas.PROFILE_CHANGES["userName"],
     schemas.PROFILE_CHANGES["location"], schemas.PROFILE_CHANGES["cluster_time"],
-    T.StructField("first_received_at", T.TimestampType()),
+    T.StructField("first_received_at", T.TimestampType()), T.StructField("correction", T.BooleanType()),
 ])
 
 
 def dedup_stream(feed: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Emit every change event once, with its earliest arrival, into ``sink``."""
+    """Emit every change event into ``sink``, and again if an earlier delivery of it is read later."""
     def emit(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(new_in_batch(batch), sink, batch_id)
+        write_batch_once(news_of_batch(batch), sink, batch_id)
     return run_stream(first_deliveries(feed), checkpoint, output_mode="update",
                       foreach_batch=emit, available_now=available_now)
 
 
 def read_dedup_sink(spark: SparkSession, sink: str) -> DataFrame:
-    return read_batches(spark, sink, DEDUP_SCHEMA).drop("batch_id")
+    """One row per event, from its earliest delivery."""
+    return latest_per_key(read_batches(spark, sink, DEDUP_SCHEMA), ["resume_token"]).drop("correction")
 
 
 def read_event_stream(spark: SparkSession, sink: str) -> DataFrame:
-    """The events table written by ``dedup_stream``, read as a stream."""
-    return spark.readStream.schema(DEDUP_SCHEMA).parquet(f"{sink}/batch_id=*")
+    """The events table written by ``dedup_stream``, read as a stream with each event once."""
+    return spark.readStream.schema(DEDUP_SCHEMA).parquet(f"{sink}/batch_id=*") \
+        .where("NOT correction").drop("correction")
 
 
 def deduplicated_events(feed: DataFrame, work: str, available_now: bool = True) -> DataFrame:
@@ -264,14 +267,15 @@ def stream_late_change_report(feed: DataFrame, work: str, late_after_us: int = H
     sink = f"{work}/late"
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        events = new_in_batch(batch)
         delay = F.unix_micros("first_received_at") - F.unix_micros("cluster_time")
-        late = events.select("resume_token", "doc_id", "cluster_time", "first_received_at",
-                             delay.alias("delay_us")).where(F.col("delay_us") > late_after_us)
-        write_batch(late, sink, batch_id)
+        events = news_of_batch(batch).withColumn("delay_us", delay)
+        # A correction may say that an event was not late after all.
+        write_batch(events.where((F.col("delay_us") > late_after_us) | F.col("correction"))
+                    .select(*LATE_SCHEMA.names), sink, batch_id)
 
     run_stream(first_deliveries(feed), f"{work}/checkpoint", output_mode="update", foreach_batch=emit)
-    return read_batches(feed.sparkSession, sink, LATE_SCHEMA).drop("batch_id")
+    return latest_per_key(read_batches(feed.sparkSession, sink, LATE_SCHEMA), ["resume_token"]) \
+        .where(F.col("delay_us") > late_after_us)
 
 
 def stream_late_change_report_job(spark: SparkSession, root: str) -> DataFrame:
@@ -287,8 +291,8 @@ def stream_location_flatten(feed: DataFrame, work: str) -> DataFrame:
     events = deduplicated_events(feed, work)
     elements = location_elements(events, ["resume_token", "doc_id", "cluster_time"])
     run_stream(elements, f"{work}/checkpoint", path=f"{work}/elements")
-    return feed.sparkSession.read.parquet(f"{work}/elements").select(
-        "resume_token", "doc_id", "cluster_time", "pos", *LOCATION_COLUMNS)
+    return read_sink(feed.sparkSession, f"{work}/elements", "resume_token string, doc_id string, "
+                     "cluster_time timestamp, pos int, " + ", ".join(f"{c} string" for c in LOCATION_COLUMNS))
 
 
 def stream_location_flatten_job(spark: SparkSession, root: str) -> DataFrame:
@@ -303,8 +307,8 @@ def stream_enrich_with_bridge(feed: DataFrame, bridge: DataFrame, work: str) ->
     joined = events.join(b, events["userName"] == b["_name"], "inner") \
         .select("resume_token", "doc_id", "bridge_id", "enriched_contact_id")
     run_stream(joined, f"{work}/checkpoint", path=f"{work}/pairs")
-    return feed.sparkSession.read.parquet(f"{work}/pairs") \
-        .select("resume_token", "doc_id", "bridge_id", "enriched_contact_id")
+    return read_sink(feed.sparkSession, f"{work}/pairs",
+                     "resume_token string, doc_id string, bridge_id long, enriched_contact_id long")
 
 
 def stream_enrich_with_bridge_job(spark: SparkSession, root: str) -> DataFrame:
@@ -352,7 +356,8 @@ def stream_watermark_hourly_counts(feed: DataFrame, work: str, delay: str = "2 h
     counts = events.groupBy(F.window("cluster_time", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("events")) \
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "events")
     run_stream(counts, f"{work}/checkpoint", path=f"{work}/hours")
-    return feed.sparkSession.read.parquet(f"{work}/hours").select("window_start", "window_end", "events")
+    return read_sink(feed.sparkSession, f"{work}/hours",
+                     "window_start timestamp, window_end timestamp, events long")
 
 
 def stream_watermark_hourly_counts_job(spark: SparkSession, root: str) -> DataFrame:
@@ -530,8 +535,9 @@ def stream_location_upsert(feed: DataFrame, bridge: DataFrame, target: ParquetTa
     sink = f"{work}/documents"
     base = bridge.select("id", "social_profile_user_name", *LOCATION_COLUMNS)
     if not committed(spark, target.path):
-        # A new target is not read by its own result, so no staging copy is needed.
-        target.replace(base)
+        # New, or stopped while it was replaced: start from all documents known so far.
+        # The target is not read by this result, so no staging copy is needed.
+        target.replace(full_recompute(base, current_documents(spark, sink)))
 
     def republish(batch_id: int) -> None:
         log = read_batches(spark, sink, STATE_SCHEMA)

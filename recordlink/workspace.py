@@ -50,6 +50,23 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists; other errors, such as a refused access, are raised."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(location)
+
+
+def committed(spark: SparkSession, folder: str) -> bool:
+    """True when a write to ``folder`` completed (its ``_SUCCESS`` marker exists)."""
+    return exists(spark, f"{folder}/_SUCCESS")
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file, or leave one that exists."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(location, True).close()
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling job created earlier in the same run."""
     jvm = spark.sparkContext._jvm
