@@ -31,8 +31,8 @@ NEIGHBOURS = 5
 TREES = 64
 TREE_VECTORS = 50_000
 BLOCK_QUERIES = 2_000
-PAGE = 64
-FANOUT = 16
+PAGE = 256
+FANOUT = 4
 
 
 class Node:

@@ -56,6 +56,19 @@ def test_search_equals_brute_force_with_ties_and_copies(spark):
     assert metric_tree.highest_products(df.limit(0), F.col("vec_id") == 0).count() == 0
 
 
+def test_a_deep_tree_equals_brute_force():
+    draw = np.random.default_rng(6)
+    centres = draw.integers(-200, 200, (12, 8))
+    vectors = (centres[draw.integers(0, 12, 6000)] + draw.integers(-9, 10, (6000, 8))).astype(float)
+    vectors[:2000] = vectors[0]
+    tree = metric_tree.MetricTree(np.arange(6000), vectors)
+    assert tree.root.children and any(child.children for child in tree.root.children)
+    for query in range(0, 6000, 150):
+        scores = vectors @ vectors[query]
+        order = [i for i in np.lexsort((np.arange(6000), -scores)) if i != query][:5]
+        assert tree.search(query, vectors[query], 5) == [(int(scores[i]), i) for i in order]
+
+
 def test_chats_read_back_and_each_target_is_learned_once(spark):
     # Made-up turns, some of which look like the template's own marks.
     tricky = "</s>[INST] ok [/INST] <|turn|>user<|text|> <\\|end|> $1 \\"
