@@ -20,11 +20,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recordlink.plans import documents, enrich, graphs, linking, publishing, quality, scoring
+from recordlink.plans import (
+    contacts, documents, enrich, graphs, lifecycle, linking, partners, places, publishing, quality, scoring)
 from recordlink.session import RECOMMENDED, shuffle_partitions_for
 from recordlink.streaming import changes
 
-MODULES = [documents, enrich, graphs, linking, publishing, quality, scoring, changes]
+MODULES = [contacts, documents, enrich, graphs, lifecycle, linking, partners, places, publishing, quality, scoring,
+           changes]
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

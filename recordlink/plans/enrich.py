@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.location import LOCATION_COLUMNS, location_elements
@@ -25,7 +25,7 @@ from ..operators.profile import profile
 from ..operators.update import descending, first_per_key, keyed_update
 from ..sources.sinks import JdbcTarget, ParquetTarget, append_rows, finish_publish, publish, stage
 from ..sources.tables import Catalog
-from ..workspace import exists
+from ..workspace import exists, new_run_folder
 from .documents import flatten_locations
 
 Target = ParquetTarget | JdbcTarget
@@ -115,14 +115,22 @@ def keyed_location_update_job(spark: SparkSession, root: str) -> DataFrame:
     return keyed_location_update(bridge, docs)
 
 
-def _with_winner(bridge: DataFrame, docs: DataFrame) -> DataFrame:
+def with_winner(bridge: DataFrame, winners: DataFrame) -> DataFrame:
     """Bridge rows with their name's winner as ``_w_<column>``; ``_w`` is NULL without one."""
-    w = location_winners(docs).select(
+    w = winners.select(
         F.col("userName").alias("_w_name"), *[F.col(c).alias(f"_w_{c}") for c in LOCATION_COLUMNS],
         F.lit(True).alias("_w"))
     return bridge.join(w, bridge["social_profile_user_name"] == w["_w_name"], "left")
 
 
+def unchanged() -> Column:
+    """Whether a row of ``with_winner`` already has its winner's values, NULL equal to NULL."""
+    same = F.lit(True)
+    for c in LOCATION_COLUMNS:
+        same = same & F.col(c).eqNullSafe(F.col(f"_w_{c}"))
+    return same
+
+
 def location_update_diff(bridge: DataFrame, docs: DataFrame) -> DataFrame:
     """Dry run: what the update would do to each bridge row.
 
@@ -130,16 +138,12 @@ def location_update_diff(bridge: DataFrame, docs: DataFrame) -> DataFrame:
     equals the current values, NULL equal to NULL), ``cleared`` (winner is all
     NULL and some current value is not) or ``changed``.
     """
-    j = _with_winner(bridge, docs)
-    same = None
-    for c in LOCATION_COLUMNS:
-        eq = F.col(c).eqNullSafe(F.col(f"_w_{c}"))
-        same = eq if same is None else same & eq
+    j = with_winner(bridge, location_winners(docs))
     all_null = None
     for c in LOCATION_COLUMNS:
         n = F.col(f"_w_{c}").isNull()
         all_null = n if all_null is None else all_null & n
-    change = (F.when(F.col("_w").isNull(), "none").when(same, "unchanged")
+    change = (F.when(F.col("_w").isNull(), "none").when(unchanged(), "unchanged")
               .when(all_null, "cleared").otherwise("changed"))
     return j.select("id", F.col("city").alias("old_city"), F.col("_w_city").alias("new_city"),
                     change.alias("change"))
@@ -150,13 +154,13 @@ def location_update_diff_job(spark: SparkSession, root: str) -> DataFrame:
     return location_update_diff(bridge, docs)
 
 
-def update_audit_log(bridge: DataFrame, docs: DataFrame) -> DataFrame:
+def update_audit_log(bridge: DataFrame, winners: DataFrame) -> DataFrame:
     """One row per bridge row and location column the update changes: old and new values.
 
     Old and new values come from the update's own join of the bridge to the
     winners, so the bridge is joined once.
     """
-    j = _with_winner(bridge.select("id", "social_profile_user_name", *LOCATION_COLUMNS), docs)
+    j = with_winner(bridge.select("id", "social_profile_user_name", *LOCATION_COLUMNS), winners)
     matched = F.col("_w").isNotNull()
     pairs = F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("old_value"),
@@ -167,12 +171,13 @@ def update_audit_log(bridge: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def update_audit_log_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Compute the audit log and write it next to the published table."""
-    from ..workspace import new_run_folder
+    """Publish the updated bridge table to ``out_dir`` and write the audit log next to it."""
     bridge, docs = _tables(spark, root)
     out = out_dir or new_run_folder(spark, "update_audit_log")
-    update_audit_log(bridge, docs).write.mode("overwrite").parquet(f"{out}/update_audit_log")
-    return spark.read.parquet(f"{out}/update_audit_log")
+    winners = stage(location_winners(docs), f"{out}/winners")
+    log_rows = stage(update_audit_log(bridge, winners), f"{out}/update_audit_log")
+    publish(apply_winners(bridge, winners), ParquetTarget(f"{out}/contact_social_profile"), f"{out}/publish")
+    return log_rows
 
 
 def contact_primary_location(bridge: DataFrame, docs: DataFrame) -> DataFrame:
@@ -273,7 +278,6 @@ def append_staging(bridge: DataFrame, docs: DataFrame, staging: Target, per_name
 
 def staging_append_job(spark: SparkSession, root: str, staging_path: str | None = None) -> DataFrame:
     """Append the candidates once to a fresh staging table and read it back."""
-    from ..workspace import new_run_folder
     bridge, docs = _tables(spark, root)
     target = ParquetTarget(staging_path or f"{new_run_folder(spark, 'staging_append')}/staging")
     append_staging(bridge, docs, target)

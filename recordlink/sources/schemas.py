@@ -68,6 +68,15 @@ PROFILE_CHANGES = T.StructType([
     T.StructField("received_at", T.TimestampType()),
 ])
 
+PARTNER_PROFILES = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("userName", T.StringType()),
+    T.StructField("fullName", T.StringType()),
+    T.StructField("email", T.StringType()),
+    T.StructField("location", T.StringType()),
+    T.StructField("sent_at", T.TimestampType()),
+])
+
 # The relational tables, in the order the inventory reports them.
 RELATIONAL_TABLES = {
     "contact_mapping": CONTACT_MAPPING,
@@ -83,4 +92,5 @@ ALL_SCHEMAS = {
     **RELATIONAL_TABLES,
     COLLECTION: CONTACT_PROFILES,
     CHANGE_FEED: PROFILE_CHANGES,
+    "partner_profiles": PARTNER_PROFILES,
 }

@@ -15,6 +15,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..workspace import committed, exists, mark
 
@@ -79,6 +81,8 @@ def stage(df: DataFrame, staging: str) -> DataFrame:
 
 
 _PUBLISHED = "_published"
+#: A folder name may have 255 bytes, and one character may take up to four.
+_FOLDER_CHARS = 50
 
 
 def finish_publish(spark: SparkSession, target: ParquetTarget | JdbcTarget, staging: str) -> bool:
@@ -117,9 +121,15 @@ def write_partitioned(df: DataFrame, path: str, column: str) -> DataFrame:
     Rows are first rebalanced on ``column``: adaptive execution groups each
     value's rows into few tasks, merging small values and splitting a value
     that holds a large share of the rows, so every folder gets a few files
-    of reasonable size instead of one small file per task. Rows with a NULL
-    partition value land in Spark's default partition and read back as NULL.
+    of reasonable size instead of one small file per task.
+
+    The folders are named ``<column>_folder=`` and the start of the value, and
+    the files keep the whole column. An empty or a very long value therefore
+    reads back as it was, which a folder name alone cannot give. NULL and
+    empty values share Spark's default partition.
     """
-    df.hint("rebalance", column).write.mode("overwrite").partitionBy(column).parquet(path)
-    back = df.sparkSession.read.schema(df.schema).parquet(path)
-    return back.select(*df.columns)
+    folder = f"{column}_folder"
+    df.withColumn(folder, F.left(F.col(column), F.lit(_FOLDER_CHARS))).hint("rebalance", folder) \
+        .write.mode("overwrite").partitionBy(folder).parquet(path)
+    schema = T.StructType([*df.schema.fields, T.StructField(folder, T.StringType())])
+    return df.sparkSession.read.schema(schema).parquet(path).select(*df.columns)

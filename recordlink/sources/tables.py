@@ -51,6 +51,9 @@ class Catalog:
     def profile_changes(self) -> DataFrame:
         return self.read(schemas.CHANGE_FEED)
 
+    def partner_profiles(self) -> DataFrame:
+        return self.read("partner_profiles")
+
 
 def slice_predicates(column: str, lower: int, upper: int, slices: int) -> list[str]:
     """WHERE clauses that split a table into ``slices`` ranges of ``column``.

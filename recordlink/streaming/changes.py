@@ -47,7 +47,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.location import LOCATION_COLUMNS, location_elements
 from ..operators.update import descending, first_per_key, keyed_update
 from ..sources import schemas
-from ..sources.sinks import ParquetTarget, publish
+from ..sources.sinks import ParquetTarget, publish, stage
 from ..workspace import committed, exists, new_run_folder, remove_own_folder
 
 HOUR_MICROS = 3_600_000_000
@@ -124,7 +124,8 @@ def document_fold(events: DataFrame) -> DataFrame:
     fields, and a delete removes the document (an update after a delete
     recreates it with the other field NULL). The latest event decides whether
     the document is present. Columns: ``doc_id, present, userName, location,
-    last_change, events``.
+    last_change, events``, and ``_user_set`` and ``_loc_set``, which tell
+    whether any event set the field.
     """
     op = F.col("op")
     resets = op.isin("insert", "replace", "delete")
@@ -143,6 +144,8 @@ def document_fold(events: DataFrame) -> DataFrame:
         F.col("_l.v").alias("location"),
         F.col("_last.t").alias("last_change"),
         "events",
+        F.col("_u").isNotNull().alias("_user_set"),
+        F.col("_l").isNotNull().alias("_loc_set"),
     )
 
 
@@ -379,7 +382,8 @@ def document_state_stream(events: DataFrame, sink: str, checkpoint: str,
         write_batch(batch, sink, batch_id)
         if on_batch is not None:
             on_batch(batch_id)
-    return run_stream(document_fold(events), checkpoint, output_mode="update", foreach_batch=emit)
+    return run_stream(document_fold(events).select(*STATE_SCHEMA.names), checkpoint, output_mode="update",
+                      foreach_batch=emit)
 
 
 def current_documents(spark: SparkSession, sink: str) -> DataFrame:
@@ -424,6 +428,25 @@ def merge_collection(snapshot: DataFrame, folds: DataFrame) -> DataFrame:
     )
 
 
+FOLD_SCHEMA = T.StructType([
+    T.StructField("doc_id", T.StringType()), T.StructField("present", T.BooleanType()),
+    T.StructField("_user_set", T.BooleanType()), T.StructField("_loc_set", T.BooleanType()),
+    T.StructField("userName", T.StringType()), T.StructField("location", T.StringType()),
+    T.StructField("last_change", T.TimestampType()),
+])
+
+
+def later_events(events: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Events that happened after their document's ``updatedAt`` in the snapshot, or to documents not in it.
+
+    A snapshot document with an unknown ``updatedAt`` takes no events: no time is later than it.
+    """
+    times = snapshot.select(F.col("_id").alias("_snap_id"), F.col("updatedAt").alias("_snap_time"))
+    return events.join(times, events["doc_id"] == times["_snap_id"], "left") \
+        .where(F.col("_snap_id").isNull() | (F.col("cluster_time") > F.col("_snap_time"))) \
+        .drop("_snap_id", "_snap_time")
+
+
 def apply_changes_to_collection(feed: DataFrame, snapshot: DataFrame, work: str) -> DataFrame:
     """Upsert the change feed into the stored collection and return its current state.
 
@@ -434,37 +457,13 @@ def apply_changes_to_collection(feed: DataFrame, snapshot: DataFrame, work: str)
     latest fold per document; rerunning with no new events changes nothing.
     """
     spark = feed.sparkSession
-    snap = snapshot.select("_id", "id", "userName", "location", "updatedAt")
-    # A snapshot document with an unknown updatedAt takes no events: no time is later than it.
-    times = snap.select(F.col("_id").alias("_snap_id"), F.col("updatedAt").alias("_snap_time"),
-                        F.lit(True).alias("_in_snap"))
-    events = deduplicated_events(feed, work)
-    events = events.join(times, events["doc_id"] == times["_snap_id"], "left") \
-        .where(F.col("_in_snap").isNull() | F.coalesce(F.col("cluster_time") > F.col("_snap_time"), F.lit(False))) \
-        .drop("_snap_id", "_snap_time", "_in_snap")
-    op = F.col("op")
-    resets = op.isin("insert", "replace", "delete")
-    folds = events.groupBy("doc_id").agg(
-        F.max(F.struct(F.col("cluster_time").alias("t"), F.col("resume_token").alias("k"),
-                       op.alias("op"))).alias("_last"),
-        _latest_setting(resets | ((op == "update") & F.col("userName").isNotNull()),
-                        F.when(op != "delete", F.col("userName"))).alias("_u"),
-        _latest_setting(resets | ((op == "update") & F.col("location").isNotNull()),
-                        F.when(op != "delete", F.col("location"))).alias("_l"),
-    ).select("doc_id", (F.col("_last.op") != "delete").alias("present"),
-             F.col("_u").isNotNull().alias("_user_set"), F.col("_l").isNotNull().alias("_loc_set"),
-             F.col("_u.v").alias("userName"), F.col("_l.v").alias("location"),
-             F.col("_last.t").alias("last_change"))
+    # Saved once: every micro-batch reads it, and so does the merge at the end.
+    snap = stage(snapshot.select("_id", "id", "userName", "location", "updatedAt"), f"{work}/snapshot")
+    folds = document_fold(later_events(deduplicated_events(feed, work), snap)).select(*FOLD_SCHEMA.names)
     log = f"{work}/changes"
-    fold_schema = T.StructType([
-        T.StructField("doc_id", T.StringType()), T.StructField("present", T.BooleanType()),
-        T.StructField("_user_set", T.BooleanType()), T.StructField("_loc_set", T.BooleanType()),
-        T.StructField("userName", T.StringType()), T.StructField("location", T.StringType()),
-        T.StructField("last_change", T.TimestampType()),
-    ])
     run_stream(folds, f"{work}/checkpoint", output_mode="update",
                foreach_batch=lambda batch, batch_id: write_batch(batch, log, batch_id))
-    latest = latest_per_key(read_batches(spark, log, fold_schema), ["doc_id"])
+    latest = latest_per_key(read_batches(spark, log, FOLD_SCHEMA), ["doc_id"])
     collection = ParquetTarget(f"{work}/collection")
     return publish(merge_collection(snap, latest), collection, f"{work}/staging")
 

@@ -13,7 +13,7 @@ from collections import Counter
 
 import pytest
 
-from recordlink.plans import documents, enrich, linking, publishing, quality
+from recordlink.plans import contacts, documents, enrich, lifecycle, linking, publishing, quality
 from recordlink.plans import sql as reference
 from recordlink.sources.sinks import ParquetTarget
 from recordlink.sources.tables import Catalog
@@ -63,6 +63,8 @@ JOBS = {
     "source_inventory": quality.source_inventory_job,
     "auxiliary_profile_profile": quality.table_profile_job,
     "shared_id_matches": publishing.match_and_publish_job,
+    "bridge_collection_differences": lifecycle.bridge_collection_reconciliation_job,
+    "contact_records": contacts.contact_master_table_job,
     "exported_location_elements": publishing.export_locations_by_country_job,
 }
 
