@@ -154,7 +154,7 @@ def _links(cells: DataFrame, width: int, threshold: float, bands: int) -> DataFr
 
     def confirm(rows: pd.DataFrame) -> pd.DataFrame:
         minima = Minima(count)
-        rows = rows.drop_duplicates("node")
+        rows = rows.drop_duplicates(["node", "text"])
         ids = rows["node"].to_numpy()
         sets = [shingle_set(text, width) for text in rows["text"]]
         close = np.flatnonzero(_similar(np.stack([minima.of(s) for s in sets]), least))
@@ -181,7 +181,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) ->
 
     A text shorter than ``width`` words is one shingle. A NULL text, or one
     without words, has an empty set and links with nothing. Rows that share a
-    ``doc_id`` are one document. A NULL ``doc_id`` links with nothing and is
+    ``doc_id`` are one document, linked by any of its texts. A NULL ``doc_id`` links with nothing and is
     kept, with a NULL component. An empty table gives an empty result.
     """
     run = Run(docs.sparkSession, "near_duplicates")
@@ -208,7 +208,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) ->
         .withColumn("other", F.explode(F.expr("sequence(0, cuts - 1)"))) \
         .select("node", "component", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"))
     cells = placed.join(texts.withColumnRenamed("doc_id", "node"), "node")
-    links = run.saved(_links(cells, width, threshold, bands), "links")
+    several = sketch.where("set_key IS NOT NULL").withColumn("hash", F.xxhash64("set_key")).groupBy("doc_id") \
+        .agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low < high").select("doc_id")
+    same_id = sketch.join(several, "doc_id").join(sets, "set_key") \
+        .select(F.col("doc_id").alias("src"), F.col("rep").alias("dst"))
+    links = run.saved(_links(cells, width, threshold, bands).unionByName(same_id), "links")
     linked = connected_components(links.select(F.explode(F.array("src", "dst")).alias("node")), links)
 
     of_set = run.saved(sets.join(linked.withColumnRenamed("node", "rep"), "rep", "left")

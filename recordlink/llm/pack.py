@@ -53,6 +53,7 @@ class TokenIds(dict):
 
     limit = 500_000
     _plain = re.compile(r"[a-z]+")
+    _separators = re.compile("[\x1c-\x1f]")
 
     def __init__(self, path: str):
         super().__init__()
@@ -76,7 +77,10 @@ class TokenIds(dict):
         return value
 
     def of(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, (text or "").split()))
+        words = (text or "").split()
+        if text and self._separators.search(text):  # white space to Python, but not to the vocabulary
+            words = filter(None, text.split(" "))
+        return b"".join(map(self.__getitem__, words))
 
 
 @lru_cache(maxsize=1)

@@ -14,6 +14,7 @@ import base64
 import hashlib
 import os
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -39,8 +40,10 @@ _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 #: MD5, SHA-1, SHA-256 and SHA-512 digests, and UUIDs.
 _KNOWN = re.compile(r"(?:[0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{64}|[0-9A-Fa-f]{128}"
                     r"|[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12})")
-#: Words and numbers joined by separators or by capitals.
-_IDENTIFIER = re.compile(r"[-_/+=]*(?:(?:[A-Z]?[a-z]{2,}|[A-Z]{2,}(?![a-z])|[0-9]+(?![A-Za-z]))[-_/+=]*)+")
+#: Words and numbers joined by separators or by capitals. Possessive, since it would otherwise try every way to cut a
+#: long run of letters or digits.
+_IDENTIFIER = re.compile(
+    r"[-_/+=]*+(?:(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+(?![a-z])|[A-Z]{2,}(?=[A-Z][a-z])|[0-9]++(?![A-Za-z]))[-_/+=]*+)++")
 
 
 @lru_cache(maxsize=1)
@@ -66,11 +69,14 @@ def random_strings(text: str, known: list[tuple[int, int, str]], vocabulary: tik
         -> list[tuple[int, int, str]]:
     """Strings outside ``known`` that need many tokens for their length."""
     found = []
+    taken = [([s for s, _, k in known if k == kind], [e for _, e, k in known if k == kind]) for kind in KINDS]
     for match in _CANDIDATE.finditer(text):
         word = match[0]
         if word.isalpha() or not re.search("[0-9]", word) or not re.search("[A-Za-z]", word) \
-                or _KNOWN.fullmatch(word) or _IDENTIFIER.fullmatch(word) \
-                or any(start < match.end() and match.start() < end for start, end, _ in known):
+                or _KNOWN.fullmatch(word) or _IDENTIFIER.fullmatch(word):
+            continue
+        # Matches of one kind do not overlap, so of each kind only the last one that starts before the end counts.
+        if any((at := bisect_left(starts, match.end())) and ends[at - 1] > match.start() for starts, ends in taken):
             continue
         if len(word) < RANDOM_RATIO * len(vocabulary.encode_ordinary(word)):
             found.append((match.start(), match.end(), "random"))

@@ -67,6 +67,13 @@ def test_near_duplicates_match_all_pairs(spark):
             assert row.kept == (row.doc_id == row.component_id)
 
 
+def test_texts_that_share_an_id_are_one_document(spark):
+    a, b, c = texts(3)
+    rows = [(3, a, "en", "a"), (5, a, "en", "a"), (5, b, "en", "a"), (7, edited(b, 1, 2), "en", "a"), (8, c, "en", "a")]
+    found = minhash_dedup.near_duplicates(docs(spark, rows), width=3, threshold=0.85).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(3, 3), (5, 3), (5, 3), (7, 3), (8, 8)]
+
+
 def test_a_group_larger_than_a_cell_keeps_its_links(spark, monkeypatch):
     monkeypatch.setattr(minhash_dedup, "CELL_DOCS", 8)
     base = texts(1)[0]
@@ -138,6 +145,14 @@ def test_a_failed_assignment_swallows_what_it_matched():
     assert secrets_scan.known_secrets("token=token:abcdefghijk") == []
 
 
+def test_long_runs_of_letters_or_digits_take_no_longer():
+    # Made up: strings that nearly are identifiers.
+    for run in ("1" * 5000 + "a-", "a" * 5000 + "1b", "A" * 5000 + "1b"):
+        assert not secrets_scan._IDENTIFIER.fullmatch(run)
+    for name in ("plain_words_and_2024_numbers", "HTMLParserForPages", "someName/2024"):
+        assert secrets_scan._IDENTIFIER.fullmatch(name)
+
+
 def test_mix_reaches_its_targets(spark):
     draw = random.Random(5)
     rows = [(i, " ".join(["w"] * draw.randrange(1, 40)), "en", draw.choice("aaaaaabc")) for i in range(600)] + ODD
@@ -162,7 +177,7 @@ def test_packing_keeps_every_token_without_gaps(spark):
     plain = Tokenizer.from_file(path)
     plain.encode_special_tokens = True
     rows = [(i, t, "en", "a") for i, t in enumerate(texts(60, 9, 35))] + ODD[:4]
-    rows += [(50_000, "It's À-la-carte, 3.5% <|endoftext|> ''s x́. İ Straße" * 30, "en", "a")]
+    rows += [(50_000, "It's À-la-carte, 3.5% <|endoftext|> ''s x́. İ Straße a\x1cb.\x1f" * 30, "en", "a")]
     found = pack.pack_documents(docs(spark, rows), capacity=256).collect()
     pieces = {(r.doc_id, r.piece): r for r in found}
     for i, text, _, _ in rows:
