@@ -68,9 +68,13 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    """Link a node and its smaller neighbours to the smallest of them."""
+    """Link a node and its smaller neighbours to the smallest of them.
+
+    The centre of a large star is its smallest node, and so never the key here.
+    The aggregate therefore needs no table of its own.
+    """
     down = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
-    low = _own_table(down.groupBy("src").agg(F.min("dst").alias("_m")))
+    low = down.groupBy("src").agg(F.min("dst").alias("_m"))
     j = down.join(low, "src")
     members = j.select(F.col("dst").alias("src"), F.col("_m").alias("dst")) \
         .unionByName(low.select("src", F.col("_m").alias("dst")))
@@ -104,19 +108,23 @@ def _is_forest_of_stars(edges: DataFrame) -> bool:
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
+                         max_rounds: int = MAX_ROUNDS, written: bool = False) -> DataFrame:
     """Label each node with the smallest node id of its connected component.
 
     ``nodes`` has one column ``node`` (duplicates allowed); ``edges`` has
-    ``src`` and ``dst`` and is taken as undirected. Returns ``node, component``
+    ``src`` and ``dst`` and is taken as undirected. ``written`` says that it is
+    read from a written table, so that it needs no copy of its own. Returns ``node, component``
     with one row per distinct node.
     """
     spark = nodes.sparkSession
     run = new_run_folder(spark, "connected_components")
-    current = _saved(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct(), f"{run}/round-0")
+    current = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
+    if not written:
+        current = _saved(current.distinct(), f"{run}/round-0")
     for i in range(1, max_rounds + 1):
         current = _saved(_small_star(_large_star(current)), f"{run}/round-{i}")
-        remove_own_folder(spark, f"{run}/round-{i - 1}")
+        if i > 1 or not written:
+            remove_own_folder(spark, f"{run}/round-{i - 1}")
         if _is_forest_of_stars(current):
             break
     else:
