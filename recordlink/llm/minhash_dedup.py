@@ -10,7 +10,7 @@ component, and one document of each is kept.
    sets with an equal band are candidates. The number of bands follows from
    the threshold, so that a true link is missed with a probability below
    ``MISS``.
-3. Members of a band are tied to its smallest member, never to one another.
+3. Members of a band are tied through its smallest member, never to one another.
    The connected components of these ties are candidate groups: a link can
    only lie inside one.
 4. Groups are cut into cells of bounded size that cover every pair of
@@ -193,10 +193,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) ->
         .select(F.col("doc_id").alias("node"), F.explode("bands").alias("band"))
     pivots = run.saved(buckets.groupBy("band").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
                        .where("pivot < last").drop("last"), "pivots")
-    ties = run.saved(buckets.join(pivots, "band").where("node <> pivot")
-                     .select(F.col("node").alias("src"), F.col("pivot").alias("dst")).distinct(), "ties")
+    # A set has at most one pivot per band. It and they are tied to the smallest of them.
+    ties = run.saved(buckets.join(pivots, "band").groupBy("node").agg(F.collect_set("pivot").alias("pivots"))
+                     .select(F.explode(F.array_append("pivots", F.col("node"))).alias("src"),
+                             F.array_min("pivots").alias("dst")).where("src <> dst").distinct(), "ties")
     ends = ties.select(F.explode(F.array("src", "dst")).alias("node"))
-    groups = run.saved(connected_components(ends, ties), "groups")
+    groups = run.saved(connected_components(ends, ties, written=True), "groups")
 
     members = groups.join(sketch.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
     cuts = run.saved(members.groupBy("component").agg(
@@ -213,7 +215,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) ->
     same_id = sketch.join(several, "doc_id").join(sets, "set_key") \
         .select(F.col("doc_id").alias("src"), F.col("rep").alias("dst"))
     links = run.saved(_links(cells, width, threshold, bands).unionByName(same_id), "links")
-    linked = connected_components(links.select(F.explode(F.array("src", "dst")).alias("node")), links)
+    linked = connected_components(links.select(F.explode(F.array("src", "dst")).alias("node")), links,
+                                  written=True)
 
     of_set = run.saved(sets.join(linked.withColumnRenamed("node", "rep"), "rep", "left")
                        .select("set_key", F.coalesce("component", "rep").alias("component")), "components")
