@@ -7,15 +7,12 @@ wins. Two texts share a sample with a probability equal to the generalised
 Jaccard similarity of their weights (sum of minima over sum of maxima), so the
 share of equal samples estimates it.
 
-The draws are kept in a table with a row per hash bucket of the words. Words
-that fall into one bucket count as one; with 65,536 buckets, that changes the
-similarity of texts of a few thousand different words by a few hundredths.
+The draws are computed from the word's 64-bit hash and the sample's number, so
+different words stay different in texts of any length.
 """
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
@@ -24,54 +21,58 @@ from pyspark.sql.types import DoubleType, StringType
 from .words import word_hashes
 
 SAMPLES = 64
-_BUCKETS = 2 ** 16
-_CHUNK = 4096
+#: Words at a time, few enough for their draws to stay in the processor's cache.
+_CHUNK = 256
 #: In hexadecimal digits.
 _WIDTH = 4
-
-
-class Draws:
-    """The random variables of every bucket and sample."""
-
-    def __init__(self, seed: int = 71):
-        draw = np.random.default_rng(seed)
-        shape = (_BUCKETS, SAMPLES)
-        gamma = lambda: -np.log((1 - draw.random(shape, np.float32)) * (1 - draw.random(shape, np.float32)))
-        self.rate = np.maximum(gamma(), np.float32(1e-6))
-        self.shift = draw.random(shape, np.float32)
-        self.log_scale = np.log(np.maximum(gamma(), np.float32(1e-30)))
-        #: What a word of weight 1 scores, whose level is always 0.
-        self.single = self.log_scale + self.rate * (self.shift - 1)
-
-    def winners(self, buckets: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per sample, the bucket with the smallest score and its level."""
-        at = np.arange(SAMPLES)
-        score = np.full(SAMPLES, np.inf, np.float32)
-        bucket = np.zeros(SAMPLES, np.int64)
-        level = np.zeros(SAMPLES, np.int64)
-        heavy = weights > 1
-        for group, light in ((buckets[~heavy], True), (buckets[heavy], False)):
-            logs = None if light else np.log(weights[heavy]).astype(np.float32)[:, None]
-            for start in range(0, len(group), _CHUNK):
-                part = group[start:start + _CHUNK]
-                if light:
-                    scores, levels = self.single[part], None
-                else:
-                    rate, shift = self.rate[part], self.shift[part]
-                    levels = np.floor(logs[start:start + _CHUNK] / rate + shift)
-                    scores = self.log_scale[part] - rate * (levels - shift + 1)
-                first = scores.argmin(axis=0)
-                least = scores[first, at]
-                better = least < score
-                score = np.where(better, least, score)
-                bucket = np.where(better, part[first], bucket)
-                level = np.where(better, 0 if light else levels[first, at], level).astype(np.int64)
-        return bucket, level
-
-
-@lru_cache(maxsize=1)
-def _draws() -> Draws:
-    return Draws()
+#: Odd factors of the lower and the upper half of a word's hash, for five numbers per sample.
+_FACTORS = np.random.default_rng(71).integers(0, 2 ** 31, (5, 2, SAMPLES, 1), np.uint32) * np.uint32(2) + np.uint32(1)
+
+
+def _uniform(low: np.ndarray, high: np.ndarray, number: int) -> np.ndarray:
+    """A number above 0 and up to 1 per sample and word. The hashes are random, so products mix them enough."""
+    bits = low * _FACTORS[number, 0]
+    bits += high * _FACTORS[number, 1]
+    bits >>= np.uint32(8)
+    bits += np.uint32(1)
+    found = bits.view(np.int32).astype(np.float32)
+    found *= np.float32(2 ** -24)
+    return found
+
+
+def _gamma(low: np.ndarray, high: np.ndarray, number: int) -> np.ndarray:
+    """A gamma variable of shape 2 per sample and word."""
+    found = _uniform(low, high, number)
+    found *= _uniform(low, high, number + 1)
+    np.log(found, out=found)
+    return np.maximum(np.negative(found, out=found), np.float32(1e-9), out=found)
+
+
+def winners(words: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per sample, the word hash with the smallest score and its level."""
+    at = np.arange(SAMPLES)
+    score = np.full(SAMPLES, np.inf, np.float32)
+    word = np.zeros(SAMPLES, np.uint64)
+    level = np.zeros(SAMPLES, np.float32)
+    heavy = weights > 1
+    for group, logs in ((words[~heavy], None), (words[heavy], np.log(weights[heavy]).astype(np.float32))):
+        for start in range(0, len(group), _CHUNK):
+            part = group[start:start + _CHUNK]
+            halves = part.astype(np.uint32), (part >> np.uint64(32)).astype(np.uint32)
+            rate, scores, from_one = _gamma(*halves, 0), _gamma(*halves, 2), _uniform(*halves, 4)
+            np.log(scores, out=scores)
+            if logs is not None:  # a word of weight 1 is always at level 0
+                levels = np.floor(logs[start:start + _CHUNK] / rate + (1 - from_one))
+                from_one += levels
+            from_one *= rate
+            scores -= from_one
+            first = scores.argmin(axis=1)
+            least = scores[at, first]
+            better = least < score
+            score = np.where(better, least, score)
+            word = np.where(better, part[first], word)
+            level = np.where(better, 0 if logs is None else levels[at, first], level)
+    return word, level.astype(np.int64)
 
 
 def fingerprint_text(text: str | None) -> str:
@@ -79,10 +80,11 @@ def fingerprint_text(text: str | None) -> str:
     hashes = word_hashes(text)
     if not len(hashes):
         return "0" * SAMPLES * _WIDTH
-    buckets, counts = np.unique((hashes >> np.uint64(48)).astype(np.int64), return_counts=True)
-    bucket, level = _draws().winners(buckets, np.sqrt(counts))
-    mixed = (bucket * 0x9E3779B1 + level * 0x85EBCA77 + 0x165667B1) & 0xFFFFFFFF
-    return np.maximum((mixed ^ (mixed >> 15)) & 0xFFFF, 1).astype(">u2").tobytes().hex()
+    words, counts = np.unique(hashes, return_counts=True)
+    word, level = winners(words, np.sqrt(counts))
+    mixed = (word ^ (word >> np.uint64(32))) + level.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = (mixed * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(48)
+    return np.maximum(mixed, 1).astype(">u2").tobytes().hex()
 
 
 @F.pandas_udf(StringType())

@@ -116,6 +116,12 @@ def test_equal_samples_estimate_the_generalised_jaccard_similarity():
     assert abs(np.mean(errors)) < 0.03 and np.abs(errors).max() < 0.25
 
 
+def test_long_texts_without_a_common_word_are_not_alike():
+    prints = [fingerprints.fingerprint_text(" ".join(f"{side}{i}" for i in range(100_000))) for side in "ab"]
+    a, b = (np.frombuffer(bytes.fromhex(p), "u2") for p in prints)
+    assert (a == b).sum() <= 1
+
+
 def test_fingerprints_of_odd_texts(spark):
     df = docs(spark, ODD).select("text", fingerprints.fingerprint("text").alias("p"))
     prints = [r.p for r in df.collect()]
