@@ -3,7 +3,8 @@
 Menus, footers, adverts and notices are the same elements on many pages of a
 site. Every element outside the article gets a hash of its subtree: its tag,
 class, text and children. Spark counts on how many different pages of a host a
-hash occurs, and subtrees that recur on many of them are deleted. Copies of one
+hash occurs, and subtrees that recur on ``TEMPLATE_PAGES`` of them are deleted,
+however many pages the host has. Copies of one
 page count once, so that a repeated article is not taken for a template.
 
 Sites with few pages have nothing to count. There, and for elements that differ
@@ -26,11 +27,10 @@ from pyspark.sql import functions as F
 from .tables import Run, read
 from .url_filter import host_of
 
-#: A subtree is a template if it is on at least so many different pages of its host, and on this share of them.
+#: A subtree is a template if it is on at least so many different pages of its host.
 TEMPLATE_PAGES = 5
-TEMPLATE_SHARE = 0.02
-#: Templates are sent to every task up to this number, and joined by host beyond it.
-BROADCAST_TEMPLATES = 1_000_000
+#: The templates of all pages are sent to every task up to this number, and joined by page beyond it.
+BROADCAST_TEMPLATES = 300_000
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _BLOCKS = frozenset(
@@ -153,10 +153,10 @@ class Page(HTMLParser):
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
-    """Hashes of the subtrees that recur on a host: ``host`` and ``templates``, an array.
+    """Hashes of each page's subtrees that recur on its host: ``host``, ``html_md5`` and ``templates``, an array.
 
-    An array holds at most the mean number of elements per page divided by
-    ``TEMPLATE_SHARE``. Pages without a host have no templates.
+    An array holds no more than its page's own subtrees, whatever the size of
+    the host. Pages without a host, or without templates, have no row.
     """
     run = Run(pages.sparkSession, "site_templates")
 
@@ -169,14 +169,17 @@ def site_templates(pages: DataFrame) -> DataFrame:
             rows.append((xxhash.xxh3_64_intdigest(content) - 2 ** 63, sorted(hashes)))
         return pd.DataFrame(rows, columns=["page_key", "hashes"])
 
-    found = pages.select(host_of(F.col("url")).alias("host"), "html").where("host <> '' AND html IS NOT NULL") \
-        .select("host", subtrees("html").alias("page")).select("host", "page.page_key", "page.hashes")
-    different = run.saved(found.groupBy("host", "page_key").agg(F.min("hashes").alias("hashes")), "pages")
-    totals = run.saved(different.groupBy("host").agg(F.count("*").alias("pages")), "totals")
-    return different.select("host", F.explode("hashes").alias("hash")).groupBy("host", "hash") \
-        .agg(F.count("*").alias("n")).where(F.col("n") >= TEMPLATE_PAGES) \
-        .join(totals, "host").where(F.col("n") >= TEMPLATE_SHARE * F.col("pages")) \
-        .groupBy("host").agg(F.collect_list("hash").alias("templates"))
+    found = pages.select(host_of(F.col("url")).alias("host"), F.md5("html").alias("html_md5"), "html") \
+        .where("host <> '' AND html IS NOT NULL").select("host", "html_md5", subtrees("html").alias("page"))
+    known = run.saved(found.groupBy("host", "html_md5").agg(F.min("page").alias("page"))
+                      .select("host", "html_md5", "page.page_key", "page.hashes"), "pages")
+    recurring = known.groupBy("host", "page_key").agg(F.min("hashes").alias("hashes")) \
+        .select("host", F.explode("hashes").alias("hash")).groupBy("host", "hash") \
+        .agg(F.count("*").alias("n")).where(F.col("n") >= TEMPLATE_PAGES).select("host", "hash")
+    # Both sides are written tables, so a hash on very many pages of a host is split over tasks.
+    return known.select("host", "html_md5", F.explode("hashes").alias("hash")) \
+        .join(run.saved(recurring, "recurring"), ["host", "hash"]) \
+        .groupBy("host", "html_md5").agg(F.collect_list("hash").alias("templates"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -198,7 +201,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
                              for page, known in zip(html, hashes)], dtype=object)
 
     known = templates if many else F.broadcast(templates)
-    return pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host")).join(known, "host", "left") \
+    return pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"), F.md5("html").alias("html_md5")) \
+        .join(known, ["host", "html_md5"], "left") \
         .select("page_id", "url", main_text("html", "templates").alias("text")) \
         .withColumn("n_chars", F.char_length("text").cast("long"))
 

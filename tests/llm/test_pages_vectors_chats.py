@@ -27,6 +27,12 @@ def test_recurring_subtrees_go_and_the_article_stays(spark):
     assert site_templates.extract_main_text(df.limit(0)).count() == 0
 
 
+def test_a_notice_on_few_pages_of_a_large_host_goes(spark):
+    rows = [page(i, f"<div>Story {i}</div>" + "<div>Closed on Monday</div>" * (i < 6)) for i in range(400)]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.text for r in site_templates.extract_main_text(df).collect()} == {f"Story {i}" for i in range(400)}
+
+
 def test_longest_rule_decides(spark):
     urls = ["http://WWW.Example.org/en/12?x", "https://example.org/en/2", "http://org/es/", "http://x.com/de/a#b",
             "http://xcom/de/", "no scheme", None, "http://example.org", "http://example.org/es/\nx"]
