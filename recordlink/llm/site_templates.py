@@ -8,8 +8,9 @@ however many pages the host has. Copies of one
 page count once, so that a repeated article is not taken for a template.
 
 Sites with few pages have nothing to count. There, and for elements that differ
-from page to page, the names of HTML decide: navigation, forms, scripts and the
-like are never main text. Inside an article, paragraphs and headings stay even
+from page to page, the names of HTML decide: navigation, scripts and the like
+are never main text. Forms and elements with a telling class are not either,
+unless they are or hold an article or most of the page's running text. Inside an article, paragraphs and headings stay even
 if other pages repeat them.
 """
 
@@ -41,14 +42,16 @@ _BLOCKS = frozenset(
 _ENDS_PARAGRAPH = _BLOCKS - frozenset("body html td th tr tbody thead tfoot caption legend summary".split())
 _PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre dd dt dl figcaption td th tr tbody thead tfoot table".split())
 _NEVER_TEXT = frozenset(
-    "head title script style noscript template svg math iframe object nav footer aside form button select "
+    "head title script style noscript template svg math iframe object nav footer aside button select "
     "option textarea dialog menu canvas audio video map".split())
-#: Words of a class, id or role that mark what is not main text.
+#: Words of a class, id or role that mark what is probably not main text.
 _ASIDE = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|"
     r"consent|disqus|footer|form|gdpr|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|"
     r"promo|promotion|related|replies|search|share|sharing|sidebar|social|sponsor|sponsored|subscribe|toolbar|widget)"
     r"(?:$|[\s_-])", re.I)
+#: Names that say what an element lacks or has beside it, such as ``no-sidebar``.
+_BESIDE = re.compile(r"(?:(?<=[\s_-])|^)(?:has|no|with)[_-]\S*", re.I)
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
            "th": {"td", "th"}, "option": {"option"}}
 _CLOSES_WITHIN = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"table"},
@@ -56,10 +59,13 @@ _CLOSES_WITHIN = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr":
 
 
 class _Element:
-    __slots__ = ("article", "digest", "first", "skipped", "tag")
+    __slots__ = ("article", "articles", "digest", "doubtful", "first", "skipped", "tag")
 
-    def __init__(self, tag: str, skipped: bool, article: bool, first: int, names: str):
+    def __init__(self, tag: str, skipped: bool, article: bool, first: int, names: str, doubtful: bool = False,
+                 articles: int = 0):
         self.tag, self.skipped, self.article, self.first = tag, skipped, article, first
+        #: Whether its name speaks against it, and how many articles began before it.
+        self.doubtful, self.articles = doubtful, articles
         self.digest = xxhash.xxh3_64(f"{tag} {names}")
 
 
@@ -68,8 +74,8 @@ class Page(HTMLParser):
 
     ``blocks`` has the text of each block and whether it is inside an article;
     ``subtrees`` has hash, first and last block of each element that may be a
-    template. Elements that are never main text count as subtrees but leave no
-    blocks.
+    template. Elements that are not main text count as subtrees but leave no
+    blocks, or empty ones.
     """
 
     def __init__(self, html: str):
@@ -78,11 +84,27 @@ class Page(HTMLParser):
         self.subtrees: list[tuple[int, int, int]] = []
         self._open: list[_Element] = [_Element("", False, False, 0, "")]
         self._text: list[str] = []
+        self._articles = 0
+        #: Characters of running text per block: none for list items.
+        self._running: list[int] = []
+        self._doubtful: list[tuple[int, int]] = []
         self.feed(html)
         self.close()
         while len(self._open) > 1:
             self._end()
         self._flush()
+        self._empty_doubtful()
+
+    def _empty_doubtful(self) -> None:
+        """Empty the doubtful elements, small ones first, that hold at most half of the running text still there."""
+        sizes = [(sum(self._running[first:last]), first, last) for first, last in self._doubtful]
+        total = sum(self._running)
+        for _, first, last in sorted(sizes):
+            size = sum(self._running[first:last])
+            if 2 * size <= total:
+                total -= size
+                self._running[first:last] = [0] * (last - first)
+                self.blocks[first:last] = [("", article) for _, article in self.blocks[first:last]]
 
     def _flush(self) -> None:
         text = " ".join("".join(self._text).split())
@@ -92,11 +114,14 @@ class Page(HTMLParser):
             top.digest.update(text)
             if not top.skipped:
                 self.blocks.append((text, top.article))
+                self._running.append(0 if any(e.tag == "li" for e in self._open[-3:]) else len(text))
 
     def _end(self) -> None:
-        if self._open[-1].tag in _BLOCKS or self._open[-1].skipped:
+        if self._open[-1].tag in _BLOCKS or self._open[-1].skipped or self._open[-1].doubtful:
             self._flush()
         done = self._open.pop()
+        if done.doubtful and done.articles == self._articles and done.first < len(self.blocks):
+            self._doubtful.append((done.first, len(self.blocks)))
         if done.tag in _BLOCKS:
             value = done.digest.intdigest()
             self._open[-1].digest.update(value.to_bytes(8, "little"))
@@ -123,12 +148,14 @@ class Page(HTMLParser):
             self._close(_CLOSES[tag], _CLOSES_WITHIN[tag])
         parent = self._open[-1]
         names = " ".join(value for key, value in attrs if key in ("class", "id", "role") and value)
-        skipped = parent.skipped or tag in _NEVER_TEXT or (tag == "header" and not parent.article) or bool(
-            names and tag not in ("html", "body") and _ASIDE.search(names))
-        if tag in _BLOCKS or skipped != parent.skipped:
+        skipped = parent.skipped or tag in _NEVER_TEXT or (tag == "header" and not parent.article)
+        doubtful = not skipped and tag not in ("html", "body", "article", "main") and (
+            tag == "form" or bool(names and _ASIDE.search(names) and _ASIDE.search(_BESIDE.sub(" ", names))))
+        if tag in _BLOCKS or skipped != parent.skipped or doubtful:
             self._flush()
         article = parent.article or tag in ("article", "main")
-        self._open.append(_Element(tag, skipped, article, len(self.blocks), names))
+        self._open.append(_Element(tag, skipped, article, len(self.blocks), names, doubtful, self._articles))
+        self._articles += tag in ("article", "main") and not skipped
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -147,7 +174,7 @@ class Page(HTMLParser):
         for value, first, last in self.subtrees:
             if value in templates:
                 gone.update(range(first, last))
-        kept = [block for i, block in enumerate(self.blocks) if i not in gone]
+        kept = [block for i, block in enumerate(self.blocks) if block[0] and i not in gone]
         in_article = any(article for _, article in kept)
         return "\n\n".join(text for text, article in kept if article or not in_article)
 
@@ -165,7 +192,7 @@ def site_templates(pages: DataFrame) -> DataFrame:
         rows = []
         for page in map(Page, html):
             hashes = {value for value, _, _ in page.subtrees}
-            content = "\n".join(text for text, _ in page.blocks)
+            content = "\n".join(text for text, _ in page.blocks if text)
             rows.append((xxhash.xxh3_64_intdigest(content) - 2 ** 63, sorted(hashes)))
         return pd.DataFrame(rows, columns=["page_key", "hashes"])
 

@@ -33,6 +33,17 @@ def test_a_notice_on_few_pages_of_a_large_host_goes(spark):
     assert {r.text for r in site_templates.extract_main_text(df).collect()} == {f"Story {i}" for i in range(400)}
 
 
+def test_names_discard_only_what_does_not_hold_the_main_text():
+    story = "<p>A long first paragraph.</p><p>And a second one.</p>"
+    aside = "<div class='sidebar'><p>Aside</p></div><form><p>Your name</p></form>"
+    for html in (f"<div class='content has-sidebar'>{story}</div>{aside}", f"<main class='no-sidebar'>{story}</main>",
+                 f"<form id='page'><div>{story}</div>{aside}</form>", f"<div class='widget'>{story}{aside}</div>",
+                 f"<div class='search'><article>{story}</article></div><p>{'Other text. ' * 20}</p>"):
+        assert site_templates.Page(html).main_text(set()) == "A long first paragraph.\n\nAnd a second one.", html
+    menu = "<div class='menu'><ul>" + "<li><a>Entry</a>" * 50 + "</ul></div>"
+    assert site_templates.Page(f"{menu}<div>Short story</div>").main_text(set()) == "Short story"
+
+
 def test_longest_rule_decides(spark):
     urls = ["http://WWW.Example.org/en/12?x", "https://example.org/en/2", "http://org/es/", "http://x.com/de/a#b",
             "http://xcom/de/", "no scheme", None, "http://example.org", "http://example.org/es/\nx"]
