@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import pandas as pd
 import zstandard
@@ -21,9 +22,10 @@ from pyspark.sql import functions as F
 from .tables import read
 
 UNKNOWN = "und"
-#: About this many labelled texts per language are used, and as many characters of each.
+#: So many different labelled texts per language are used, and so many pieces from all over each.
 SAMPLE_TEXTS = 120
-SAMPLE_CHARS = 1000
+PIECES = 5
+PIECE_CHARS = 100
 DICTIONARY_BYTES = 65_536
 BLOCK_BYTES = 1024
 #: A text of at least so many letters is rejected when the second language needs hardly more bytes.
@@ -43,23 +45,30 @@ def letters(text: str | None) -> str:
 def train(labelled: DataFrame) -> dict[str, bytes]:
     """One dictionary per language from ``text`` and ``lang``, the language with the most rows first.
 
-    Rows whose text or language is NULL teach nothing. The sample is drawn by a
-    hash of the text, so equal tables give equal dictionaries.
+    Rows whose text or language is NULL teach nothing. Of each language, the
+    different texts with the smallest hashes are used, so copies do not matter
+    and equal tables give equal dictionaries.
     """
     rows = labelled.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")) \
-        .where("text IS NOT NULL AND lang IS NOT NULL")
-    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+        .where("text IS NOT NULL AND lang IS NOT NULL").withColumn("hash", F.xxhash64("text"))
+    counts = {r["lang"]: r for r in rows.groupBy("lang").agg(
+        F.count("*").alias("n"), F.approx_count_distinct("hash").alias("different")).collect()}
     if not counts:
         return {}
-    scale = 2 ** 40
-    share = F.create_map(*[F.lit(x) for lang, n in sorted(counts.items())
-                           for x in (lang, min(scale, scale * SAMPLE_TEXTS // n))])
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(scale)) < share[F.col("lang")]) \
-        .select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text")).distinct().collect()
-    texts: dict[str, list[str]] = {lang: [] for lang in sorted(counts, key=lambda x: (-counts[x], x))}
-    for row in sorted(sample):
-        texts[row["lang"]].append(letters(row["text"]))
-    return {lang: " ".join(found).encode()[:DICTIONARY_BYTES] for lang, found in texts.items() if any(found)}
+    # Twice as many as needed are drawn, so that the smallest hashes are among them although the count is an estimate.
+    most = F.create_map(*[F.lit(x) for lang, r in sorted(counts.items())
+                          for x in (lang, min(2 ** 63 - 1, 2 ** 65 * SAMPLE_TEXTS // max(1, r["different"]) - 2 ** 63))])
+    step = F.greatest(F.lit(PIECE_CHARS), F.ceil((F.char_length("text") - PIECE_CHARS) / (PIECES - 1)).cast("int"))
+    pieces = F.array(*[F.substring("text", F.lit(1) + i * step, F.lit(PIECE_CHARS)) for i in sorted(range(PIECES), key=lambda i: i % (PIECES - 1))])
+    sample = rows.where(F.col("hash") <= most[F.col("lang")]).select("lang", "hash", pieces.alias("pieces")) \
+        .distinct().collect()
+    texts: dict[str, list[list[str]]] = {lang: [] for lang in sorted(counts, key=lambda x: (-counts[x]["n"], x))}
+    for row in sorted(sample, key=lambda row: (row["hash"], row["pieces"])):
+        if len(texts[row["lang"]]) < SAMPLE_TEXTS:
+            texts[row["lang"]].append([letters(piece) for piece in row["pieces"]])
+    # One piece of every text before the next piece of any, first those from both ends.
+    joined = {lang: " ".join(filter(None, chain.from_iterable(zip(*found)))) for lang, found in texts.items()}
+    return {lang: content.encode()[:DICTIONARY_BYTES] for lang, content in joined.items() if content}
 
 
 class Classifier:

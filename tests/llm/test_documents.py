@@ -96,6 +96,14 @@ def test_language_is_learned_and_odd_texts_are_unknown(spark):
     assert all(0 <= r.score <= 1 for r in found.values())
 
 
+def test_copies_do_not_crowd_out_other_texts_and_late_parts_teach(spark):
+    other = [f"word {t} " + "fill " * 400 + "ending" for t in texts(300, 2)]
+    rows = [(i, "the same copy", "xx", "a") for i in range(20_000)] + [(i, t, "xx", "a") for i, t in enumerate(other)]
+    learned = language_id.train(docs(spark, rows))["xx"].decode()
+    assert sum(" ".join(t.split()[1:6]) in learned for t in other) >= language_id.SAMPLE_TEXTS - 1
+    assert "ending" in learned
+
+
 def test_without_labels_every_language_is_unknown(spark):
     rows = [(1, "some text", None, "a")]
     assert [r.lang_pred for r in language_id.identify_languages(docs(spark, rows)).collect()] == ["und"]
