@@ -4,8 +4,10 @@ Three patterns find assigned passwords and tokens, access keys and long
 hexadecimal strings. A token-efficiency test adds what they miss: a byte-pair
 vocabulary covers words with few tokens, but needs many for random characters.
 A string with fewer than ``RANDOM_RATIO`` characters per token counts as random,
-unless it is a digest of a usual length, a UUID or an identifier made of words
-and numbers.
+unless it is a digest of a usual length or a UUID. Short strings, and those made
+of letters or of what may be words and numbers, have to stay below
+``STRICT_RATIO``, which ordinary long words do not. A path or an assignment that
+is not random as a whole is judged by its parts.
 """
 
 from __future__ import annotations
@@ -29,6 +31,11 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 #: The vocabulary's split pattern.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANDOM_RATIO = 2.0
+STRICT_RATIO = 1.75
+#: Strings from so many characters on are judged by the first ratio.
+LONG = 20
+#: Fewer letters than these tell nothing about words.
+JUDGED_LETTERS = 12
 KINDS = ("assign", "access", "hex", "random")
 
 _ASSIGN = re.compile(
@@ -36,7 +43,8 @@ _ASSIGN = re.compile(
 _ASSIGN_HINTS = ("passw", "secret", "token", "api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
+_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
+_PART = re.compile(r"[^/=]{16,}")
 #: MD5, SHA-1, SHA-256 and SHA-512 digests, and UUIDs.
 _KNOWN = re.compile(r"(?:[0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{64}|[0-9A-Fa-f]{128}"
                     r"|[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12})")
@@ -65,21 +73,37 @@ def known_secrets(text: str) -> list[tuple[int, int, str]]:
     return found + [(m.start(), m.end(), "hex") for m in _HEX.finditer(text)]
 
 
+def is_random(word: str, vocabulary: tiktoken.Encoding) -> bool:
+    """Whether a string needs many tokens for its length."""
+    if _KNOWN.fullmatch(word):
+        return False
+    if re.search("[0-9]", word) and re.search("[A-Za-z]", word) and not _IDENTIFIER.fullmatch(word):
+        ratio = RANDOM_RATIO if len(word) >= LONG else STRICT_RATIO
+        return len(word) < ratio * len(vocabulary.encode_ordinary(word))
+    # Capitals alone cost more tokens than the same words in lower case.
+    runs = [run.lower() if run.isupper() else run for run in re.findall("[A-Za-z]+", word)]
+    letters = sum(map(len, runs))
+    return letters >= JUDGED_LETTERS and letters < STRICT_RATIO * sum(len(vocabulary.encode_ordinary(r)) for r in runs)
+
+
 def random_strings(text: str, known: list[tuple[int, int, str]], vocabulary: tiktoken.Encoding) \
         -> list[tuple[int, int, str]]:
     """Strings outside ``known`` that need many tokens for their length."""
     found = []
     taken = [([s for s, _, k in known if k == kind], [e for _, e, k in known if k == kind]) for kind in KINDS]
-    for match in _CANDIDATE.finditer(text):
-        word = match[0]
-        if word.isalpha() or not re.search("[0-9]", word) or not re.search("[A-Za-z]", word) \
-                or _KNOWN.fullmatch(word) or _IDENTIFIER.fullmatch(word):
-            continue
+
+    def judged(start: int, end: int) -> bool:
         # Matches of one kind do not overlap, so of each kind only the last one that starts before the end counts.
-        if any((at := bisect_left(starts, match.end())) and ends[at - 1] > match.start() for starts, ends in taken):
-            continue
-        if len(word) < RANDOM_RATIO * len(vocabulary.encode_ordinary(word)):
-            found.append((match.start(), match.end(), "random"))
+        if any((at := bisect_left(starts, end)) and ends[at - 1] > start for starts, ends in taken) \
+                or not is_random(text[start:end], vocabulary):
+            return False
+        found.append((start, end, "random"))
+        return True
+
+    for match in _CANDIDATE.finditer(text):
+        if not judged(*match.span()) and ("/" in match[0] or "=" in match[0]):
+            for part in _PART.finditer(text, *match.span()):
+                judged(*part.span())
     return found
 
 

@@ -155,6 +155,19 @@ def test_secrets_are_found_masked_and_digests_left(spark):
     assert row[900].spans == "" and row[900].base_sha256 == row[901].base_sha256
 
 
+def test_random_letters_short_keys_and_keys_in_paths_are_found():
+    # All keys here are made up for the test.
+    vocabulary = secrets_scan.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], secrets_scan.VOCABULARY))
+    path = "/documents/archive/customers/international/reports/"
+    for before, key in (("", "xkqzvbnmwrtpqhgjdkxz"), ("", "xkqzvbnmwrtp-8841920"), ("", "Zx9Kq2Lw8Rt5Vb1N"),
+                        (path, "Zx9Kq2Lw8Rt5Vb1Nm4Pj7")):
+        text = f"see {before}{key} there"
+        spans = secrets_scan.random_strings(text, [], vocabulary)
+        assert [text[start:end] for start, end, _ in spans] == [key]
+    plain = f"internationalization Rechtsschutzversicherung CUSTOMER_ACCOUNT_BALANCE x86_64-linux-gnu {path} 2024-01-01-12-30"
+    assert secrets_scan.random_strings(plain, [], vocabulary) == []
+
+
 def test_a_failed_assignment_swallows_what_it_matched():
     assert secrets_scan.known_secrets("token=token:abcdefghijk") == []
 
