@@ -46,9 +46,10 @@ _ROUNDS = 4000
 class TokenIds(dict):
     """Token ids of words as little-endian 32-bit bytes, kept for words seen lately.
 
-    The vocabulary never joins tokens across white space, nor letters with a
-    full stop or comma after them, so a text's ids are those of its words in
-    turn. Splitting there lets most words of a text be looked up.
+    The vocabulary never joins tokens across white space, nor an ASCII letter or
+    digit with a full stop or comma after it, so a text's ids are those of its
+    words in turn. Splitting there lets most words of a text be looked up. A
+    control string of the vocabulary in a text gets the id that it has there.
     """
 
     limit = 500_000
@@ -59,12 +60,11 @@ class TokenIds(dict):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
 
     def __missing__(self, word: str) -> bytes:
-        if word[-1] in ".," and len(word) > 1 and word[-2].isalnum():
+        if word[-1] in ".," and len(word) > 1 and word[-2].isascii() and word[-2].isalnum():
             value = self[word[:-1]] + self[word[-1]]
-        elif word.isascii() and not word.islower() and word.lower() != word:
+        elif word.isascii() and "<|" not in word and word.lower() != word:
             value = self[word.lower()]
         elif self._plain.fullmatch(word):
             value = np.array([t.id for t in self.tokenizer.model.tokenize(word)], "<u4").tobytes()

@@ -202,7 +202,6 @@ def test_budgets_share_out_what_a_full_source_cannot_take():
 def test_packing_keeps_every_token_without_gaps(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], pack.VOCABULARY)
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     rows = [(i, t, "en", "a") for i, t in enumerate(texts(60, 9, 35))] + ODD[:4]
     rows += [(50_000, "It's À-la-carte, 3.5% <|endoftext|> ''s x́. İ Straße a\x1cb.\x1f" * 30, "en", "a")]
     found = pack.pack_documents(docs(spark, rows), capacity=256).collect()
@@ -221,6 +220,17 @@ def test_packing_keeps_every_token_without_gaps(spark):
     assert max(ends.values()) <= 256
 
 
+def test_token_ids_are_those_of_the_tokenizer():
+    # Made-up strings of letters that normalise to combining marks, odd white space and control strings.
+    path = os.path.join(os.environ["TOKENIZER_DIR"], pack.VOCABULARY)
+    ids, plain, draw = pack.TokenIds(path), Tokenizer.from_file(path), random.Random(1)
+    parts = ["a", "B", "z", "\u0130", "\u00df", "e\u0301", "\u0915\u093c", "\u0915", "\u093c", "\u0301", ".", ",", "'s",
+             "'", " ", " ", "\n", "\u00a0", "\u3000", "\x1c", "\x85", "1", "\u00b2", "_", "-", "<|endoftext|>",
+             "<|ENDOFTEXT|>", "<|startoftext|>", "</w>", "\u4e2d", "\ufb01", "\u03a3", "\u200b", "\ufeff", "\x00", "<|"]
+    for text in ["VAL\u0130.", "\u0939\u0915\u093c.", *("".join(draw.choices(parts, k=9)) for _ in range(3000))]:
+        assert np.frombuffer(ids.of(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_plan_is_close_to_the_least_number_of_sequences():
     draw = np.random.default_rng(2)
     lengths, counts = np.unique(np.clip(draw.lognormal(6, 1, 20_000).astype(int), 1, 4096), return_counts=True)
