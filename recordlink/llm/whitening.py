@@ -32,23 +32,22 @@ LEVELS = 256
 _NOISE = 1e-13
 
 
-def distinct_vectors(vectors: DataFrame, levels: int) -> DataFrame:
-    """Add ``x``, the entries as whole steps of the grid; rows without a usable vector are left out."""
+def grid_vectors(vectors: DataFrame, levels: int) -> tuple[DataFrame, int]:
+    """``vec_id`` and ``x``, the entries as whole steps of the grid, of rows with a usable vector; and the length of all."""
     usable = F.col("embedding").isNotNull() & F.forall(
         "embedding", lambda c: c.isNotNull() & (F.abs(c.cast("double")) < float("inf")))
-    return vectors.where(usable).select("vec_id", F.transform(
-        "embedding", lambda c: F.floor(F.lit(float(levels)) * c.cast("double"))).alias("x"))
+    rows = vectors.where(usable)
+    dims = max(1, rows.agg(F.max(F.size("embedding"))).first()[0] or 0)
+    whole = F.transform("embedding", lambda c: F.floor(F.lit(float(levels)) * c.cast("double")))
+    missing = F.array_repeat(F.lit(0).cast("long"), F.lit(dims) - F.size("embedding"))
+    return rows.select("vec_id", F.concat(whole, missing).alias("x")), dims
 
 
 def _matrices(batches: Iterator[pa.RecordBatch], dims: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Vectors as rows of a matrix, missing last entries as 0, and their weights."""
+    """Vectors as rows of a matrix, and their weights."""
     for batch in batches:
-        column = batch.column(0)
-        sizes = np.diff(column.offsets.to_numpy())
-        values = column.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-        matrix = np.zeros((len(sizes), dims), np.int64)
-        matrix[np.arange(dims) < sizes[:, None]] = values
-        yield matrix, batch.column(1).to_numpy(zero_copy_only=False)
+        yield (batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(-1, dims),
+               batch.column(1).to_numpy(zero_copy_only=False))
 
 
 def weighted_sums(groups: DataFrame, dims: int) -> np.ndarray:
@@ -113,13 +112,10 @@ def whiten(vectors: DataFrame, components: int = COMPONENTS, levels: int = LEVEL
     """
     spark = vectors.sparkSession
     run = Run(spark, "whiten")
-    rows = distinct_vectors(vectors, levels)
+    rows, dims = grid_vectors(vectors, levels)
     weight = F.count("*") if copies_count else F.max(F.lit(1).cast("long"))
     groups = run.saved(rows.groupBy("x").agg(weight.alias("weight")), "groups")
-    size = groups.agg(F.coalesce(F.sum("weight"), F.lit(0)).alias("n"), F.coalesce(F.max(F.size("x")), F.lit(0))).first()
-    total, dims = size
-    if not total * dims:
-        total, dims = max(1, total), 1
+    total = max(1, groups.agg(F.sum("weight")).first()[0] or 0)
     sums = weighted_sums(groups, dims)
     mean = np.array([float(s) / total for s in sums])
     matrix = covariance(groups, mean, total)

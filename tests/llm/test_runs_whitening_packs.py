@@ -92,7 +92,7 @@ def test_vectors_without_variance_and_of_other_lengths(spark):
     assert [(r.vec_id, r.component, r.whitened) for r in found([None, []])] == [(1, 1, 0)]
     assert [(r.whitened, r.explained, int(r.deviation)) for r in found([[1.0, 2.0]] * 2)] == [(0, 0, 0)] * 4
     short = found([[1.0], [1.0, 0.0], [2.0, 0.0]])
-    assert {r.vec_id: round(r.whitened, 6) for r in short if r.component == 1} in ({0: -1, 1: -1, 2: 1}, {0: 1, 1: 1, 2: -1})
+    assert {r.vec_id: round(r.whitened, 6) for r in short if r.component == 1} == {0: -1, 1: -1, 2: 1}
 
 
 def test_packs_are_full_and_hold_every_token(spark):
