@@ -12,7 +12,9 @@ from ..operators.profile import inventory
 from ..sources.sinks import JdbcTarget, ParquetTarget, finish_publish, publish, stage
 from ..sources.tables import Catalog
 from ..workspace import new_run_folder
-from .enrich import apply_winners, contact_primary_location, location_candidates, staged_winners, unchanged, with_winner
+from .enrich import (
+    apply_winners, contact_primary_location, first_element_text, location_candidates, staged_winners, unchanged,
+    with_winner)
 from .linking import linked_profile_count
 
 log = logging.getLogger(__name__)
@@ -86,7 +88,7 @@ def sync_contacts(mapping: DataFrame, target: ParquetTarget | JdbcTarget, profil
 
     staged = stage(location_candidates(docs).select(
         F.col("userName").alias("social_profile_user_name"), "pos", F.col("_id").alias("doc_id"), "updatedAt",
-        *LOCATION_COLUMNS), f"{run_folder}/staging")
+        *LOCATION_COLUMNS, first_element_text()), f"{run_folder}/staging")
     winners = stage(staged_winners(staged), f"{run_folder}/winners")
     metrics["staged_rows"], metrics["staged_names"] = staged.count(), winners.count()
     matched = F.col("_w").isNotNull()

@@ -240,6 +240,14 @@ def enrichment_coverage_by_network_job(spark: SparkSession, root: str) -> DataFr
 
 # --- staged updates with a durable copy -------------------------------------------
 
+def first_element_text() -> Column:
+    """The whole location text beside a document's first element, NULL beside the others.
+
+    It decides between copies of one document. A name's winner is always a first element.
+    """
+    return F.when(F.col("pos") == 0, F.col("location")).alias("location")
+
+
 def staging_rows(bridge: DataFrame, docs: DataFrame, per_name: bool = False) -> DataFrame:
     """Candidate rows for staging: each exactly matching location element.
 
@@ -247,7 +255,8 @@ def staging_rows(bridge: DataFrame, docs: DataFrame, per_name: bool = False) ->
     candidate rows per bridge row holds them. With ``per_name`` the bridge
     side is first reduced to its distinct user names, so each element is
     staged once per name: enough to choose a name's winner, and linear in the
-    elements even when one name sits on a large share of the bridge rows.
+    elements even when one name sits on a large share of the bridge rows. These
+    rows also have the ``location`` text that ``staged_winners`` needs.
     """
     elements = location_elements(docs.where(F.col("userName").isNotNull()),
                                  ["userName", "_id", "updatedAt", "location"])
@@ -256,17 +265,12 @@ def staging_rows(bridge: DataFrame, docs: DataFrame, per_name: bool = False) ->
         b = b.distinct()
     j = b.join(elements, b["social_profile_user_name"] == elements["userName"], "inner")
     return j.select("social_profile_user_name", "pos", F.col("_id").alias("doc_id"), "updatedAt",
-                    *LOCATION_COLUMNS)
+                    *LOCATION_COLUMNS, *([first_element_text()] if per_name else []))
 
 
 def staged_winners(staged: DataFrame) -> DataFrame:
-    """Winning staged row per user name, in the shape ``apply_winners`` expects.
-
-    The staged rows no longer carry the location text; rows tied on
-    position, document and time come from copies of one document and hold
-    the same values, so the choice among them does not change the result.
-    """
-    order = [F.col("pos"), F.col("doc_id"), descending("updatedAt")]
+    """Winning row per user name of those staged per name, in the shape ``apply_winners`` expects."""
+    order = [F.col("pos"), F.col("doc_id"), descending("updatedAt"), F.col("location")]
     w = first_per_key(staged, ["social_profile_user_name"], order, LOCATION_COLUMNS)
     return w.withColumnRenamed("social_profile_user_name", "userName")
 

@@ -6,14 +6,11 @@ and which locations a bridge row had after each change event.
 
 from __future__ import annotations
 
-import heapq
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.location import ELEMENT_FIELDS, LOCATION_COLUMNS, parse_location_array
+from ..operators.timeline import latest_before, least_at_each_position, number_in_order
 from ..operators.update import first_per_key
 from ..sources.sinks import JdbcTarget, ParquetTarget, finish_publish, publish, stage
 from ..sources.tables import Catalog
@@ -163,38 +160,27 @@ def name_locations(events: DataFrame) -> DataFrame:
                          .alias("s")).select("s.name", "cluster_time", "resume_token", "doc_id", "s.location")
 
 
-def winner_changes(locations: DataFrame) -> DataFrame:
+def winner_changes(locations: DataFrame, run: str) -> DataFrame:
     """Per name, each event that changes its winning location: ``old`` and ``new``, NULL for none.
 
     The winner comes from the document changed last, then the one with the
-    smallest id. Rows stream through the task in event order; it remembers only
-    the documents that now have the current name.
+    smallest id. A document's location holds from one event to the document's
+    next one under that name. Events are numbered per name, so each winner is
+    found among the spans that cover its event, and no task follows a whole name.
     """
-    def follow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        name, held, heap, winner = None, {}, [], None
-        for batch in batches:
-            found = []
-            for row in batch.itertuples(index=False):
-                if row.name != name:
-                    name, held, heap, winner = row.name, {}, [], None
-                if row.values is None:
-                    held.pop(row.doc_id, None)
-                else:
-                    held[row.doc_id] = (row.micros, tuple(row.values))
-                    heapq.heappush(heap, (-row.micros, row.doc_id))
-                while heap and held.get(heap[0][1], (None,))[0] != -heap[0][0]:
-                    heapq.heappop(heap)
-                best = held[heap[0][1]][1] if heap else None
-                if best != winner:
-                    found.append((name, row.micros, row.resume_token, winner, best))
-                    winner = best
-            yield pd.DataFrame(found, columns=["name", "micros", "resume_token", "old", "new"])
-
-    rows = locations.select("name", F.unix_micros("cluster_time").alias("micros"), "resume_token", "doc_id",
-                            F.when(F.col("location").isNotNull(), F.array(*[
-                                F.col(f"location.{c}") for c in LOCATION_COLUMNS])).alias("values"))
-    return rows.repartition("name").sortWithinPartitions("name", "micros", "resume_token") \
-        .mapInPandas(follow, "name string, micros long, resume_token string, old array<string>, new array<string>")
+    events = stage(locations.select("name", F.unix_micros("cluster_time").alias("micros"), "resume_token", "doc_id",
+                                    "location"), f"{run}/locations")
+    events = stage(number_in_order(events, ["name"], "micros", ["resume_token"], "position", "size"), f"{run}/numbered")
+    next_event = F.lead("position").over(Window.partitionBy("name", "doc_id").orderBy("position"))
+    spans = events.withColumn("past", F.coalesce(next_event, F.col("size"))).where("location IS NOT NULL") \
+        .select("name", F.col("position").alias("first"), "past", "size",
+                F.struct((-F.col("micros")).alias("latest"), "doc_id", "location").alias("winner"))
+    winners = stage(least_at_each_position(spans, events, "name", "winner")
+                    .select("name", "position", "winner.location"), f"{run}/winners")
+    before = winners.select("name", (F.col("position") + 1).alias("position"), F.col("location").alias("old"))
+    return events.drop("location").join(winners.withColumnRenamed("location", "new"), ["name", "position"], "left") \
+        .join(before, ["name", "position"], "left").where(~F.col("old").eqNullSafe(F.col("new"))) \
+        .select("name", "micros", "resume_token", "old", "new")
 
 
 def bridge_location_history(bridge: DataFrame, changes: DataFrame) -> DataFrame:
@@ -205,22 +191,51 @@ def bridge_location_history(bridge: DataFrame, changes: DataFrame) -> DataFrame:
     """
     run = new_run_folder(bridge.sparkSession, "bridge_location_history")
     names = bridge.select(F.col("social_profile_user_name").alias("name")).where("name IS NOT NULL").distinct()
-    changed = stage(winner_changes(name_locations(distinct_events(changes)).join(names, "name", "left_semi")),
-                    f"{run}/winners")
+    changed = stage(winner_changes(name_locations(distinct_events(changes)).join(names, "name", "left_semi"), run),
+                    f"{run}/changes")
 
     def values(side: str) -> list[Column]:
-        return [F.when(F.col(side).isNotNull(), F.get(F.col(side), F.lit(i))).otherwise(F.col(c)).alias(f"{side}_{c}")
-                for i, c in enumerate(LOCATION_COLUMNS)]
-
-    rows = bridge.join(changed, F.col("social_profile_user_name") == F.col("name")) \
-        .select("id", "micros", "resume_token", *values("old"), *values("new")).where(~_same_location("old_", "new_"))
-    order = Window.partitionBy("id").orderBy("micros", "resume_token")
-    return rows.select(
-        "id", F.row_number().over(order).cast("bigint").alias("change_no"), "resume_token",
+        return [F.when(F.col(side).isNotNull(), F.col(side).getField(c)).otherwise(F.col(c)).alias(f"{side}_{c}")
+                for c in LOCATION_COLUMNS]
+
+    rows = stage(bridge.join(changed, F.col("social_profile_user_name") == F.col("name"))
+                 .select("id", "micros", "resume_token", *values("old"), *values("new"))
+                 .where(~_same_location("old_", "new_")), f"{run}/rows")
+    return number_in_order(rows, ["id"], "micros", ["resume_token"], "position").select(
+        "id", (F.col("position") + 1).alias("change_no"), "resume_token",
         F.timestamp_micros("micros").alias("changed_at"),
         *[f"{side}_{c}" for c in LOCATION_COLUMNS for side in ("old", "new")])
 
 
+def location_at_mapping_time(mapping: DataFrame, bridge: DataFrame, changes: DataFrame) -> DataFrame:
+    """The location that each mapping row's contact had when the mapping was created.
+
+    One row per mapping row and bridge row of its enriched contact:
+    ``mapping_id``, ``bridge_id``, the bridge row's location at ``created_at``,
+    and ``change_no``, the change in its history that set it (0: none yet, so
+    the row's own values). Without a ``created_at`` all of these are NULL. A
+    mapping row whose contact has no bridge row has one row of NULLs.
+    """
+    run = new_run_folder(bridge.sparkSession, "location_at_mapping_time")
+    history = stage(bridge_location_history(bridge, changes).select(
+        F.col("id").alias("bridge_id"), F.unix_micros("changed_at").alias("micros"), "change_no",
+        F.struct(F.col("change_no"), *[F.col(f"new_{c}").alias(c) for c in LOCATION_COLUMNS]).alias("then")),
+        f"{run}/history")
+    own = F.struct(F.lit(0).cast("bigint").alias("change_no"), *LOCATION_COLUMNS)
+    rows = bridge.select(F.col("id").alias("bridge_id"), "enriched_contact_id", own.alias("own"))
+    pairs = stage(mapping.select(F.col("id").alias("mapping_id"), "enriched_contact_id",
+                                 F.unix_micros("created_at").alias("micros"))
+                  .join(rows, "enriched_contact_id", "left").drop("enriched_contact_id"), f"{run}/pairs")
+    state = F.when(F.col("micros").isNotNull(), F.coalesce("then", "own"))
+    return latest_before(pairs, history, "bridge_id", "micros", "change_no", "then") \
+        .withColumn("state", state).select("mapping_id", "bridge_id", "state.*")
+
+
+def location_at_mapping_time_job(spark: SparkSession, root: str) -> DataFrame:
+    cat = Catalog(spark, root)
+    return location_at_mapping_time(cat.contact_mapping(), cat.contact_social_profile(), cat.profile_changes())
+
+
 def bridge_location_history_job(spark: SparkSession, root: str) -> DataFrame:
     cat = Catalog(spark, root)
     return bridge_location_history(cat.contact_social_profile(), cat.profile_changes())

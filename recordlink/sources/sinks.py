@@ -12,13 +12,14 @@ and an incomplete copy means that the target was not touched yet.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..workspace import committed, exists, mark
+from .tables import read_jdbc_table
 
 
 class PublishError(RuntimeError):
@@ -31,14 +32,21 @@ class PublishError(RuntimeError):
 
 @dataclass(frozen=True)
 class JdbcTarget:
-    """A database table reached through Spark's JDBC source."""
+    """A database table reached through Spark's JDBC source.
+
+    ``slices`` has the options of ``read_jdbc_table`` that split a read over
+    tasks: ``partition_column``, ``lower_bound``, ``upper_bound`` and
+    ``num_partitions``. Without them one task reads the whole table. Bounds may
+    be out of date, since the outer slices have no end.
+    """
 
     url: str
     table: str
     properties: dict
+    slices: dict = field(default_factory=dict)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.jdbc(self.url, self.table, properties=self.properties)
+        return read_jdbc_table(spark, self.url, self.table, properties=self.properties, **self.slices)
 
     def replace(self, df: DataFrame) -> None:
         # truncate keeps the table definition (types, constraints, grants).

@@ -15,6 +15,7 @@ import pytest
 
 from recordlink.plans import contacts, documents, enrich, lifecycle, linking, publishing, quality
 from recordlink.plans import sql as reference
+from recordlink.sources import schemas
 from recordlink.sources.sinks import ParquetTarget
 from recordlink.sources.tables import Catalog
 
@@ -117,6 +118,19 @@ def test_staged_update_matches_reference_sql(spark, odd, tmp_path, clear):
     check(spark, odd, name, again)
 
 
+def test_copies_of_a_document_that_differ_in_location_stage_the_same_winner(spark, tmp_path):
+    # The smallest text wins, although its city is not the smallest.
+    texts = ['[{"city": "A"}]', '[{"city": "B"}]', '[{"aaa": 1, "city": "C"}]']
+    docs = spark.createDataFrame([("a", 1, "ann", t, None, None, None, dt.datetime(2026, 1, 1)) for t in texts],
+                                 schemas.CONTACT_PROFILES)
+    bridge = spark.createDataFrame([(7, None, None, "ann", None, None, None, None, None)],
+                                   schemas.CONTACT_SOCIAL_PROFILE)
+    target = ParquetTarget(str(tmp_path / "bridge"))
+    bridge.write.parquet(target.path)
+    out = enrich.staged_location_update(target, docs, str(tmp_path / "run"))
+    assert [r.city for r in out.collect()] == [r.city for r in enrich.keyed_location_update(bridge, docs).collect()] == ["C"]
+
+
 def test_resume_after_partial_staging(spark, odd, tmp_path):
     target = ParquetTarget(str(tmp_path / "bridge"))
     Catalog(spark, odd).contact_social_profile().write.parquet(target.path)

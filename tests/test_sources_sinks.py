@@ -132,3 +132,20 @@ def test_shuffle_partitions_follow_input_size():
     assert shuffle_partitions_for(0) == 200
     assert shuffle_partitions_for(100 * 2**40) == 409600
     assert shuffle_partitions_for(10 * 2**30, partition_bytes=2**30, minimum=1) == 10
+
+
+def test_a_database_target_is_read_in_slices(monkeypatch):
+    seen = {}
+
+    class Reader:
+        def jdbc(self, url, table, **options):
+            seen.update(options, table=table)
+
+    class Session:
+        read = Reader()
+
+    slices = {"partition_column": "id", "lower_bound": 0, "upper_bound": 300, "num_partitions": 3}
+    JdbcTarget("jdbc:postgresql://db/contacts", "bridge", {"user": "u"}, slices).read(Session())
+    assert len(seen["predicates"]) == 4 and seen["properties"] == {"user": "u"}  # three slices and the NULLs
+    JdbcTarget("jdbc:postgresql://db/contacts", "whole", {}).read(Session())
+    assert seen["table"] == "whole"
