@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.names import name_key, trimmed_name_key
+from ..operators.similar import similar_pairs
 from ..sources.sinks import stage
 from ..sources.tables import Catalog
 from ..workspace import new_run_folder
@@ -81,3 +82,31 @@ def partner_profile_matching(partners: DataFrame, profiles: DataFrame) -> DataFr
 def partner_profile_matching_job(spark: SparkSession, root: str) -> DataFrame:
     cat = Catalog(spark, root)
     return partner_profile_matching(cat.partner_profiles(), cat.social_profile())
+
+
+# --- names that are spelled alike ---------------------------------------------------
+
+def similar_display_names(profiles: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Pairs of different display names that share many runs of three characters.
+
+    People use one name in several spellings, so these are candidates for
+    profiles of one person whose user names differ. Case and surrounding white
+    space don't count, and names of fewer than three characters are left out.
+    Returns ``name_a``, ``name_b``, ``similarity`` and the number of profiles with
+    each name. A long name or one that very many profiles share costs no more than
+    others, since names are compared once per spelling.
+    """
+    run = new_run_folder(profiles.sparkSession, "similar_display_names")
+    name = F.col("name")
+    names = stage(profiles.select(trimmed_name_key("display_name").alias("name")).where(F.char_length(name) >= 3)
+                  .groupBy("name").agg(F.count(F.lit(1)).alias("profiles")), f"{run}/names")
+    parts = F.array_distinct(F.transform(F.sequence(F.lit(1), F.char_length(name) - 2),
+                                         lambda i: F.substring(name, i, F.lit(3))))
+    pairs = stage(similar_pairs(names.select(name.alias("id"), parts.alias("elements")), threshold, run), f"{run}/pairs")
+    for side in "ab":
+        pairs = pairs.join(names.select(name.alias(side), F.col("profiles").alias(f"profiles_{side}")), side)
+    return pairs.select(F.col("a").alias("name_a"), F.col("b").alias("name_b"), "similarity", "profiles_a", "profiles_b")
+
+
+def similar_display_names_job(spark: SparkSession, root: str) -> DataFrame:
+    return similar_display_names(Catalog(spark, root).social_profile())

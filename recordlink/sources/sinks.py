@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,6 +73,43 @@ class ParquetTarget:
         df.write.mode("append").parquet(self.path)
 
 
+@dataclass(frozen=True)
+class BucketedTarget:
+    """A Parquet table in hash buckets of ``column``, of which only some are read or replaced.
+
+    An update by that column touches the buckets of its keys, so the bytes that
+    it reads and writes follow the number of keys, not the size of the table.
+    """
+
+    path: str
+    column: str
+    buckets: int = 64
+
+    @property
+    def _folder(self) -> str:
+        return f"{self.column}_bucket"
+
+    def bucket(self, key: Column) -> Column:
+        """The bucket that rows with this key are in."""
+        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
+
+    def buckets_of(self, keys: DataFrame) -> list[int]:
+        """Buckets of the first column of ``keys``; at most as many as the table has."""
+        return sorted(r[0] for r in keys.select(self.bucket(F.col(keys.columns[0]))).distinct().collect())
+
+    def read(self, spark: SparkSession, only: list[int] | None = None) -> DataFrame:
+        """The whole table, or the buckets ``only``."""
+        rows = spark.read.parquet(self.path)
+        return (rows if only is None else rows.where(F.col(self._folder).isin(only))).drop(self._folder)
+
+    def replace(self, df: DataFrame) -> None:
+        """Replace the buckets that occur in ``df``, which must have all of their rows; others stay."""
+        df.withColumn(self._folder, self.bucket(F.col(self.column))).hint("rebalance", self._folder) \
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy(self._folder).parquet(self.path)
+        mark(df.sparkSession, f"{self.path}/_SUCCESS")  # Spark leaves none in this mode
+
+
 def append_rows(df: DataFrame, target: ParquetTarget | JdbcTarget) -> None:
     """Append rows, creating the table when it does not exist yet."""
     target.append(df)
@@ -93,7 +130,7 @@ _PUBLISHED = "_published"
 _FOLDER_CHARS = 50
 
 
-def finish_publish(spark: SparkSession, target: ParquetTarget | JdbcTarget, staging: str) -> bool:
+def finish_publish(spark: SparkSession, target: ParquetTarget | JdbcTarget | BucketedTarget, staging: str) -> bool:
     """Complete a publish that stopped while it replaced ``target``.
 
     Returns False, without touching the target, when ``staging`` holds no
@@ -107,7 +144,7 @@ def finish_publish(spark: SparkSession, target: ParquetTarget | JdbcTarget, stag
     return True
 
 
-def publish(df: DataFrame, target: ParquetTarget | JdbcTarget, staging: str) -> DataFrame:
+def publish(df: DataFrame, target: ParquetTarget | JdbcTarget | BucketedTarget, staging: str) -> DataFrame:
     """Replace ``target`` with ``df`` through the staging folder ``staging``.
 
     The result is fully materialised in staging before the target is touched,

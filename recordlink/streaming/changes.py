@@ -47,7 +47,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.location import LOCATION_COLUMNS, location_elements
 from ..operators.update import descending, first_per_key, keyed_update
 from ..sources import schemas
-from ..sources.sinks import ParquetTarget, publish, stage
+from ..sources.sinks import BucketedTarget, ParquetTarget, finish_publish, publish, stage
 from ..workspace import committed, exists, new_run_folder, remove_own_folder
 
 HOUR_MICROS = 3_600_000_000
@@ -518,32 +518,38 @@ def refresh_names(previous: DataFrame, base: DataFrame, documents: DataFrame, na
     return with_name(previous, "left_anti").unionByName(recomputed)
 
 
-def stream_location_upsert(feed: DataFrame, bridge: DataFrame, target: ParquetTarget, work: str,
+def stream_location_upsert(feed: DataFrame, bridge: DataFrame, target: BucketedTarget, work: str,
                            after_batch: Callable[[int], None] | None = None) -> DataFrame:
     """Keep the bridge table's locations current from the change feed.
 
-    The target starts as the original bridge rows. After every micro-batch
-    only the user names the batch touched are recomputed (``refresh_names``),
-    so the location text of unchanged documents is never parsed again, and
-    the target is republished through a staging copy, consistent after each
-    batch. Rows whose name lost its winner (document deleted or renamed)
-    return to their original values. ``after_batch`` is called with the
-    batch id once the target of that batch is published.
+    The target starts as the original bridge rows, in buckets of the user name.
+    After every micro-batch only the user names the batch touched are recomputed
+    (``refresh_names``), so the location text of unchanged documents is never
+    parsed again, and only the buckets of these names are read, written and
+    replaced, through a staging copy. Rows whose name lost its winner (document
+    deleted or renamed) return to their original values. A run that stopped while
+    it replaced buckets completes that when the batch is repeated.
+    ``after_batch`` is called with the batch id once the target of that batch is
+    published.
     """
     spark = feed.sparkSession
     sink = f"{work}/documents"
-    base = bridge.select("id", "social_profile_user_name", *LOCATION_COLUMNS)
-    if not committed(spark, target.path):
-        # New, or stopped while it was replaced: start from all documents known so far.
-        # The target is not read by this result, so no staging copy is needed.
-        target.replace(full_recompute(base, current_documents(spark, sink)))
+    original = BucketedTarget(f"{work}/original", target.column, target.buckets)
+    if not committed(spark, original.path):
+        original.replace(bridge.select("id", "social_profile_user_name", *LOCATION_COLUMNS))
+    if not committed(spark, target.path):  # new: start from all documents known so far
+        target.replace(full_recompute(original.read(spark), current_documents(spark, sink)))
 
     def republish(batch_id: int) -> None:
-        log = read_batches(spark, sink, STATE_SCHEMA)
-        updated = refresh_names(target.read(spark), base, latest_per_key(log, ["doc_id"]),
-                                affected_names(log, batch_id))
         staging = f"{work}/staging/batch_id={batch_id}"
-        publish(updated, target, staging)
+        if not finish_publish(spark, target, staging):
+            log = read_batches(spark, sink, STATE_SCHEMA)
+            names = stage(affected_names(log, batch_id), f"{staging}-names")
+            touched = target.buckets_of(names)
+            if touched:
+                publish(refresh_names(target.read(spark, touched), original.read(spark, touched),
+                                      latest_per_key(log, ["doc_id"]), names), target, staging)
+            remove_own_folder(spark, f"{staging}-names")
         remove_own_folder(spark, staging)
         if after_batch is not None:
             after_batch(batch_id)
@@ -571,7 +577,7 @@ CONSISTENCY_SCHEMA = T.StructType([
 ])
 
 
-def stream_bridge_consistency_check(feed: DataFrame, bridge: DataFrame, target: ParquetTarget,
+def stream_bridge_consistency_check(feed: DataFrame, bridge: DataFrame, target: BucketedTarget,
                                     work: str) -> DataFrame:
     """Keep the bridge locations current and check every batch against a full recompute.
 
@@ -599,12 +605,13 @@ def stream_bridge_consistency_check_job(spark: SparkSession, root: str) -> DataF
     work = new_run_folder(spark, "stream_bridge_consistency_check")
     bridge = Catalog(spark, root).contact_social_profile()
     return stream_bridge_consistency_check(feed_of_tables(spark, root), bridge,
-                                           ParquetTarget(f"{work}/target"), work)
+                                           BucketedTarget(f"{work}/target", "social_profile_user_name"), work)
 
 
 def stream_location_upsert_job(spark: SparkSession, root: str) -> DataFrame:
     from ..sources.tables import Catalog
     work = new_run_folder(spark, "stream_location_upsert")
     bridge = Catalog(spark, root).contact_social_profile()
-    return stream_location_upsert(feed_of_tables(spark, root), bridge, ParquetTarget(f"{work}/target"), work)
+    return stream_location_upsert(feed_of_tables(spark, root), bridge,
+                                  BucketedTarget(f"{work}/target", "social_profile_user_name"), work)
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from recordlink.plans.documents import document_latest_version
-from recordlink.sources.sinks import ParquetTarget
+from recordlink.sources.sinks import BucketedTarget
 from recordlink.sources.tables import Catalog
 from recordlink.streaming import changes
 
@@ -85,7 +85,7 @@ def test_collection_upsert_over_batches(spark, sf01, landed01, tmp_path):
 
 def test_bridge_upsert_over_batches(spark, sf01, landed01, tmp_path):
     bridge = Catalog(spark, sf01).contact_social_profile()
-    out = changes.stream_location_upsert(feed(spark, landed01), bridge, ParquetTarget(str(tmp_path / "t")),
+    out = changes.stream_location_upsert(feed(spark, landed01), bridge, bucketed(tmp_path),
                                          str(tmp_path))
     check(spark, sf01, "bridge_locations_from_changes", out)
 
@@ -102,7 +102,7 @@ def test_jobs_take_each_event_from_its_earliest_delivery(spark, odd, landed, tmp
     check(spark, odd, "change_event_bridge_pairs",
           changes.stream_enrich_with_bridge(feed(spark, landed), bridge, str(tmp_path / "pairs")))
     check(spark, odd, "bridge_locations_from_changes",
-          changes.stream_location_upsert(feed(spark, landed), bridge, ParquetTarget(str(tmp_path / "t")),
+          changes.stream_location_upsert(feed(spark, landed), bridge, bucketed(tmp_path),
                                          str(tmp_path / "upsert")))
 
 
@@ -127,6 +127,10 @@ def test_restart_from_checkpoint_emits_each_event_once(spark, odd, landed, tmp_p
     check(spark, odd, "change_events_first_delivery", changes.read_dedup_sink(spark, sink))
 
 
+def bucketed(folder):
+    return BucketedTarget(str(folder / "t"), "social_profile_user_name", 16)
+
+
 def _ts(h, m=0):
     return dt.datetime(2026, 1, 1, h, m)
 
@@ -190,7 +194,7 @@ def test_incremental_bridge_upsert_equals_full_recompute_after_every_batch(spark
     cuts = full.select(micros.alias("t")).approxQuantile("t", [0.25, 0.5, 0.75], 0.001)
     edges = [None, *cuts, None]
     bridge = Catalog(spark, odd).contact_social_profile()
-    target, work = ParquetTarget(str(tmp_path / "t")), str(tmp_path / "w")
+    target, work = bucketed(tmp_path), str(tmp_path / "w")
     for i in range(4):
         part = full
         if edges[i] is not None:
@@ -234,3 +238,45 @@ def test_rename_refreshes_old_and_new_names_only(spark):
     out = changes.refresh_names(previous, base, documents, changes.affected_names(log, 1))
     got = {r.id: r.city for r in out.collect()}
     assert got == {1: "a0", 2: "B", 3: "A"}
+
+
+def test_a_batch_rewrites_only_the_buckets_of_its_names(spark, tmp_path):
+    # Made-up bridge rows and change events; each list is one arriving file.
+    schema = "resume_token string, op string, doc_id string, userName string, location string, " \
+             "cluster_time timestamp, received_at timestamp"
+    bridge = spark.createDataFrame([(i, f"user{i % 150}", "old", None, None, None) for i in range(300)],
+                                   "id long, social_profile_user_name string, city string, country string, "
+                                   "state string, original_location string")
+    files = [[("t1", "insert", "d1", "user1", '[{"city":"A"}]', _ts(1), _ts(1))],
+             [("t2", "insert", "d2", "user2", '[{"city":"B"}]', _ts(2), _ts(2)),
+              ("t3", "delete", "d9", None, None, _ts(2), _ts(2))]]
+    target = bucketed(tmp_path)
+
+    def written():
+        return {str(f.relative_to(target.path)) for f in (tmp_path / "t").rglob("part-*.parquet")}
+
+    versions = []
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(tmp_path / "in" / f"s{i}"))
+        src = changes.read_change_feed(spark, str(tmp_path / "in" / "*"))
+        changes.stream_location_upsert(src, bridge, target, str(tmp_path / "w"))
+        versions.append(written())
+    new = versions[1] - versions[0]
+    assert len(new) == 1 and len(versions[1]) == len(versions[0]) > 10
+    rows = {r.id: r.city for r in target.read(spark).collect()}
+    assert rows == {i: {1: "A", 2: "B"}.get(i % 150, "old") for i in range(300)}
+
+
+def test_an_interrupted_replacement_of_buckets_is_completed(spark, tmp_path):
+    from recordlink.sources.sinks import finish_publish, stage
+    rows = spark.createDataFrame([(i, f"n{i}") for i in range(40)], "id long, social_profile_user_name string")
+    target = bucketed(tmp_path)
+    target.replace(rows)
+    touched = target.buckets_of(rows.where("id < 3").select("social_profile_user_name"))
+    update = stage(target.read(spark, touched).withColumn("id", F.col("id") + 100), str(tmp_path / "staging"))
+    for folder in touched[:1]:  # the run stopped after a bucket was removed
+        for f in (tmp_path / "t" / f"social_profile_user_name_bucket={folder}").iterdir():
+            f.unlink()
+    assert finish_publish(spark, target, str(tmp_path / "staging"))
+    moved = {r.id - 100 for r in update.collect()}
+    assert {r.id for r in target.read(spark).collect()} == {i + 100 if i in moved else i for i in range(40)}
