@@ -10,8 +10,18 @@ page count once, so that a repeated article is not taken for a template.
 Sites with few pages have nothing to count. There, and for elements that differ
 from page to page, the names of HTML decide: navigation, scripts and the like
 are never main text. Forms and elements with a telling class are not either,
-unless they are or hold an article or most of the page's running text. Inside an article, paragraphs and headings stay even
-if other pages repeat them.
+unless they are or hold an article or most of the page's running text.
+
+Recurring is not enough, since articles repeat each other too: "Serves 4", an
+ingredient, a table cell. What recurs is deleted according to what it is:
+
+* A paragraph, heading, list item or cell stays. It only goes with a larger
+  element around it.
+* A box of several blocks goes; inside an article only if it has a link.
+* An element that is mostly links goes.
+* A piece of text straight in a ``div`` goes if the page otherwise writes
+  paragraphs, or if it is above or below all that is the page's own, outside the
+  article. A list or table goes only in the latter case.
 """
 
 from __future__ import annotations
@@ -40,7 +50,11 @@ _BLOCKS = frozenset(
     "tfoot th thead tr ul".split())
 #: Blocks that end an open paragraph.
 _ENDS_PARAGRAPH = _BLOCKS - frozenset("body html td th tr tbody thead tfoot caption legend summary".split())
-_PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre dd dt dl figcaption td th tr tbody thead tfoot table".split())
+#: Elements that go only with a larger one around them, unless they are mostly links.
+_PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre dd dt li figcaption caption td th tr tbody thead tfoot".split())
+_LISTS = frozenset("ul ol dl table".split())
+#: Where a recurring element is deleted: anywhere, where it is unlike the other text or at an edge, or at an edge.
+ANYWHERE, UNLIKE, EDGE = range(3)
 _NEVER_TEXT = frozenset(
     "head title script style noscript template svg math iframe object nav footer aside button select "
     "option textarea dialog menu canvas audio video map".split())
@@ -59,13 +73,15 @@ _CLOSES_WITHIN = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr":
 
 
 class _Element:
-    __slots__ = ("article", "articles", "digest", "doubtful", "first", "skipped", "tag")
+    __slots__ = ("article", "articles", "chars", "digest", "doubtful", "first", "linked", "skipped", "tag")
 
     def __init__(self, tag: str, skipped: bool, article: bool, first: int, names: str, doubtful: bool = False,
-                 articles: int = 0):
+                 articles: int = 0, chars: int = 0, linked: int = 0):
         self.tag, self.skipped, self.article, self.first = tag, skipped, article, first
         #: Whether its name speaks against it, and how many articles began before it.
         self.doubtful, self.articles = doubtful, articles
+        #: Characters of the page before it, and those of them in links.
+        self.chars, self.linked = chars, linked
         self.digest = xxhash.xxh3_64(f"{tag} {names}")
 
 
@@ -74,14 +90,17 @@ class Page(HTMLParser):
 
     ``blocks`` has the text of each block and whether it is inside an article;
     ``subtrees`` has hash, first and last block of each element that may be a
-    template. Elements that are not main text count as subtrees but leave no
+    template, and where it is deleted if it recurs. Elements that are not main text count as subtrees but leave no
     blocks, or empty ones.
     """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, bool]] = []
-        self.subtrees: list[tuple[int, int, int]] = []
+        self.subtrees: list[tuple[int, int, int, int]] = []
+        #: Whether each block is a paragraph, heading or the like.
+        self._prose: list[bool] = []
+        self._chars = self._linked = self._links = 0
         self._open: list[_Element] = [_Element("", False, False, 0, "")]
         self._text: list[str] = []
         self._articles = 0
@@ -115,18 +134,36 @@ class Page(HTMLParser):
             if not top.skipped:
                 self.blocks.append((text, top.article))
                 self._running.append(0 if any(e.tag == "li" for e in self._open[-3:]) else len(text))
+                self._prose.append(any(e.tag in _PROSE for e in self._open[-3:]))
 
     def _end(self) -> None:
         if self._open[-1].tag in _BLOCKS or self._open[-1].skipped or self._open[-1].doubtful:
             self._flush()
         done = self._open.pop()
+        self._links -= done.tag == "a"
         if done.doubtful and done.articles == self._articles and done.first < len(self.blocks):
             self._doubtful.append((done.first, len(self.blocks)))
         if done.tag in _BLOCKS:
             value = done.digest.intdigest()
             self._open[-1].digest.update(value.to_bytes(8, "little"))
-            if done.tag not in ("html", "body", "article", "main") and not (done.article and done.tag in _PROSE):
-                self.subtrees.append((value - 2 ** 63, done.first, len(self.blocks)))
+            where = self._deleted_where(done)
+            if where is not None:
+                self.subtrees.append((value - 2 ** 63, done.first, len(self.blocks), where))
+
+    def _deleted_where(self, done: _Element) -> int | None:
+        """Where a finished element is deleted if it recurs, None for nowhere."""
+        if done.tag in ("html", "body", "article", "main"):
+            return None
+        linked = self._linked - done.linked
+        if 2 * linked > self._chars - done.chars:
+            return ANYWHERE
+        if done.tag in _PROSE:
+            return None
+        if done.tag in _LISTS:
+            return EDGE
+        if len(self.blocks) - done.first > 1:
+            return ANYWHERE if linked or not done.article else None
+        return UNLIKE
 
     def _close(self, tags: set[str], within: set[str]) -> None:
         """End the innermost open element of ``tags``, unless one of ``within`` is open inside it."""
@@ -154,7 +191,9 @@ class Page(HTMLParser):
         if tag in _BLOCKS or skipped != parent.skipped or doubtful:
             self._flush()
         article = parent.article or tag in ("article", "main")
-        self._open.append(_Element(tag, skipped, article, len(self.blocks), names, doubtful, self._articles))
+        self._open.append(_Element(tag, skipped, article, len(self.blocks), names, doubtful, self._articles,
+                                   self._chars, self._linked))
+        self._links += tag == "a"
         self._articles += tag in ("article", "main") and not skipped
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -167,13 +206,23 @@ class Page(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         self._text.append(data)
+        letters = len(data) - data.count(" ")
+        self._chars += letters
+        self._linked += letters * (self._links > 0)
 
     def main_text(self, templates: frozenset[int] | set[int]) -> str:
         """The blocks outside all templates, those of an article if there is one."""
-        gone = set()
-        for value, first, last in self.subtrees:
+        gone: set[int] = set()
+        at_edge: set[int] = set()
+        size = [len(text) for text, _ in self.blocks]
+        paragraphs = 2 * sum(n for n, prose in zip(size, self._prose) if prose) > sum(size)
+        for value, first, last, where in self.subtrees:
             if value in templates:
-                gone.update(range(first, last))
+                everywhere = where == ANYWHERE or (where == UNLIKE and paragraphs)
+                (gone if everywhere else at_edge).update(range(first, last))
+        own = [i for i, (text, article) in enumerate(self.blocks) if text and i not in gone and (article or i not in at_edge)]
+        if own:
+            gone.update(i for i in at_edge if not own[0] < i < own[-1] and not self.blocks[i][1])
         kept = [block for i, block in enumerate(self.blocks) if block[0] and i not in gone]
         in_article = any(article for _, article in kept)
         return "\n\n".join(text for text, article in kept if article or not in_article)
@@ -191,7 +240,7 @@ def site_templates(pages: DataFrame) -> DataFrame:
     def subtrees(html: pd.Series) -> pd.DataFrame:
         rows = []
         for page in map(Page, html):
-            hashes = {value for value, _, _ in page.subtrees}
+            hashes = {value for value, *_ in page.subtrees}
             content = "\n".join(text for text, _ in page.blocks if text)
             rows.append((xxhash.xxh3_64_intdigest(content) - 2 ** 63, sorted(hashes)))
         return pd.DataFrame(rows, columns=["page_key", "hashes"])

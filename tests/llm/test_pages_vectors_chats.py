@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from recordlink.llm import chat_format, metric_tree, site_templates, url_filter
@@ -33,6 +34,21 @@ def test_a_notice_on_few_pages_of_a_large_host_goes(spark):
     assert {r.text for r in site_templates.extract_main_text(df).collect()} == {f"Story {i}" for i in range(400)}
 
 
+@pytest.mark.parametrize("pages", [6, 400])
+@pytest.mark.parametrize("tag", ["article", "section", "span"])
+def test_what_articles_have_in_common_stays(spark, pages, tag):
+    top = "<div><div><a>Home</a></div><ul><li>Recipes<li>Shop</ul></div>"
+    end = "<div>We are closed on Monday</div><div><p>Made by us</p><p>All rights reserved</p></div>"
+    advert = "<div><a>Buy pans</a></div>"
+    rows = [(i, f"http://r.example/{i}", f"<body>{top}<{tag}><h1>Dish {i}</h1><p>Serves 4</p><h2>Ingredients</h2>"
+             f"<ul><li>Salt</li><li>Herb {i}</li></ul>{advert}<table><tr><td>Time</td><td>{i} min</td></tr></table>"
+             f"<p>Stir well.</p></{tag}>{end}") for i in range(pages)]
+    found = site_templates.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r.page_id: r.text.split("\n\n") for r in found.collect()} == {
+        i: [f"Dish {i}", "Serves 4", "Ingredients", "Salt", f"Herb {i}", "Time", f"{i} min", "Stir well."]
+        for i in range(pages)}
+
+
 def test_names_discard_only_what_does_not_hold_the_main_text():
     story = "<p>A long first paragraph.</p><p>And a second one.</p>"
     aside = "<div class='sidebar'><p>Aside</p></div><form><p>Your name</p></form>"
