@@ -20,8 +20,14 @@ from recordlink.llm.tables import Run, read
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without a recognisable language, learned from the labelled ones."""
-    found = language_of(F.col("text"), train(docs)).alias("found")
+    """Drop documents without a recognisable language, learned from the labelled ones.
+
+    Without any labelled text there is nothing to judge by, and all documents stay.
+    """
+    dictionaries = train(docs)
+    if not dictionaries:
+        return docs
+    found = language_of(F.col("text"), dictionaries).alias("found")
     return docs.select(F.struct("*").alias("row"), found).where("found.accepted").select("row.*")
 
 
