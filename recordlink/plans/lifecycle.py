@@ -15,6 +15,7 @@ from ..operators.update import first_per_key
 from ..sources.sinks import JdbcTarget, ParquetTarget, finish_publish, publish, stage
 from ..sources.tables import Catalog
 from ..streaming.changes import document_fold, later_events, merge_collection
+from ..streaming.profiles import running_states
 from ..workspace import new_run_folder
 from .documents import document_latest_version
 
@@ -140,16 +141,8 @@ def name_locations(events: DataFrame) -> DataFrame:
     it no longer gives this name one. An event that renames a document has a
     row for either name.
     """
-    op = F.col("op")
     before = Window.partitionBy("doc_id").orderBy("cluster_time", "resume_token")
-    resets = op.isin("insert", "replace", "delete")
-
-    def latest(column: str) -> Column:
-        value = F.struct(F.when(op != "delete", F.col(column)).alias("v"))
-        return F.last(F.when(resets | F.col(column).isNotNull(), value), ignorenulls=True).over(before)["v"]
-
-    states = events.select("doc_id", "cluster_time", "resume_token", (op != "delete").alias("present"),
-                           latest("userName").alias("name"), latest("location").alias("text"))
+    states = running_states(events).withColumnsRenamed({"userName": "name", "location": "text"})
     states = states.withColumn("left", F.lag(F.when(F.col("present"), F.col("name"))).over(before)) \
         .withColumn("name", F.when(F.col("present"), F.col("name"))) \
         .withColumn("location", F.when(F.col("present"), first_location("text")))

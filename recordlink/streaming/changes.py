@@ -13,12 +13,13 @@ Building blocks:
   micro-batch's timestamp (``current_timestamp()`` is fixed per batch and
   replayed unchanged after a restart), so a batch can tell tokens it sees
   for the first time from redeliveries of older ones.
-* ``deduplicated_events`` runs that de-duplication as a first stream that
-  writes one row per event, taken from its earliest delivery, to an events
-  table, and returns the table as a stream for the second stage. Spark
-  allows no further stateful aggregation after an update-mode one in the
-  same query, and ``dropDuplicates`` would keep an arbitrary delivery when
-  several arrive in one micro-batch; the two stages keep the choice exact.
+* ``event_batches`` runs that de-duplication as a stream. Every micro-batch is
+  written to an events table first, and then handed on: new events, and
+  corrections. A correction is an event of which an earlier delivery turned up
+  late, so that its values replace those known before. ``current_versions``
+  drops what was made of a replaced version, and ``documents_touched`` names
+  the documents of either version. Results therefore do not depend on how the
+  feed was cut into batches.
 * ``document_fold`` folds a document's events into its current state with
   order-independent aggregates (the latest event by ``cluster_time`` then
   token, the latest event that set each field), so late events take their
@@ -26,12 +27,12 @@ Building blocks:
 * Sinks written from ``foreachBatch`` put each micro-batch in its own
   ``batch_id=N`` folder with overwrite, so a batch replayed after a failure
   replaces its own output and is never applied twice. Readers take the
-  latest row per key across batches. The events table is written once per
-  batch instead: a replayed batch whose folder is already committed leaves
-  it alone, so the second stage never reads an event twice.
+  latest row per key across batches.
+* What a job keeps per document is computed anew, from the events table, for
+  the documents that a batch touched (``per_document``).
 
-State for de-duplication and folds is kept per token and per document for as
-long as late events are accepted; on a cluster use the RocksDB state store
+State for de-duplication is kept per token for as long as late events are
+accepted; on a cluster use the RocksDB state store
 (``spark.sql.streaming.stateStore.providerClass``) so state lives on disk.
 """
 
@@ -232,21 +233,72 @@ def read_dedup_sink(spark: SparkSession, sink: str) -> DataFrame:
     return latest_per_key(read_batches(spark, sink, DEDUP_SCHEMA), ["resume_token"]).drop("correction")
 
 
-def read_event_stream(spark: SparkSession, sink: str) -> DataFrame:
-    """The events table written by ``dedup_stream``, read as a stream with each event once."""
-    return spark.readStream.schema(DEDUP_SCHEMA).parquet(f"{sink}/batch_id=*") \
-        .where("NOT correction").drop("correction")
+def event_batches(feed: DataFrame, work: str, on_batch: Callable[[DataFrame, int], None]) -> None:
+    """De-duplicate ``feed`` into ``work/events`` and call ``on_batch`` with the events each batch brought.
 
+    They have the columns of ``DEDUP_SCHEMA``. A batch that is repeated after a
+    failure brings the same events under the same number.
+    """
+    spark, sink = feed.sparkSession, f"{work}/events"
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        write_batch_once(news_of_batch(batch), sink, batch_id)
+        on_batch(spark.read.schema(DEDUP_SCHEMA).parquet(f"{sink}/batch_id={batch_id}"), batch_id)
+
+    run_stream(first_deliveries(feed), f"{work}/events_checkpoint", output_mode="update", foreach_batch=emit)
+
+
+def current_versions(log: DataFrame, work: str) -> DataFrame:
+    """Rows of a log with ``resume_token`` and ``batch_id`` whose event was not corrected by a later batch."""
+    corrections = read_batches(log.sparkSession, f"{work}/events", DEDUP_SCHEMA).where("correction") \
+        .select(F.col("resume_token").alias("_token"), F.col("batch_id").alias("_since"))
+    return log.join(corrections, (F.col("resume_token") == F.col("_token")) & (F.col("batch_id") < F.col("_since")),
+                    "left_anti")
+
+
+def current_before(log: DataFrame, events: DataFrame) -> DataFrame:
+    """The versions in ``log``, of earlier batches, that the corrections among ``events`` replace."""
+    corrected = log.join(events.where("correction").select("resume_token"), "resume_token", "left_semi")
+    return latest_per_key(corrected, ["resume_token"])
+
+
+def current_events(spark: SparkSession, work: str) -> DataFrame:
+    """Every event read so far, as its earliest delivery has it."""
+    return current_versions(read_batches(spark, f"{work}/events", DEDUP_SCHEMA), work)
 
-def deduplicated_events(feed: DataFrame, work: str, available_now: bool = True) -> DataFrame:
-    """First stage: de-duplicate ``feed`` into ``work/events``; return it as a stream.
 
-    With ``available_now`` the first stage drains the feed before the second
-    starts; otherwise it keeps running and the second stage picks up each
-    batch of events as it is committed.
+def documents_touched(spark: SparkSession, work: str, batch_id: int) -> DataFrame:
+    """The documents of a batch's events, and those that corrected events were about before; one column, ``_doc``."""
+    log = read_batches(spark, f"{work}/events", DEDUP_SCHEMA)
+    news = log.where(F.col("batch_id") == batch_id)
+    before = log.where(F.col("batch_id") < batch_id) \
+        .join(news.where("correction").select("resume_token"), "resume_token", "left_semi")
+    return news.select(F.col("doc_id").alias("_doc")).unionByName(before.select(F.col("doc_id").alias("_doc"))).distinct()
+
+
+def events_of_documents(spark: SparkSession, work: str, touched: DataFrame) -> DataFrame:
+    """All current events of the documents in ``touched``."""
+    return current_events(spark, work).join(touched, F.col("doc_id") == F.col("_doc"), "left_semi")
+
+
+def per_document(feed: DataFrame, work: str, derive: Callable[[DataFrame], DataFrame], schema: str) -> DataFrame:
+    """Keep a table that ``derive`` makes of each document's events, and return it.
+
+    ``derive`` gets all events of some documents and returns rows with ``doc_id``.
+    A batch replaces the rows of the documents it touches, which may leave none.
     """
-    dedup_stream(feed, f"{work}/events", f"{work}/events_checkpoint", available_now=available_now)
-    return read_event_stream(feed.sparkSession, f"{work}/events")
+    spark = feed.sparkSession
+    types = T.StructType(spark.createDataFrame([], schema).schema.fields)
+    ids = T.StructType([types["doc_id"]])
+
+    def refresh(_: DataFrame, batch_id: int) -> None:
+        touched = documents_touched(spark, work, batch_id)
+        write_batch(derive(events_of_documents(spark, work, touched)).select(*types.names), f"{work}/rows", batch_id)
+        write_batch(touched.select(F.col("_doc").alias("doc_id")), f"{work}/touched", batch_id)
+
+    event_batches(feed, work, refresh)
+    latest = read_batches(spark, f"{work}/touched", ids).groupBy("doc_id").agg(F.max("batch_id").alias("batch_id"))
+    return read_batches(spark, f"{work}/rows", types).join(latest, ["doc_id", "batch_id"]).select(*types.names)
 
 
 def stream_change_dedup(feed: DataFrame, work: str) -> DataFrame:
@@ -285,33 +337,45 @@ def stream_late_change_report_job(spark: SparkSession, root: str) -> DataFrame:
     return stream_late_change_report(feed_of_tables(spark, root), new_run_folder(spark, "stream_late_change_report"))
 
 
+ELEMENTS_SCHEMA = T.StructType([
+    *[schemas.PROFILE_CHANGES[c] for c in ("resume_token", "doc_id", "cluster_time")], T.StructField("pos", T.IntegerType()),
+    *[T.StructField(c, T.StringType()) for c in LOCATION_COLUMNS],
+])
+
+
 def stream_location_flatten(feed: DataFrame, work: str) -> DataFrame:
-    """Location elements of every distinct event, appended to a Parquet file sink.
+    """Location elements of every distinct event."""
+    sink = f"{work}/elements"
 
-    The file sink commits each batch in its own metadata log, so output is
-    exactly once across restarts.
-    """
-    events = deduplicated_events(feed, work)
-    elements = location_elements(events, ["resume_token", "doc_id", "cluster_time"])
-    run_stream(elements, f"{work}/checkpoint", path=f"{work}/elements")
-    return read_sink(feed.sparkSession, f"{work}/elements", "resume_token string, doc_id string, "
-                     "cluster_time timestamp, pos int, " + ", ".join(f"{c} string" for c in LOCATION_COLUMNS))
+    def flatten(events: DataFrame, batch_id: int) -> None:
+        write_batch(location_elements(events, ["resume_token", "doc_id", "cluster_time"]), sink, batch_id)
+
+    event_batches(feed, work, flatten)
+    return current_versions(read_batches(feed.sparkSession, sink, ELEMENTS_SCHEMA), work).drop("batch_id")
 
 
 def stream_location_flatten_job(spark: SparkSession, root: str) -> DataFrame:
     return stream_location_flatten(feed_of_tables(spark, root), new_run_folder(spark, "stream_location_flatten"))
 
 
+PAIRS_SCHEMA = T.StructType([
+    schemas.PROFILE_CHANGES["resume_token"], schemas.PROFILE_CHANGES["doc_id"],
+    T.StructField("bridge_id", T.LongType()), T.StructField("enriched_contact_id", T.LongType()),
+])
+
+
 def stream_enrich_with_bridge(feed: DataFrame, bridge: DataFrame, work: str) -> DataFrame:
     """Each distinct non-delete event joined to the bridge rows carrying its user name."""
-    events = deduplicated_events(feed, work).where((F.col("op") != "delete") & F.col("userName").isNotNull())
+    sink = f"{work}/pairs"
     b = bridge.where(F.col("social_profile_user_name").isNotNull()).select(
         F.col("id").alias("bridge_id"), "enriched_contact_id", F.col("social_profile_user_name").alias("_name"))
-    joined = events.join(b, events["userName"] == b["_name"], "inner") \
-        .select("resume_token", "doc_id", "bridge_id", "enriched_contact_id")
-    run_stream(joined, f"{work}/checkpoint", path=f"{work}/pairs")
-    return read_sink(feed.sparkSession, f"{work}/pairs",
-                     "resume_token string, doc_id string, bridge_id long, enriched_contact_id long")
+
+    def join(events: DataFrame, batch_id: int) -> None:
+        named = events.where((F.col("op") != "delete") & F.col("userName").isNotNull())
+        write_batch(named.join(b, F.col("userName") == F.col("_name")).select(*PAIRS_SCHEMA.names), sink, batch_id)
+
+    event_batches(feed, work, join)
+    return current_versions(read_batches(feed.sparkSession, sink, PAIRS_SCHEMA), work).drop("batch_id")
 
 
 def stream_enrich_with_bridge_job(spark: SparkSession, root: str) -> DataFrame:
@@ -327,19 +391,25 @@ HOURLY_SCHEMA = T.StructType([
 
 
 def stream_changes_per_hour(feed: DataFrame, work: str) -> DataFrame:
-    """Distinct events per UTC hour of event time and operation; late events update their hour.
+    """Distinct events per UTC hour of event time and operation, however late they arrive.
 
-    Update mode without a watermark: an hour's count stays open for events
-    however late. Each batch writes the counts it changed; the latest count
-    per (hour, operation) is the current one.
+    Each batch writes how many events it adds to an hour and, for corrected
+    events, how many it takes away from the hour they were in. The counts are
+    the sums over all batches.
     """
-    counts = deduplicated_events(feed, work).groupBy(hour_start("cluster_time").alias("window_start"), "op") \
-        .agg(F.count(F.lit(1)).alias("events"))
-    sink = f"{work}/counts"
-    run_stream(counts, f"{work}/checkpoint", output_mode="update",
-               foreach_batch=lambda batch, batch_id: write_batch(batch, sink, batch_id))
-    return latest_per_key(read_batches(feed.sparkSession, sink, HOURLY_SCHEMA), ["window_start", "op"]) \
-        .select("window_start", "op", "events")
+    spark, sink = feed.sparkSession, f"{work}/counts"
+    hour = hour_start("cluster_time").alias("window_start")
+
+    def count(events: DataFrame, batch_id: int) -> None:
+        log = read_batches(spark, f"{work}/events", DEDUP_SCHEMA).where(F.col("batch_id") < batch_id)
+        replaced = current_before(log, events)
+        signed = events.select(hour, "op", F.lit(1).cast("long").alias("n")) \
+            .unionByName(replaced.select(hour, "op", F.lit(-1).cast("long").alias("n")))
+        write_batch(signed.groupBy("window_start", "op").agg(F.sum("n").alias("events")), sink, batch_id)
+
+    event_batches(feed, work, count)
+    return read_batches(spark, sink, HOURLY_SCHEMA).groupBy("window_start", "op").agg(F.sum("events").alias("events")) \
+        .where("events > 0")
 
 
 def stream_changes_per_hour_job(spark: SparkSession, root: str) -> DataFrame:
@@ -375,15 +445,22 @@ STATE_SCHEMA = T.StructType([
 ])
 
 
-def document_state_stream(events: DataFrame, sink: str, checkpoint: str,
-                          on_batch: Callable[[int], None] | None = None) -> StreamingQuery:
-    """Keep per-document folds in ``sink``: each batch writes the documents it changed."""
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, sink, batch_id)
+def document_state_stream(feed: DataFrame, work: str, on_batch: Callable[[int], None] | None = None) -> None:
+    """Keep per-document folds in ``work/documents``: each batch writes the documents it touched.
+
+    A document whose only events turned out to be another's is not present.
+    """
+    spark = feed.sparkSession
+
+    def emit(_: DataFrame, batch_id: int) -> None:
+        touched = documents_touched(spark, work, batch_id)
+        folds = touched.join(document_fold(events_of_documents(spark, work, touched)), F.col("_doc") == F.col("doc_id"), "left") \
+            .withColumn("doc_id", F.col("_doc")).withColumn("present", F.coalesce("present", F.lit(False)))
+        write_batch(folds.select(*STATE_SCHEMA.names), f"{work}/documents", batch_id)
         if on_batch is not None:
             on_batch(batch_id)
-    return run_stream(document_fold(events).select(*STATE_SCHEMA.names), checkpoint, output_mode="update",
-                      foreach_batch=emit)
+
+    event_batches(feed, work, emit)
 
 
 def current_documents(spark: SparkSession, sink: str) -> DataFrame:
@@ -393,9 +470,8 @@ def current_documents(spark: SparkSession, sink: str) -> DataFrame:
 
 def stream_document_latest_state(feed: DataFrame, work: str) -> DataFrame:
     """Current ``userName`` and ``location`` of every present document, from the feed alone."""
-    sink = f"{work}/documents"
-    document_state_stream(deduplicated_events(feed, work), sink, f"{work}/checkpoint")
-    return current_documents(feed.sparkSession, sink).where("present") \
+    document_state_stream(feed, work)
+    return current_documents(feed.sparkSession, f"{work}/documents").where("present") \
         .select("doc_id", "userName", "location", "last_change", "events")
 
 
@@ -428,12 +504,8 @@ def merge_collection(snapshot: DataFrame, folds: DataFrame) -> DataFrame:
     )
 
 
-FOLD_SCHEMA = T.StructType([
-    T.StructField("doc_id", T.StringType()), T.StructField("present", T.BooleanType()),
-    T.StructField("_user_set", T.BooleanType()), T.StructField("_loc_set", T.BooleanType()),
-    T.StructField("userName", T.StringType()), T.StructField("location", T.StringType()),
-    T.StructField("last_change", T.TimestampType()),
-])
+FOLD_COLUMNS = ("doc_id string, present boolean, _user_set boolean, _loc_set boolean, userName string, "
+                "location string, last_change timestamp")
 
 
 def later_events(events: DataFrame, snapshot: DataFrame) -> DataFrame:
@@ -452,18 +524,14 @@ def apply_changes_to_collection(feed: DataFrame, snapshot: DataFrame, work: str)
 
     The snapshot holds one row per ``_id``. Events of a snapshot document
     apply only when they happened after its ``updatedAt``. Every micro-batch
-    writes the documents it changed to a change log, then the stored
-    collection (``work/collection``) is rebuilt from the snapshot and the
-    latest fold per document; rerunning with no new events changes nothing.
+    folds the documents it touched anew, then the stored collection
+    (``work/collection``) is rebuilt from the snapshot and the latest fold per
+    document; rerunning with no new events changes nothing.
     """
     spark = feed.sparkSession
     # Saved once: every micro-batch reads it, and so does the merge at the end.
     snap = stage(snapshot.select("_id", "id", "userName", "location", "updatedAt"), f"{work}/snapshot")
-    folds = document_fold(later_events(deduplicated_events(feed, work), snap)).select(*FOLD_SCHEMA.names)
-    log = f"{work}/changes"
-    run_stream(folds, f"{work}/checkpoint", output_mode="update",
-               foreach_batch=lambda batch, batch_id: write_batch(batch, log, batch_id))
-    latest = latest_per_key(read_batches(spark, log, FOLD_SCHEMA), ["doc_id"])
+    latest = per_document(feed, work, lambda events: document_fold(later_events(events, snap)), FOLD_COLUMNS)
     collection = ParquetTarget(f"{work}/collection")
     return publish(merge_collection(snap, latest), collection, f"{work}/staging")
 
@@ -554,7 +622,7 @@ def stream_location_upsert(feed: DataFrame, bridge: DataFrame, target: BucketedT
         if after_batch is not None:
             after_batch(batch_id)
 
-    document_state_stream(deduplicated_events(feed, work), sink, f"{work}/checkpoint", on_batch=republish)
+    document_state_stream(feed, work, on_batch=republish)
     return target.read(spark)
 
 
