@@ -8,7 +8,9 @@ their rarest few, so an equi-join on those elements finds every pair:
    elements (its prefix). Two sets whose first common element lies behind
    either prefix share too few.
 3. Candidates also need sizes within the threshold of each other, and enough
-   elements left after the common one. Only then are the sets compared.
+   elements left after the common one. Each set has a 64-bit mask with a bit per
+   element; bits that differ are elements that differ, which rules out most
+   candidates. Only then are the sets compared.
 
 A pair is kept at its first common element alone, so it appears once without
 removing duplicates. Elements that nearly every set has are hardly ever in a
@@ -24,15 +26,17 @@ from ..sources.sinks import stage
 
 
 def prefixes(sets: DataFrame, threshold: float, run: str) -> DataFrame:
-    """One row per set and prefix element: ``id``, ``element``, its place ``at`` and all ``elements``, rare ones first."""
+    """One row per set and prefix element: ``id``, ``element``, its place ``at``, all ``elements``, rare ones first, and their ``mask``."""
     members = sets.select("id", F.explode("elements").alias("element"))
     counts = stage(members.groupBy("element").count(), f"{run}/counts")
     ordered = members.join(counts, "element").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("count", "element")))
                                                                 .alias("elements"))
-    ordered = stage(ordered.select("id", F.col("elements.element").alias("elements")), f"{run}/ordered")
+    mask = F.expr("aggregate(elements, 0L, (mask, e) -> mask | shiftleft(1L, CAST(pmod(xxhash64(e), 64) AS INT)))")
+    ordered = stage(ordered.select("id", F.col("elements.element").alias("elements")).withColumn("mask", mask),
+                    f"{run}/ordered")
     # Rounding may only make a prefix longer, which costs time but loses no pair.
     least = F.ceil(F.size("elements") * threshold - 1e-9).cast("int")
-    return ordered.select("id", "elements", F.posexplode(F.slice("elements", F.lit(1), F.size("elements") - least + 1))
+    return ordered.select("id", "elements", "mask", F.posexplode(F.slice("elements", F.lit(1), F.size("elements") - least + 1))
                           .alias("at", "element"))
 
 
@@ -43,15 +47,19 @@ def similar_pairs(sets: DataFrame, threshold: float, run: str) -> DataFrame:
     values; empty sets are similar to nothing. Returns ``a``, ``b`` (``a`` < ``b``)
     and ``similarity``. Intermediate tables are written to the folder ``run``.
     """
-    listed = stage(prefixes(sets, threshold, run), f"{run}/prefixes")
+    # A small table can make many candidates, so the partitions are not merged by size.
+    partitions = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    listed = stage(prefixes(sets, threshold, run), f"{run}/prefixes").repartition(partitions, "element")
     a, b = (listed.select(F.col("id").alias(side), F.col("elements").alias(f"{side}_elements"),
-                          F.size("elements").alias(f"{side}_size"), F.col("at").alias(f"{side}_at"), "element")
+                          F.size("elements").alias(f"{side}_size"), F.col("at").alias(f"{side}_at"), F.col("mask").alias(f"{side}_mask"), "element")
             for side in "ab")
     size = F.col("a_size") + F.col("b_size")
     shared = F.size(F.array_intersect("a_elements", "b_elements"))
     least_shared = F.lit(threshold / (1 + threshold)) * size - 1e-9
     ahead = F.least(F.col("a_size") - F.col("a_at"), F.col("b_size") - F.col("b_at"))
-    candidates = a.join(b, "element").where(F.col("a") < F.col("b")) \
+    most_different = F.lit((1 - threshold) / (1 + threshold)) * size + 1e-9
+    candidates = a.join(b, "element").where(F.bit_count(F.col("a_mask").bitwiseXOR(F.col("b_mask"))) <= most_different) \
+        .where(F.col("a") < F.col("b")) \
         .where(F.least("a_size", "b_size") >= F.greatest("a_size", "b_size") * threshold - 1e-9) \
         .where(ahead >= least_shared) \
         .where(~F.arrays_overlap(F.slice("a_elements", F.lit(1), F.col("a_at")),

@@ -668,18 +668,22 @@ def stream_bridge_consistency_check(feed: DataFrame, bridge: DataFrame, target:
     return read_batches(spark, sink, CONSISTENCY_SCHEMA)
 
 
-def stream_bridge_consistency_check_job(spark: SparkSession, root: str) -> DataFrame:
+#: A batch reads and writes whole buckets of about so many rows.
+ROWS_PER_BUCKET = 250_000
+
+
+def _tables_and_target(spark: SparkSession, root: str, work: str) -> tuple[DataFrame, DataFrame, BucketedTarget]:
     from ..sources.tables import Catalog
-    work = new_run_folder(spark, "stream_bridge_consistency_check")
     bridge = Catalog(spark, root).contact_social_profile()
-    return stream_bridge_consistency_check(feed_of_tables(spark, root), bridge,
-                                           BucketedTarget(f"{work}/target", "social_profile_user_name"), work)
+    buckets = max(8, bridge.count() // ROWS_PER_BUCKET)
+    return feed_of_tables(spark, root), bridge, BucketedTarget(f"{work}/target", "social_profile_user_name", buckets)
+
+
+def stream_bridge_consistency_check_job(spark: SparkSession, root: str) -> DataFrame:
+    work = new_run_folder(spark, "stream_bridge_consistency_check")
+    return stream_bridge_consistency_check(*_tables_and_target(spark, root, work), work)
 
 
 def stream_location_upsert_job(spark: SparkSession, root: str) -> DataFrame:
-    from ..sources.tables import Catalog
     work = new_run_folder(spark, "stream_location_upsert")
-    bridge = Catalog(spark, root).contact_social_profile()
-    return stream_location_upsert(feed_of_tables(spark, root), bridge,
-                                  BucketedTarget(f"{work}/target", "social_profile_user_name"), work)
-
+    return stream_location_upsert(*_tables_and_target(spark, root, work), work)
