@@ -22,7 +22,7 @@ files are removed once the next round is written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..workspace import new_run_folder, remove_own_folder
@@ -140,3 +140,40 @@ def with_component_size(components: DataFrame) -> DataFrame:
     """Add ``size``, the number of nodes sharing each component."""
     sizes = _own_table(components.groupBy("component").agg(F.count(F.lit(1)).alias("size")))
     return components.join(sizes, "component").select("node", "component", "size")
+
+
+def _supported(links: DataFrame, node: str, neighbour: str, values: DataFrame, run: str) -> DataFrame:
+    """Per ``node``, the largest k for which k of its neighbours have a value of at least k.
+
+    Neighbours are counted per value first, so a node with very many is never
+    gathered in one place.
+    """
+    counts = links.join(values, neighbour).groupBy(node, "value").agg(F.count(F.lit(1)).alias("_n"))
+    so_far = F.sum("_n").over(Window.partitionBy(node).orderBy(F.desc("value")))
+    return _saved(counts.withColumn("_k", F.least("value", so_far)).groupBy(node).agg(F.max("_k").alias("value")), run)
+
+
+def bipartite_cores(links: DataFrame, left: str, right: str) -> tuple[DataFrame, DataFrame]:
+    """Core numbers of both sides of a graph of distinct links: (``left``, ``value``) and (``right``, ``value``).
+
+    A node's core number is the largest k for which it is in a set of nodes with
+    at least k neighbours inside the set each. Every node starts with its number
+    of neighbours; then each side in turn takes the largest k that k neighbours
+    support, until nothing changes. ``links`` is read in every round, so it
+    should be a written table.
+    """
+    run = new_run_folder(links.sparkSession, "bipartite_cores")
+    of_left = _saved(links.groupBy(left).agg(F.count(F.lit(1)).alias("value")), f"{run}/left-0")
+    total, step = None, 0
+    while True:
+        step += 1
+        of_right = _supported(links, right, left, of_left, f"{run}/right-{step}")
+        lower = _supported(links, left, right, of_right, f"{run}/left-{step}")
+        remove_own_folder(links.sparkSession, f"{run}/left-{step - 1}")
+        if step > 1:
+            remove_own_folder(links.sparkSession, f"{run}/right-{step - 1}")
+        of_left = lower
+        # Values only fall, so an equal sum means that none did.
+        last, total = total, of_left.agg(F.sum("value")).first()[0]
+        if last == total:
+            return of_left, of_right

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.names import name_key
-from ..operators.graph import connected_components, star_edges, with_component_size
+from ..operators.graph import bipartite_cores, connected_components, star_edges, with_component_size
+from ..sources.sinks import stage
 from ..sources.tables import Catalog
+from ..workspace import new_run_folder
 
 
 def contact_identity_clusters(bridge: DataFrame) -> DataFrame:
@@ -48,3 +50,37 @@ def contact_merge_components(mapping: DataFrame) -> DataFrame:
 
 def contact_merge_components_job(spark: SparkSession, root: str) -> DataFrame:
     return contact_merge_components(Catalog(spark, root).contact_mapping())
+
+
+def contact_cores(mapping: DataFrame) -> DataFrame:
+    """Split groups of contacts that chance links hold together into well-supported ones.
+
+    ``core`` says how well a contact is supported: it belongs to a set of contacts
+    and enriched contacts in which each has at least so many links. ``group_id``
+    is the smallest contact of its group after everything supported less is
+    peeled off, and ``group_size`` the number of contacts in that group. A
+    contact without links has core 0 and is alone.
+    """
+    run = new_run_folder(mapping.sparkSession, "contact_cores")
+    links = stage(mapping.where("contact_id IS NOT NULL AND enriched_contact_id IS NOT NULL")
+                  .select("contact_id", "enriched_contact_id").distinct(), f"{run}/links")
+    contacts, enriched = bipartite_cores(links, "contact_id", "enriched_contact_id")
+    # One copy of a link for each core that both of its ends are in: all levels are connected in one run.
+    levels = stage(links.join(contacts.withColumnRenamed("value", "_a"), "contact_id")
+                   .join(enriched.withColumnRenamed("value", "_b"), "enriched_contact_id")
+                   .withColumn("level", F.explode(F.sequence(F.lit(1).cast("bigint"), F.least("_a", "_b"))))
+                   .select(F.struct("level", "contact_id").alias("contact"),
+                           F.struct("level", "enriched_contact_id").alias("shared")), f"{run}/levels")
+    groups = with_component_size(connected_components(levels.select(F.col("contact").alias("node")),
+                                                      star_edges(levels, "contact", "shared")))
+    groups = groups.select("node.contact_id", F.col("node.level").alias("core"),
+                           F.col("component.contact_id").alias("group_id"), F.col("size").alias("group_size"))
+    grouped = contacts.withColumnRenamed("value", "core").join(groups, ["contact_id", "core"])
+    alone = mapping.where("contact_id IS NOT NULL").select("contact_id").distinct().join(links, "contact_id", "left_anti") \
+        .select("contact_id", F.lit(0).cast("bigint").alias("core"), F.col("contact_id").alias("group_id"),
+                F.lit(1).cast("bigint").alias("group_size"))
+    return grouped.unionByName(alone)
+
+
+def contact_cores_job(spark: SparkSession, root: str) -> DataFrame:
+    return contact_cores(Catalog(spark, root).contact_mapping())

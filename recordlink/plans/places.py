@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
+from itertools import combinations
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from ..functions.names import trimmed_name_key
 from ..sources.sinks import stage
 from ..sources.tables import Catalog
 from ..workspace import new_run_folder
+from .documents import document_latest_version
 
 
 @F.pandas_udf(StringType())
@@ -79,3 +81,38 @@ def plain_text_location_recovery(docs: DataFrame) -> DataFrame:
 
 def plain_text_location_recovery_job(spark: SparkSession, root: str) -> DataFrame:
     return plain_text_location_recovery(Catalog(spark, root).contact_profiles())
+
+
+# --- which location columns determine which -----------------------------------------
+
+def location_dependencies(docs: DataFrame) -> DataFrame:
+    """How well each set of location columns determines another one, to know which gaps can be filled safely.
+
+    Counts the location elements of each document's latest version. One row per
+    ``determinant`` (names joined by commas) and ``dependent``: ``elements`` in
+    which none of them is NULL, ``determinant_values``, and ``violations``, the
+    fewest elements to remove until equal determinants have equal dependents.
+    Equal elements are counted first, so common places cost no more than rare ones.
+    """
+    elements = location_elements(document_latest_version(docs), ["_id"]).groupBy(*LOCATION_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    pairs = []
+    for dependent in LOCATION_COLUMNS:
+        others = [c for c in LOCATION_COLUMNS if c != dependent]
+        for size in range(1, len(others) + 1):
+            for chosen in combinations(others, size):
+                known = F.lit(True)
+                for c in (dependent, *chosen):
+                    known = known & F.col(c).isNotNull()
+                pairs.append(F.struct(F.lit(",".join(chosen)).alias("determinant"), F.lit(dependent).alias("dependent"),
+                                      F.when(known, F.array(*chosen)).alias("key"), F.col(dependent).alias("value")))
+    return elements.select("n", F.explode(F.array(*pairs)).alias("pair")).select("n", "pair.*") \
+        .groupBy("determinant", "dependent", "key", "value").agg(F.sum("n").alias("n")) \
+        .groupBy("determinant", "dependent", "key").agg(F.sum("n").alias("n"), F.max("n").alias("most")) \
+        .groupBy("determinant", "dependent").agg(
+            F.coalesce(F.sum(F.when(F.col("key").isNotNull(), F.col("n"))), F.lit(0)).alias("elements"),
+            F.count("key").alias("determinant_values"),
+            F.coalesce(F.sum(F.when(F.col("key").isNotNull(), F.col("n") - F.col("most"))), F.lit(0)).alias("violations"))
+
+
+def location_dependencies_job(spark: SparkSession, root: str) -> DataFrame:
+    return location_dependencies(Catalog(spark, root).contact_profiles())
