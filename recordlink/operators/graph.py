@@ -57,10 +57,11 @@ def _both_ways(edges: DataFrame) -> DataFrame:
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Link each neighbour above a node to the minimum of the node's neighbourhood."""
+def _large_star(edges: DataFrame, folder: str) -> DataFrame:
+    """Link each neighbour above a node to the minimum of the node's neighbourhood, which is kept in ``folder``."""
     sym = _both_ways(edges)
-    low = _own_table(sym.groupBy("src").agg(F.min("dst").alias("_m")))
+    # A table of its own, for the reason given at ``_own_table``.
+    low = _saved(sym.groupBy("src").agg(F.min("dst").alias("_m")), folder)
     # Each input edge gives at most one output edge, so repeats cannot grow the
     # data; the small-star step that follows removes them.
     return sym.join(low, "src").where(F.col("dst") > F.col("src")) \
@@ -108,21 +109,22 @@ def _is_forest_of_stars(edges: DataFrame) -> bool:
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
-                         max_rounds: int = MAX_ROUNDS, written: bool = False) -> DataFrame:
+                         max_rounds: int = MAX_ROUNDS, written: bool = False, folder: str | None = None) -> DataFrame:
     """Label each node with the smallest node id of its connected component.
 
     ``nodes`` has one column ``node`` (duplicates allowed); ``edges`` has
     ``src`` and ``dst`` and is taken as undirected. ``written`` says that it is
-    read from a written table, so that it needs no copy of its own. Returns ``node, component``
-    with one row per distinct node.
+    read from a written table, so that it needs no copy of its own. The result reads a table in
+    ``folder``, a fresh one by default. Returns ``node, component`` with one row per distinct node.
     """
     spark = nodes.sparkSession
-    run = new_run_folder(spark, "connected_components")
+    run = folder or new_run_folder(spark, "connected_components")
     current = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
     if not written:
         current = _saved(current.distinct(), f"{run}/round-0")
     for i in range(1, max_rounds + 1):
-        current = _saved(_small_star(_large_star(current)), f"{run}/round-{i}")
+        current = _saved(_small_star(_large_star(current, f"{run}/lowest-{i}")), f"{run}/round-{i}")
+        remove_own_folder(spark, f"{run}/lowest-{i}")
         if i > 1 or not written:
             remove_own_folder(spark, f"{run}/round-{i - 1}")
         if _is_forest_of_stars(current):
