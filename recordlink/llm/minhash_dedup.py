@@ -10,9 +10,12 @@ component, and one document of each is kept.
    sets with an equal band are candidates. The number of bands follows from
    the threshold, so that a true link is missed with a probability below
    ``MISS``.
-3. Members of a band are tied through its smallest member, never to one another.
-   The connected components of these ties are candidate groups: a link can
-   only lie inside one.
+3. Candidates are verified on their minima before they are grouped. Members of a
+   band are first compared with its smallest member. Only where that leaves
+   several groups in a band are the members outside the largest one compared
+   with all others, in blocks. The connected components of the pairs that agree
+   are candidate groups: a link can only lie inside one, and texts that merely
+   share a template form none.
 4. Groups are cut into cells of bounded size that cover every pair of
    members. In a cell, the minima rule out documents without a similar
    partner; the links of the others are confirmed on full shingle sets, and a
@@ -45,6 +48,8 @@ BAND_ROWS = 6
 MISS = 1e-6
 CELL_DOCS = 1000
 CELL_SHINGLES = 2_000_000
+#: Band members that one call compares.
+CALL_ROWS = 20_000
 _CHUNK = 256
 
 
@@ -75,29 +80,121 @@ class Minima:
 
 
 def _sketch(docs: DataFrame, width: int, bands: int) -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles``, ``set_key`` (equal for equal sets) and its ``bands``."""
+    """Per row: ``doc_id``, ``n_shingles``, ``set_key`` (equal for equal sets), its ``bands`` and ``signature``.
+
+    The signature keeps one byte of each minimum. Different minima agree in it by
+    chance, so it may overrate a similarity slightly but never underrates it.
+    """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         minima = Minima(bands * BAND_ROWS)
         for batch in batches:
-            sizes, keys, band_keys = [], [], []
+            sizes, keys, band_keys, signatures = [], [], [], []
             for doc_id, text in zip(batch.column(0), batch.column(1)):
                 shingles = shingle_set(text.as_py(), width)
                 sizes.append(len(shingles))
                 if not len(shingles) or not doc_id.is_valid:
                     keys.append(None)
                     band_keys.append(None)
+                    signatures.append(None)
                     continue
                 keys.append(xxhash.xxh3_128_digest(shingles.tobytes()))
                 signature = minima.of(shingles)
+                signatures.append(signature.astype(np.uint8).tobytes())
                 band_keys.append([
                     xxhash.xxh3_64_intdigest(signature[i * BAND_ROWS:(i + 1) * BAND_ROWS].tobytes(), i) - 2 ** 63
                     for i in range(bands)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
-                 pa.array(band_keys, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "set_key", "bands"])
+                 pa.array(band_keys, pa.list_(pa.int64())), pa.array(signatures, pa.binary())],
+                ["doc_id", "n_shingles", "set_key", "bands", "signature"])
+
+    return docs.mapInArrow(rows, "doc_id long, n_shingles long, set_key binary, bands array<long>, signature binary")
+
+
+def _matrix(signatures: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(signatures), np.uint8).reshape(len(signatures), -1)
+
+
+def _agreeing(pairs: DataFrame, least: float) -> DataFrame:
+    """``src, dst`` of the pairs whose ``signature`` and ``other`` agree in a share of at least ``least``."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                same = _matrix(batch.column(2).to_pylist()) == _matrix(batch.column(3).to_pylist())
+                yield batch.select([0, 1]).filter(pa.array(same.mean(axis=1) >= least))
+
+    return pairs.select("src", "dst", "signature", "other").mapInArrow(rows, "src long, dst long")
 
-    return docs.mapInArrow(rows, "doc_id long, n_shingles long, set_key binary, bands array<long>")
+
+def _joining(labels: np.ndarray, signatures: np.ndarray, least: float) -> tuple[list[int], list[int]]:
+    """Pairs of rows that agree and join rows of different labels; what they join counts as one label from then on."""
+    labels = labels.copy()
+    names, counts = np.unique(labels, return_counts=True)
+    src: list[int] = []
+    dst: list[int] = []
+    for i in np.flatnonzero(labels != names[counts.argmax()]):
+        close = np.flatnonzero((signatures == signatures[i]).mean(axis=1) >= least)
+        if (labels[close] == labels[i]).all():
+            continue
+        joined, first = np.unique(labels[close], return_index=True)
+        src += [i] * len(first)
+        dst += close[first].tolist()
+        labels[np.isin(labels, joined)] = labels[i]
+        if (labels == labels[i]).all():
+            break
+    return src, dst
+
+
+def _candidate_ties(run: Run, sketch: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Pairs ``src, dst`` that connect all sets with an equal band and a likeness of at least ``least``."""
+    own = sketch.join(sets.withColumnRenamed("rep", "doc_id"), ["set_key", "doc_id"]) \
+        .withColumnRenamed("doc_id", "node")
+    buckets = own.select("node", F.explode("bands").alias("band"))
+    signatures = own.select("node", "signature")
+    pivots = run.saved(buckets.groupBy("band").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
+                       .where("pivot < last").drop("last"), "pivots")
+    members = run.saved(buckets.join(pivots, "band"), "members")
+    pairs = members.where("node <> pivot").select(F.col("node").alias("src"), F.col("pivot").alias("dst")).distinct() \
+        .join(signatures.withColumnRenamed("node", "src"), "src") \
+        .join(signatures.toDF("dst", "other"), "dst")
+    to_pivot = run.saved(_agreeing(pairs, least), "to_pivot")
+
+    # Sets that agree with the same pivot are in one group already. Bands that hold several groups stay open.
+    labels = to_pivot.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("label"))
+    labelled = run.saved(members.join(labels, "node", "left")
+                         .select("band", "node", F.coalesce("label", "node").alias("label")), "labelled")
+    left = F.col("total") - F.col("most.n")
+    blocks = run.saved(labelled.groupBy("band", "label").agg(F.count(F.lit(1)).alias("n")).groupBy("band").agg(
+        F.max(F.struct("n", "label")).alias("most"), F.sum("n").alias("total")).where(left > 0).select(
+        "band", F.col("most.label").alias("largest"), "total", F.ceil(left / CELL_DOCS).cast("int").alias("outer"),
+        F.when(F.col("total") <= CELL_DOCS, 0).otherwise(F.ceil(F.col("most.n") / CELL_DOCS)).cast("int")
+        .alias("inner")), "blocks")
+    calls = math.ceil((blocks.agg(F.sum("total")).first()[0] or 1) / CALL_ROWS)
+    # Members of the largest group need not meet one another, so each goes only to the blocks of the others.
+    within = F.col("label") == F.col("largest")
+    block = F.when(~within, F.expr("pmod(xxhash64(node), outer)")) \
+        .when(F.col("inner") > 0, F.expr("outer + pmod(xxhash64(node), inner)")).otherwise(0).cast("int")
+    cells = labelled.join(blocks, "band").withColumn("block", block).withColumn("other", F.explode(F.sequence(
+        F.lit(0), F.when(within, F.col("outer") - 1).otherwise(F.col("outer") + F.col("inner") - 1)))) \
+        .select("node", "label", F.xxhash64("band", F.least("block", "other"), F.greatest("block", "other"))
+                .alias("cell")).join(signatures, "node")
+
+    def tie(rows: pd.DataFrame) -> pd.DataFrame:
+        nodes, names = rows["node"].to_numpy(), rows["label"].to_numpy()
+        matrix = _matrix(rows["signature"].tolist())
+        src, dst = [], []
+        for at in rows.groupby("cell").indices.values():
+            one, other = _joining(names[at], matrix[at], least)
+            src += nodes[at[one]].tolist()
+            dst += nodes[at[other]].tolist()
+        return pd.DataFrame({"src": src, "dst": dst}, dtype="int64")
+
+    across = cells.groupBy(F.pmod("cell", F.lit(calls)).alias("call")).applyInPandas(tie, "src long, dst long")
+    ties = run.saved(to_pivot.unionByName(across).where("src <> dst").distinct(), "ties")
+    run.drop("pivots", "members", "to_pivot", "labelled", "blocks")
+    return ties
 
 
 def _spanning(adjacent: np.ndarray) -> tuple[list[int], list[int]]:
@@ -147,10 +244,8 @@ def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
     return shared
 
 
-def _links(cells: DataFrame, width: int, threshold: float, bands: int) -> DataFrame:
+def _links(cells: DataFrame, width: int, threshold: float, count: int, least: float) -> DataFrame:
     """Confirmed links inside each cell: ``src``, ``dst``."""
-    count = bands * BAND_ROWS
-    least = threshold - 5 * math.sqrt(threshold * (1 - threshold) / count)
 
     def confirm(rows: pd.DataFrame) -> pd.DataFrame:
         minima = Minima(count)
@@ -189,16 +284,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) ->
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketch = run.saved(_sketch(texts, width, bands), "sketch")
     sets = run.saved(sketch.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("rep")), "sets")
-    buckets = sketch.join(sets.withColumnRenamed("rep", "doc_id"), ["set_key", "doc_id"]) \
-        .select(F.col("doc_id").alias("node"), F.explode("bands").alias("band"))
-    pivots = run.saved(buckets.groupBy("band").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
-                       .where("pivot < last").drop("last"), "pivots")
-    # A set has at most one pivot per band. It and they are tied to the smallest of them.
-    ties = run.saved(buckets.join(pivots, "band").groupBy("node").agg(F.collect_set("pivot").alias("pivots"))
-                     .select(F.explode(F.array_append("pivots", F.col("node"))).alias("src"),
-                             F.array_min("pivots").alias("dst")).where("src <> dst").distinct(), "ties")
+    # A link falls short of this share of equal minima with a probability below ``MISS``.
+    least = threshold - 5 * math.sqrt(threshold * (1 - threshold) / (bands * BAND_ROWS))
+    ties = _candidate_ties(run, sketch, sets, least)
     ends = ties.select(F.explode(F.array("src", "dst")).alias("node"))
-    groups = run.saved(connected_components(ends, ties, written=True), "groups")
+    groups = run.saved(connected_components(ends, ties, written=True, folder=f"{run.folder}/group_rounds"), "groups")
+    run.drop("ties", "group_rounds")
 
     members = groups.join(sketch.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
     cuts = run.saved(members.groupBy("component").agg(
@@ -214,14 +305,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) ->
         .agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low < high").select("doc_id")
     same_id = sketch.join(several, "doc_id").join(sets, "set_key") \
         .select(F.col("doc_id").alias("src"), F.col("rep").alias("dst"))
-    links = run.saved(_links(cells, width, threshold, bands).unionByName(same_id), "links")
+    links = run.saved(_links(cells, width, threshold, bands * BAND_ROWS, least).unionByName(same_id), "links")
     linked = connected_components(links.select(F.explode(F.array("src", "dst")).alias("node")), links,
-                                  written=True)
+                                  written=True, folder=f"{run.folder}/link_rounds")
 
     of_set = run.saved(sets.join(linked.withColumnRenamed("node", "rep"), "rep", "left")
                        .select("set_key", F.coalesce("component", "rep").alias("component")), "components")
+    run.drop("sets", "groups", "cuts", "links", "link_rounds")
     component = F.coalesce("component", "doc_id")
-    return sketch.drop("bands").join(of_set, "set_key", "left").select(
+    return sketch.drop("bands", "signature").join(of_set, "set_key", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"),
         F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..workspace import new_run_folder
+from ..workspace import new_run_folder, remove_own_folder
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -29,3 +29,8 @@ class Run:
         path = f"{self.folder}/{name}"
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, *names: str) -> None:
+        """Delete tables of this run that no later step and no result reads."""
+        for name in names:
+            remove_own_folder(self.spark, f"{self.folder}/{name}")

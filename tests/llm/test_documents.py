@@ -82,6 +82,29 @@ def test_a_group_larger_than_a_cell_keeps_its_links(spark, monkeypatch):
     assert {r.component_id for r in found} == {0}
 
 
+def test_texts_of_one_template_form_no_candidate_group(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr(minhash_dedup, "CELL_DOCS", 50)
+    confirm = minhash_dedup._links
+    monkeypatch.setattr(minhash_dedup, "_links", lambda cells, *rest: sent.append(cells.count()) or confirm(cells, *rest))
+    template, own = texts(1, 5, 60)[0], texts(400, 6, 25)
+    rows = [(i, f"{template} {t}", "en", "a") for i, t in enumerate(own)]
+    rows += [(1000 + i, edited(rows[i][1], 1, i), "en", "a") for i in range(0, 400, 40)]
+    found = {r.doc_id: r.component_id for r in minhash_dedup.near_duplicates(docs(spark, rows), 3, 0.85).collect()}
+    assert found == {i: i % 1000 for i, *_ in rows}
+    assert sent[0] <= 40
+
+
+def test_pairs_join_what_agrees_and_nothing_else():
+    draw = np.random.default_rng(1)
+    base = draw.integers(0, 256, (3, 200), dtype=np.uint8)
+    signatures = base[[0, 0, 0, 1, 1, 2]]
+    src, dst = minhash_dedup._joining(np.array([7, 7, 8, 9, 10, 11]), signatures, 0.7)
+    assert {frozenset(p) for p in zip(src, dst) if p[0] != p[1]} <= {
+        frozenset(p) for p in [(0, 1), (0, 2), (1, 2), (3, 4)]}
+    assert {2, 3, 4} <= set(src) | set(dst)
+
+
 def test_language_is_learned_and_odd_texts_are_unknown(spark):
     words = {"xx": "sol mar luz cielo monte".split(), "yy": "wald stein fluss berg wind".split()}
     draw = random.Random(3)
