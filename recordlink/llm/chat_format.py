@@ -4,10 +4,9 @@ A turn is written as ``<|turn|>role<|text|>text<|end|>``. Control strings that
 occur inside a role or a text, these and those of common chat models, get a
 backslash after their first character; reading removes it again.
 
-Long conversations are cut into windows at turns. Prefix sums of the turns'
-tokens decide where: turns that start in the same stretch of the conversation
-form a window. Every window repeats the system turn and, within a limit, the
-turns just before it. The loss mask covers each assistant text in the one
+Long conversations are cut into windows at turns. A window takes turns until the
+next one would exceed its budget. It repeats the system turn and the turns just
+before it, as many as prefix sums of the turns' tokens allow. The loss mask covers each assistant text in the one
 window where it is new, never where it is repeated.
 """
 
@@ -53,63 +52,76 @@ def format_conversations(turns: DataFrame, window_tokens: int = WINDOW_TOKENS, h
 
     Turns are ordered by ``turn``, NULL last, then role and text. A NULL role or text is
     empty; rows with a NULL ``conv_id`` form one conversation. A window stays
-    within ``window_tokens`` unless a single turn, with what it repeats, is
+    within ``window_tokens`` unless the system turn and a single other turn are
     longer: turns are never cut.
     """
     rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
                         F.coalesce("text", F.lit("")).alias("text"))
     by_turn = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    ordered = Window.partitionBy("conv_id").orderBy("at")
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     piece = F.concat(F.lit("<|turn|>"), escape(F.col("role")), F.lit("<|text|>"), escape(F.col("text")),
                      F.lit("<|end|>"))
-    rows = rows.withColumn("at", F.row_number().over(by_turn)).withColumn("n", tokens(F.col("text")) + 8) \
+    span = "struct<start:int,length:int>"
+    target = F.when(F.col("role") == "assistant", F.struct(
+        (F.char_length(escape(F.col("role"))) + 16).alias("start"), F.char_length(escape(F.col("text"))).alias("length")))
+    rows = rows.withColumn("at", F.row_number().over(by_turn)) \
+        .withColumn("n", (tokens(F.col("text")) + 8).cast("long")) \
         .withColumn("system", (F.col("at") == 1) & (F.col("role") == "system")) \
-        .withColumn("piece", piece).withColumn("target", F.when(F.col("role") == "assistant", F.struct(
-            (F.char_length(escape(F.col("role"))) + 16).alias("start"),
-            F.char_length(escape(F.col("text"))).alias("length")))) \
-        .drop("role", "text")
-
-    # Half of what a window has for new turns, so that the last turn of a stretch still fits.
-    head = F.first(F.when(F.col("system"), F.struct("piece", "n"))).over(whole)
-    rows = rows.withColumn("head", head) \
-        .withColumn("stretch", F.greatest(F.lit(1), F.floor(
-            (window_tokens - history_tokens - F.coalesce("head.n", F.lit(0))) / 2))) \
-        .withColumn("end", F.sum(F.when(F.col("system"), 0).otherwise(F.col("n"))).over(
-            ordered.rowsBetween(Window.unboundedPreceding, 0)))
-    # A turn longer than a stretch ends it, and stands alone.
-    rows = rows.withColumn("window", F.when(F.col("system"), F.lit(0)).otherwise(
-        2 * F.floor((F.col("end") - F.col("n")) / F.col("stretch"))
-        + (F.col("n") > F.col("stretch")).cast("long")).cast("long"))
-
-    # The window that follows this turn's, and how far back from its start this turn begins.
-    later = Window.partitionBy("conv_id").orderBy("window").rangeBetween(1, Window.unboundedFollowing)
-    rows = rows.withColumn("next", F.first("window").over(later)) \
-        .withColumn("window_end", F.max("end").over(Window.partitionBy("conv_id", "window")))
-    again = ~F.col("system") & F.col("next").isNotNull() & \
-        (F.col("window_end") - F.col("end") + F.col("n") <= history_tokens)
-    own = F.struct(F.col("window"), F.col("at"), F.lit(0).alias("repeated"), "piece", "target")
-    copy = F.struct(F.col("next").alias("window"), F.col("at"), F.lit(1).alias("repeated"), "piece",
-                    F.lit(None).cast("struct<start:int,length:int>").alias("target"))
-    opens = (F.col("window") != F.coalesce(F.lag("window").over(ordered), F.lit(0))) & F.col("head").isNotNull()
-    system = F.struct(F.col("window"), F.lit(0).alias("at"), F.lit(1).alias("repeated"),
-                      F.col("head.piece").alias("piece"),
-                      F.lit(None).cast("struct<start:int,length:int>").alias("target"))
-    placed = rows.withColumn("opens", opens).select("conv_id", F.inline(F.array_compact(F.array(
-        own, F.when(again, copy), F.when(F.col("opens"), system)))))
-
-    parts = placed.groupBy("conv_id", "window").agg(
-        F.array_sort(F.collect_list(F.struct("at", "repeated", "piece", "target"))).alias("parts"))
+        .withColumn("piece", piece).withColumn("target", target.cast(span)).drop("role", "text")
+
+    # Tokens before each turn, and the turns just before it that fit into the history. A system turn is never history.
+    so_far = Window.partitionBy("conv_id").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("before", F.when(~F.col("system"), F.sum(
+        F.when(F.col("system"), 0).otherwise(F.col("n"))).over(so_far) - F.col("n")))
+    recent = Window.partitionBy("conv_id").orderBy("before").rangeBetween(-history_tokens, -1)
+    rows = rows.withColumn("history", F.count("before").over(recent).cast("int")) \
+        .withColumn("history_n", F.coalesce(F.col("before") - F.min("before").over(recent), F.lit(0)))
+
+    talks = rows.groupBy("conv_id").agg(
+        F.max(F.when(F.col("system"), F.struct("piece", "n"))).alias("head"),
+        F.array_sort(F.collect_list(F.when(~F.col("system"), F.struct(
+            "at", "n", "history", "history_n", "piece", "target")))).alias("turns"))
+
+    def place(state: Column, turn: Column) -> Column:
+        """Add a turn to the open window, or open the next one with it, and with its history if that fits too."""
+        number, budget = state["number"] + 1, window_tokens - F.coalesce("head.n", F.lit(0))
+        fits = (number > 1) & (state["used"] + turn["n"] <= budget)
+        recalls = turn["history_n"] + turn["n"] <= budget
+        opened = F.struct(number.alias("first"), F.when(recalls, turn["history"]).otherwise(0).alias("repeated"))
+        return F.struct(
+            number.alias("number"),
+            F.when(fits, state["used"] + turn["n"]).when(recalls, turn["history_n"] + turn["n"])
+            .otherwise(turn["n"]).alias("used"),
+            F.when(fits, state["starts"]).otherwise(F.concat(state["starts"], F.array(opened))).alias("starts"))
+
+    nothing = F.struct(F.lit(0).alias("number"), F.lit(0).cast("long").alias("used"),
+                       F.array().cast("array<struct<first:int,repeated:int>>").alias("starts"))
+    # A conversation of nothing but a system turn is one window.
+    alone = F.array(F.struct(F.lit(1).alias("first"), F.lit(0).alias("repeated")))
+    talks = talks.withColumn("starts", F.when(F.size("turns") == 0, alone)
+                             .otherwise(F.aggregate("turns", nothing, place)["starts"]))
+
+    def window(start: Column, i: Column) -> Column:
+        """Number, turns and count of repeated turns of the window with index ``i``."""
+        first = start["first"] - start["repeated"]
+        end = F.coalesce(F.get("starts", i + 1)["first"], F.size("turns") + 1)
+        own = F.transform(F.slice("turns", first, end - first), lambda turn, k: F.struct(
+            turn["piece"].alias("piece"), F.when(k >= start["repeated"], turn["target"]).alias("target")))
+        head = F.when(F.col("head").isNotNull(), F.array(F.struct(
+            F.col("head.piece").alias("piece"), F.lit(None).cast(span).alias("target"))))
+        again = F.when(F.col("head").isNotNull() & (i > 0), 1).otherwise(0)
+        return F.struct(i.cast("long").alias("window"), F.coalesce(F.concat(head, own), own).alias("parts"),
+                        (start["repeated"] + again).alias("repeated"))
+
+    windows = talks.select("conv_id", F.inline(F.transform("starts", window)))
     spans = F.aggregate(
-        "parts", F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,length:int>>").alias("loss")),
+        "parts", F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{span}>").alias("loss")),
         lambda found, part: F.struct(
             (found["at"] + F.char_length(part["piece"])).alias("at"),
             F.when(part["target"].isNull(), found["loss"]).otherwise(F.concat(found["loss"], F.array(F.struct(
                 (found["at"] + part["target"]["start"]).alias("start"),
                 part["target"]["length"].alias("length"))))).alias("loss")))
-    return parts.select(
-        "conv_id", "window", F.array_join(F.transform("parts", lambda p: p["piece"]), "").alias("text"),
-        F.aggregate("parts", F.lit(0), lambda n, p: n + p["repeated"]).alias("repeated"), spans["loss"].alias("loss"))
+    return windows.select("conv_id", "window", F.array_join(F.transform("parts", lambda p: p["piece"]), "").alias("text"),
+                          "repeated", spans["loss"].alias("loss"))
 
 
 def read_windows(windows: DataFrame) -> DataFrame:

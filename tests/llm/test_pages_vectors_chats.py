@@ -121,3 +121,14 @@ def test_chats_read_back_and_each_target_is_learned_once(spark):
     assert all(len(w.text) / 4 <= chat_format.WINDOW_TOKENS for w in first)
     assert any(w.repeated > 1 for w in first[1:])
     assert chat_format.format_conversations(df.limit(0)).count() == 0
+
+
+def test_windows_of_short_turns_are_filled(spark):
+    # Made-up turns of equal length: 10 tokens by estimate, and 8 for the marks.
+    turns = [(1, i, ("user", "assistant")[i % 2], f"{i:040d}") for i in range(400)] + [(2, 0, "system", "alone")]
+    df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    windows = chat_format.format_conversations(df).orderBy("conv_id", "window").collect()
+    filled = [w.text.count("<|turn|>") * 18 for w in windows if w.conv_id == 1]
+    assert max(filled) <= chat_format.WINDOW_TOKENS and min(filled[:-1]) > 0.95 * chat_format.WINDOW_TOKENS
+    assert [w.repeated for w in windows if w.conv_id == 1][1:] == [chat_format.HISTORY_TOKENS // 18] * (len(filled) - 1)
+    assert windows[-1].text == "<|turn|>system<|text|>alone<|end|>" and windows[-1].loss == []
