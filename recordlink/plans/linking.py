@@ -24,6 +24,7 @@ from ..functions.location import looks_like_json_array
 from ..functions.names import name_key, trimmed_name_key, unicode_trim
 from ..operators.link import bridge_rows, prefix_columns
 from ..operators.profile import inventory
+from ..session import case_sensitive
 from ..sources.tables import Catalog
 
 log = logging.getLogger(__name__)
@@ -148,7 +149,9 @@ def case_insensitive_name_matches(profiles: DataFrame, docs: DataFrame) -> DataF
 
 
 def case_insensitive_name_matches_job(spark: SparkSession, root: str) -> DataFrame:
-    cat = Catalog(spark, root)
+    # Two of the columns, username and userName, differ by case alone. Only a session
+    # that tells them apart can write them to files.
+    cat = Catalog(case_sensitive(spark), root)
     return case_insensitive_name_matches(cat.social_profile(), cat.contact_profiles())
 
 

@@ -65,3 +65,16 @@ def recommended(builder: SparkSession.Builder, shuffle_partitions: int | None =
         builder = builder.config("spark.sql.adaptive.coalescePartitions.initialPartitionNum",
                                  str(shuffle_partitions))
     return builder
+
+
+def case_sensitive(spark: SparkSession) -> SparkSession:
+    """A session with the settings of ``spark`` in which column names that differ by case are different names.
+
+    Files written from it have to be read with ``spark.sql.caseSensitive`` on.
+    """
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            own.conf.set(key, value)
+    own.conf.set("spark.sql.caseSensitive", "true")
+    return own

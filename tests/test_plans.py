@@ -55,3 +55,12 @@ def test_winner_choice_is_an_aggregate_not_a_window(spark, sf001):
 
 def test_json_parsed_once_per_document(spark, sf001):
     assert optimized(documents.flatten_locations_job(spark, sf001)).count("from_json") == 1
+
+
+def test_name_matches_can_be_written_to_files(spark, odd, tmp_path):
+    rows = linking.case_insensitive_name_matches_job(spark, odd)
+    rows.write.parquet(f"{tmp_path}/matches")
+    written = rows.sparkSession.read.parquet(f"{tmp_path}/matches")
+    assert written.columns == ["social_profile_id", "username", "doc_id", "userName"]
+    assert written.count() == rows.count() > 0
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
