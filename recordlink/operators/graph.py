@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 from ..workspace import new_run_folder, remove_own_folder
 
 MAX_ROUNDS = 64
+#: Rows of one key from which they are no longer gathered in one task.
+LARGE_GROUP = 1_000_000
 
 
 def _own_table(df: DataFrame) -> DataFrame:
@@ -39,6 +41,22 @@ def _own_table(df: DataFrame) -> DataFrame:
     return _saved(df, new_run_folder(df.sparkSession, "smallest_member"))
 
 
+def _join_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """Join ``rows`` with their group's row in ``groups``, which has the group's number of rows in ``_n``.
+
+    A join by key sorts all rows of a key in one task, and the centre of a large
+    component has nearly all of them. Large groups are few, so they are sent to
+    every task instead, and only rows of the others are exchanged. ``groups`` is
+    read several times and should be a written table.
+    """
+    large = groups.where(F.col("_n") >= LARGE_GROUP)
+    if large.isEmpty():
+        return rows.join(groups, key).drop("_n")
+    large = F.broadcast(large)
+    rest = rows.join(large.select(key), key, "left_anti").join(groups.where(F.col("_n") < LARGE_GROUP), key)
+    return rows.join(large, key).unionByName(rest).drop("_n")
+
+
 def star_edges(df: DataFrame, node: str, group: str) -> DataFrame:
     """Edges ``(src, dst)`` from each node of a group to the group's smallest node.
 
@@ -48,8 +66,8 @@ def star_edges(df: DataFrame, node: str, group: str) -> DataFrame:
     """
     members = df.where(F.col(node).isNotNull() & F.col(group).isNotNull()) \
         .select(F.col(group).alias("_g"), F.col(node).alias("src"))
-    smallest = _own_table(members.groupBy("_g").agg(F.min("src").alias("dst")))
-    return members.join(smallest, "_g").where(F.col("src") != F.col("dst")).select("src", "dst")
+    smallest = _own_table(members.groupBy("_g").agg(F.min("src").alias("dst"), F.count(F.lit(1)).alias("_n")))
+    return _join_groups(members, smallest, "_g").where(F.col("src") != F.col("dst")).select("src", "dst")
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -61,10 +79,10 @@ def _large_star(edges: DataFrame, folder: str) -> DataFrame:
     """Link each neighbour above a node to the minimum of the node's neighbourhood, which is kept in ``folder``."""
     sym = _both_ways(edges)
     # A table of its own, for the reason given at ``_own_table``.
-    low = _saved(sym.groupBy("src").agg(F.min("dst").alias("_m")), folder)
+    low = _saved(sym.groupBy("src").agg(F.min("dst").alias("_m"), F.count(F.lit(1)).alias("_n")), folder)
     # Each input edge gives at most one output edge, so repeats cannot grow the
     # data; the small-star step that follows removes them.
-    return sym.join(low, "src").where(F.col("dst") > F.col("src")) \
+    return _join_groups(sym, low, "src").where(F.col("dst") > F.col("src")) \
         .select(F.col("dst").alias("src"), F.least("src", "_m").alias("dst"))
 
 
@@ -140,8 +158,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
 
 def with_component_size(components: DataFrame) -> DataFrame:
     """Add ``size``, the number of nodes sharing each component."""
-    sizes = _own_table(components.groupBy("component").agg(F.count(F.lit(1)).alias("size")))
-    return components.join(sizes, "component").select("node", "component", "size")
+    components = _saved(components, new_run_folder(components.sparkSession, "components"))
+    sizes = _own_table(components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+                       .withColumn("_n", F.col("size")))
+    return _join_groups(components, sizes, "component").select("node", "component", "size")
 
 
 def _supported(links: DataFrame, node: str, neighbour: str, values: DataFrame, run: str) -> DataFrame:

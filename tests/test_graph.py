@@ -5,6 +5,9 @@ from __future__ import annotations
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
+from recordlink.operators import graph
 from recordlink.operators.graph import connected_components, star_edges
 from recordlink.plans.graphs import contact_identity_clusters, contact_merge_components
 from recordlink.sources.tables import Catalog
@@ -82,3 +85,14 @@ def test_identity_clusters_on_real_bridge(spark, sf001):
     got = {r.enriched_contact_id: (r.cluster_id, r.cluster_size)
            for r in contact_identity_clusters(bridge).collect()}
     assert got == expected
+
+
+def test_large_groups_are_not_exchanged_by_their_key(spark, monkeypatch):
+    monkeypatch.setattr(graph, "LARGE_GROUP", 50)
+    rows = spark.range(400).select(F.col("id").alias("node"), F.when(F.col("id") < 300, 0).otherwise(F.col("id") % 10 + 1).alias("component"))
+    sized = graph.with_component_size(rows)
+    assert {(r["component"], r["size"]) for r in sized.collect()} == {(0, 300), *((i + 1, 10) for i in range(10))}
+    assert sized.count() == 400
+    # Rows of the large group meet its size without an exchange of their own.
+    plan = sized.where("component = 0")._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=broadcast" in plan
