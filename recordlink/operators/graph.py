@@ -24,12 +24,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..workspace import new_run_folder, remove_own_folder
 
 MAX_ROUNDS = 64
 #: Rows of one key from which they are no longer gathered in one task.
 LARGE_GROUP = 1_000_000
+#: Times that weak nodes are removed in one job, once few are left to remove.
+PEEL_STEPS = 5
 
 
 def _own_table(df: DataFrame) -> DataFrame:
@@ -164,38 +167,49 @@ def with_component_size(components: DataFrame) -> DataFrame:
     return _join_groups(components, sizes, "component").select("node", "component", "size")
 
 
-def _supported(links: DataFrame, node: str, neighbour: str, values: DataFrame, run: str) -> DataFrame:
-    """Per ``node``, the largest k for which k of its neighbours have a value of at least k.
+def _peel(links: DataFrame, left: str, right: str, least: int, steps: int) -> DataFrame:
+    """Remove links of nodes with fewer than ``least`` links, ``steps`` times on each side.
 
-    Neighbours are counted per value first, so a node with very many is never
-    gathered in one place.
+    Nodes that begin with very many links keep them here, so that their links are
+    never gathered in one task. If nothing is removed, all nodes have enough links.
     """
-    counts = links.join(values, neighbour).groupBy(node, "value").agg(F.count(F.lit(1)).alias("_n"))
-    so_far = F.sum("_n").over(Window.partitionBy(node).orderBy(F.desc("value")))
-    return _saved(counts.withColumn("_k", F.least("value", so_far)).groupBy(node).agg(F.max("_k").alias("value")), run)
-
-
-def bipartite_cores(links: DataFrame, left: str, right: str) -> tuple[DataFrame, DataFrame]:
-    """Core numbers of both sides of a graph of distinct links: (``left``, ``value``) and (``right``, ``value``).
-
-    A node's core number is the largest k for which it is in a set of nodes with
-    at least k neighbours inside the set each. Every node starts with its number
-    of neighbours; then each side in turn takes the largest k that k neighbours
-    support, until nothing changes. ``links`` is read in every round, so it
+    found = links
+    for side in (left, right):
+        busy = links.groupBy(side).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= max(LARGE_GROUP, least))
+        found = found.join(F.broadcast(busy.select(side, F.lit(True).alias(f"_busy_{side}"))), side, "left")
+    for side, other in ((left, right), (right, left)) * steps:
+        busy = F.col(f"_busy_{side}").isNotNull()
+        part = F.when(busy, F.pmod(F.xxhash64(other), F.lit(1000)))
+        found = found.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(side, part))) \
+            .where(busy | (F.col("_n") >= least))
+    return found.select(left, right)
+
+
+def bipartite_cores(links: DataFrame, left: str, right: str) -> DataFrame:
+    """The cores of a graph of distinct links, as its links with a ``level``.
+
+    The core of level k is the largest part of the graph in which every node has
+    at least k links. A link has a row for each core that it is in; cores equal to
+    a higher one are left out. A node's core number is thus its highest level. Each core is
+    peeled from the one before, so the links that are read become fewer. ``links``
     should be a written table.
     """
-    run = new_run_folder(links.sparkSession, "bipartite_cores")
-    of_left = _saved(links.groupBy(left).agg(F.count(F.lit(1)).alias("value")), f"{run}/left-0")
-    total, step = None, 0
-    while True:
-        step += 1
-        of_right = _supported(links, right, left, of_left, f"{run}/right-{step}")
-        lower = _supported(links, left, right, of_right, f"{run}/left-{step}")
-        remove_own_folder(links.sparkSession, f"{run}/left-{step - 1}")
-        if step > 1:
-            remove_own_folder(links.sparkSession, f"{run}/right-{step - 1}")
-        of_left = lower
-        # Values only fall, so an equal sum means that none did.
-        last, total = total, of_left.agg(F.sum("value")).first()[0]
-        if last == total:
-            return of_left, of_right
+    spark = links.sparkSession
+    run = new_run_folder(spark, "bipartite_cores")
+    current, rows, step = links, links.count(), 0
+    while rows:
+        # All nodes have as many links as the weakest, so this is the core of that level.
+        level = min(current.groupBy(side).count().agg(F.min("count")).first()[0] for side in (left, right))
+        current.write.parquet(f"{run}/cores/level={level}")
+        before, steps = None, 1
+        while rows and rows != before:
+            step += 1
+            before = rows
+            current = _saved(_peel(current, left, right, level + 1, steps), f"{run}/step-{step}")
+            rows = current.count()
+            remove_own_folder(spark, f"{run}/step-{step - 1}")
+            # Few links fall at a time in the end, and then a job's fixed cost is most of it.
+            steps = 1 if rows < 0.9 * before else PEEL_STEPS
+    if not step:
+        return links.withColumn("level", F.lit(0).cast("bigint"))
+    return spark.read.schema(T.StructType([*links.schema.fields, T.StructField("level", T.LongType())])).parquet(f"{run}/cores")

@@ -64,18 +64,17 @@ def contact_cores(mapping: DataFrame) -> DataFrame:
     run = new_run_folder(mapping.sparkSession, "contact_cores")
     links = stage(mapping.where("contact_id IS NOT NULL AND enriched_contact_id IS NOT NULL")
                   .select("contact_id", "enriched_contact_id").distinct(), f"{run}/links")
-    contacts, enriched = bipartite_cores(links, "contact_id", "enriched_contact_id")
-    # One copy of a link for each core that both of its ends are in: all levels are connected in one run.
-    levels = stage(links.join(contacts.withColumnRenamed("value", "_a"), "contact_id")
-                   .join(enriched.withColumnRenamed("value", "_b"), "enriched_contact_id")
-                   .withColumn("level", F.explode(F.sequence(F.lit(1).cast("bigint"), F.least("_a", "_b"))))
+    # One copy of a link for each core that it is in: all levels are connected in one run.
+    levels = stage(bipartite_cores(links, "contact_id", "enriched_contact_id")
                    .select(F.struct("level", "contact_id").alias("contact"),
                            F.struct("level", "enriched_contact_id").alias("shared")), f"{run}/levels")
     groups = with_component_size(connected_components(levels.select(F.col("contact").alias("node")),
                                                       star_edges(levels, "contact", "shared")))
-    groups = groups.select("node.contact_id", F.col("node.level").alias("core"),
-                           F.col("component.contact_id").alias("group_id"), F.col("size").alias("group_size"))
-    grouped = contacts.withColumnRenamed("value", "core").join(groups, ["contact_id", "core"])
+    # A contact's core is the highest level that it is in.
+    grouped = groups.groupBy("node.contact_id") \
+        .agg(F.max(F.struct("node.level", "component.contact_id", "size")).alias("_top")) \
+        .select("contact_id", F.col("_top.level").alias("core"), F.col("_top.contact_id").alias("group_id"),
+                F.col("_top.size").alias("group_size"))
     alone = mapping.where("contact_id IS NOT NULL").select("contact_id").distinct().join(links, "contact_id", "left_anti") \
         .select("contact_id", F.lit(0).cast("bigint").alias("core"), F.col("contact_id").alias("group_id"),
                 F.lit(1).cast("bigint").alias("group_size"))

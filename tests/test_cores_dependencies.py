@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 from recordlink.functions.location import LOCATION_COLUMNS, location_elements
+from recordlink.operators import graph
 from recordlink.plans import documents, graphs, places
 from recordlink.sources.tables import Catalog
 
@@ -51,6 +52,17 @@ def test_contact_cores(spark):
     assert set(found) == want and len(found) == len(want) and len({w[1] for w in want}) > 2
 
 
+def test_long_chains_are_peeled_in_few_steps(spark, monkeypatch):
+    # Made up: a ring of three contacts, and a chain of 40 links that hangs from it.
+    ring = [(0, 0), (0, 1), (1, 1), (1, 2), (2, 2), (2, 0)]
+    chain = [(2 + (i + 1) // 2, 3 + i // 2) for i in range(40)]
+    written, save = [], graph._saved
+    monkeypatch.setattr(graph, "_saved", lambda df, folder: written.append(folder) or save(df, folder))
+    links = spark.createDataFrame(ring + chain, "contact_id long, enriched_contact_id long").localCheckpoint()
+    graph.bipartite_cores(links, "contact_id", "enriched_contact_id")
+    assert len(written) < 15
+
+
 def test_location_dependencies(spark, odd):
     docs = Catalog(spark, odd).contact_profiles()
     rows = location_elements(documents.document_latest_version(docs), ["_id"]).collect()
