@@ -39,6 +39,7 @@ accepted; on a cluster use the RocksDB state store
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -586,7 +587,7 @@ def refresh_names(previous: DataFrame, base: DataFrame, documents: DataFrame, na
     return with_name(previous, "left_anti").unionByName(recomputed)
 
 
-def stream_location_upsert(feed: DataFrame, bridge: DataFrame, target: BucketedTarget, work: str,
+def stream_location_upsert(feed: DataFrame, bridge: DataFrame, target: BucketedTarget | ParquetTarget, work: str,
                            after_batch: Callable[[int], None] | None = None) -> DataFrame:
     """Keep the bridge table's locations current from the change feed.
 
@@ -596,13 +597,15 @@ def stream_location_upsert(feed: DataFrame, bridge: DataFrame, target: BucketedT
     parsed again, and only the buckets of these names are read, written and
     replaced, through a staging copy. Rows whose name lost its winner (document
     deleted or renamed) return to their original values. A run that stopped while
-    it replaced buckets completes that when the batch is repeated.
+    it replaced buckets completes that when the batch is repeated. A target without
+    buckets is read and replaced whole.
     ``after_batch`` is called with the batch id once the target of that batch is
     published.
     """
     spark = feed.sparkSession
     sink = f"{work}/documents"
-    original = BucketedTarget(f"{work}/original", target.column, target.buckets)
+    bucketed = isinstance(target, BucketedTarget)
+    original = replace(target, path=f"{work}/original")
     if not committed(spark, original.path):
         original.replace(bridge.select("id", "social_profile_user_name", *LOCATION_COLUMNS))
     if not committed(spark, target.path):  # new: start from all documents known so far
@@ -613,9 +616,9 @@ def stream_location_upsert(feed: DataFrame, bridge: DataFrame, target: BucketedT
         if not finish_publish(spark, target, staging):
             log = read_batches(spark, sink, STATE_SCHEMA)
             names = stage(affected_names(log, batch_id), f"{staging}-names")
-            touched = target.buckets_of(names)
-            if touched:
-                publish(refresh_names(target.read(spark, touched), original.read(spark, touched),
+            touched = [target.buckets_of(names)] if bucketed else []
+            if touched != [[]]:
+                publish(refresh_names(target.read(spark, *touched), original.read(spark, *touched),
                                       latest_per_key(log, ["doc_id"]), names), target, staging)
             remove_own_folder(spark, f"{staging}-names")
         remove_own_folder(spark, staging)
