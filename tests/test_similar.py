@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from recordlink.operators import similar
 from recordlink.operators.similar import similar_pairs
 from recordlink.plans import partners
 from recordlink.sources.tables import Catalog
@@ -35,3 +36,16 @@ def test_similar_display_names(spark, odd):
     assert found.columns == ["name_a", "name_b", "similarity", "profiles_a", "profiles_b"]
     rows = [tuple(r) for r in found.collect()]
     assert want and set(rows) == want and len(rows) == len(want)
+
+
+def test_sets_of_a_common_element_meet_in_small_groups(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(similar, "BLOCK_SETS", 20)
+    draw = random.Random(3)
+    # Few elements, so that each of them lists many sets.
+    sets = {f"s{i}": frozenset(draw.sample(range(12), draw.randrange(3, 9))) for i in range(400)}
+    df = spark.createDataFrame([(i, sorted(s)) for i, s in sets.items()], "id string, elements array<int>")
+    groups = similar.groups_to_compare(similar.prefixes(df, 0.6, f"{tmp_path}/a")).groupBy("part", "low", "high").count()
+    assert max(r["count"] for r in groups.collect()) <= 80
+    found = sorted(tuple(r) for r in similar_pairs(df, 0.6, f"{tmp_path}/b").collect())
+    assert found == sorted((a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a in sets for b in sets
+                           if a < b and 10 * len(sets[a] & sets[b]) >= 6 * len(sets[a] | sets[b]))
